@@ -107,8 +107,7 @@ def sessionize(df: DataFrame, gap_minutes: float = SESSION_GAP_MINUTES, *,
     out = rows.join(buckets, [user, _B], "left")
     first = F.col("_rn") == 1
     gap_us = F.when(first, micros_between(F.col("_prev_last"), t)).otherwise(gap)
-    sn = (F.col("_offset") + F.when(first, F.col("_first_start")).otherwise(F.lit(0))
-          + F.col("_cum")).cast("long")
+    sn = (F.col("_offset") + F.col("_first_start") + F.col("_cum")).cast("long")
     has_user = u.isNotNull()
     out = out.withColumns({
         "time_diff_minutes": F.when(has_user, gap_us / F.lit(float(US_PER_MINUTE))),
@@ -127,6 +126,9 @@ def session_stats(sessionized: DataFrame, rating: str = "feedback_rating",
                   success: str = "is_successful") -> DataFrame:
     """One row per session of a non-null user.
 
+    ``session_duration_us`` keeps the exact length in microseconds, so sums
+    and means over sessions do not depend on the order Spark adds them in.
+
     Partial aggregation runs before the shuffle, so even a session holding
     a large share of all rows sends one small record per task.
     """
@@ -139,10 +141,10 @@ def session_stats(sessionized: DataFrame, rating: str = "feedback_rating",
               F.avg(rating).alias("avg_session_rating"),
               F.avg(success).alias("session_success_rate"),
               F.first("session_id").alias("session_id")))
+    s = s.withColumn("session_duration_us", F.coalesce(
+        micros_between(F.col("session_start"), F.col("session_end")), F.lit(0).cast("long")))
     return s.withColumns({
-        "session_duration_minutes": F.coalesce(
-            micros_between(F.col("session_start"), F.col("session_end"))
-            / F.lit(float(US_PER_MINUTE)), F.lit(0.0)),
+        "session_duration_minutes": F.col("session_duration_us") / F.lit(float(US_PER_MINUTE)),
         "session_type": session_type(F.col("prompts_in_session")),
     })
 

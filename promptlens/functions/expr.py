@@ -10,11 +10,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Python's ``\s`` (and str.strip) treats U+001C..U+001F as white space on
-# top of the Unicode White_Space set; Java's (?U)\s covers only the latter.
-WS_CLASS = r"[\s\x{1c}-\x{1f}]"
-WS_RUN = r"(?U)" + WS_CLASS + "+"
-_EDGE_WS = r"(?U)^" + WS_CLASS + "+|" + WS_CLASS + "+$"
+# Python's white space (``\s``, str.strip): the Unicode White_Space set plus
+# U+001C..U+001F. Spelled out as a plain class: Java's (?U)\s would miss
+# U+001C..U+001F and is several times slower.
+WS_CLASS = (r"[\t-\r \x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
+            r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]")
+WS_RUN = WS_CLASS + "+"
+_EDGE_WS = "^" + WS_CLASS + "+|" + WS_CLASS + "+$"
+# The same characters other than the space itself, for one-pass translate().
+WS_CHARS = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f\x85\xa0\u1680"
+            + "".join(chr(c) for c in range(0x2000, 0x200B))
+            + "\u2028\u2029\u202f\u205f\u3000")
 
 
 def col(c: str | Column) -> Column:
@@ -69,7 +75,8 @@ def strip_ws(c: str | Column) -> Column:
 def normalize_text(c: str | Column) -> Column:
     """NULL to '', lower-case, collapse white-space runs to one space, trim."""
     lowered = F.lower(F.coalesce(col(c), F.lit("")))
-    return F.trim(F.regexp_replace(lowered, WS_RUN, " "))
+    spaced = F.translate(lowered, WS_CHARS, " " * len(WS_CHARS))
+    return F.trim(F.regexp_replace(spaced, " {2,}", " "))
 
 
 def export_string(c: str | Column) -> Column:

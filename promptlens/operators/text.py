@@ -6,8 +6,6 @@ insensitive under Unicode case folding, exactly like the original job.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,12 +17,28 @@ HELP_KEYWORDS = ["help", "explain", "how to", "what is", "guide", "tutorial"]
 CREATIVE_KEYWORDS = ["write", "create", "generate", "make", "design", "story"]
 
 
-def keyword_pattern(words: list[str]) -> str:
-    return "(?iu)" + "|".join(re.escape(w) for w in words)
+# Lower-case letters that match an ASCII letter under case-insensitive
+# matching but are not lowered to it: long s and dotless i.
+FOLD_FROM, FOLD_TO = "ſı", "si"
+
+
+def folded(text: Column) -> Column:
+    """Already lower-cased text with the remaining case-fold look-alikes mapped to ASCII.
+
+    On such text a case-insensitive keyword search is a plain substring
+    search, which is far cheaper than a Unicode case-insensitive regex.
+    """
+    return F.translate(text, FOLD_FROM, FOLD_TO)
 
 
 def contains_any(text: Column, words: list[str]) -> Column:
-    return F.coalesce(text.rlike(keyword_pattern(words)), F.lit(False))
+    """Any keyword as a substring of lower-cased ``text`` (no word boundaries)."""
+    t = folded(text)
+    hit = None
+    for w in words:
+        c = t.contains(w)
+        hit = c if hit is None else hit | c
+    return F.coalesce(hit, F.lit(False))
 
 
 def count_char(text: Column, ch: str) -> Column:

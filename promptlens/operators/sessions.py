@@ -122,6 +122,45 @@ def sessionize(df: DataFrame, gap_minutes: float = SESSION_GAP_MINUTES, *,
     return out.drop(*drop)
 
 
+def neighbour_gaps(df: DataFrame, *, user: str = "user_id", ts: str = "timestamp",
+                   pid: str = "prompt_id", unit: str = "hour") -> DataFrame:
+    """Add ``gap_prev_us`` and ``gap_next_us``: microseconds to the user's previous
+    and next prompt in (timestamp NULLS LAST, prompt_id) order.
+
+    NULL where there is no such neighbour or either timestamp is missing,
+    i.e. where a session boundary falls under every threshold. Gaps do not
+    depend on the threshold, so one pass serves any number of thresholds.
+    Uses the same (user, bucket) layout as :func:`sessionize`: rows are
+    windowed per bucket, and the neighbours across bucket edges come from a
+    per-bucket (first, last) summary windowed per user and joined back on
+    the rows' own partitioning.
+    """
+    t, p = F.col(ts), F.col(pid)
+    rows = df.withColumn(_B, bucket_key(df, user, ts, pid, unit))
+    w = Window.partitionBy(user, _B).orderBy(t.asc_nulls_last(), p.asc_nulls_last())
+    rows = rows.withColumns({
+        "_first": F.row_number().over(w) == 1,
+        "_last": F.lead(F.lit(1)).over(w).isNull(),
+        "_prev_ts": F.lag(t).over(w),
+        "_next_ts": F.lead(t).over(w),
+    })
+    buckets = (rows.where(F.col(user).isNotNull())
+               .groupBy(user, _B)
+               .agg(F.min(ts).alias("_b_first"), F.max(ts).alias("_b_last")))
+    wb = Window.partitionBy(user).orderBy(_B)
+    buckets = buckets.select(user, _B,
+                             F.lag("_b_last").over(wb).alias("_prev_last"),
+                             F.lead("_b_first").over(wb).alias("_next_first"))
+    out = rows.join(buckets, [user, _B], "left")
+    out = out.withColumns({
+        "gap_prev_us": F.when(F.col("_first"), micros_between(F.col("_prev_last"), t))
+        .otherwise(micros_between(F.col("_prev_ts"), t)),
+        "gap_next_us": F.when(F.col("_last"), micros_between(t, F.col("_next_first")))
+        .otherwise(micros_between(t, F.col("_next_ts"))),
+    })
+    return out.drop(_B, "_first", "_last", "_prev_ts", "_next_ts", "_prev_last", "_next_first")
+
+
 def session_stats(sessionized: DataFrame, rating: str = "feedback_rating",
                   success: str = "is_successful") -> DataFrame:
     """One row per session of a non-null user.

@@ -14,7 +14,9 @@ from promptlens.operators.cleaning import impute_rating
 from promptlens.operators.metrics import is_successful
 from promptlens.operators.sessions import (
     SESSION_FIELDS,
+    US_PER_MINUTE,
     attach_session_fields,
+    neighbour_gaps,
     session_stats as session_table,
     session_view,
     sessionize,
@@ -127,21 +129,33 @@ SENSITIVITY_GAPS = [5, 15, 30, 60, 120]
 
 def session_gap_sensitivity(spark: SparkSession, data_dir: str,
                             gaps: list[int] = SENSITIVITY_GAPS) -> DataFrame:
-    """Session count, mean rows and single-row sessions for several gap thresholds."""
+    """Session count, mean rows and single-row sessions for several gap thresholds.
+
+    One pass for all thresholds: every row learns its gaps to the previous
+    and next prompt of its user; under threshold g a row starts a session
+    when its previous gap is missing or exceeds g, and is a session by
+    itself when its next gap does too. All thresholds are then conditional
+    counts of one global aggregate (partial per task, one tiny merge).
+    """
     logs = prompt_logs(spark, data_dir).where(F.col("user_id").isNotNull()).select(*SESSION_INPUT)
-    parts = []
-    for gap in gaps:
-        s = sessionize(logs, gap)
-        sizes = s.groupBy("user_id", "session_number").agg(F.count(F.lit(1)).alias("rows"))
-        parts.append(sizes.agg(
-            F.lit(gap).alias("gap_minutes"),
-            F.count(F.lit(1)).alias("sessions"),
-            (F.sum("rows") / F.count(F.lit(1))).alias("avg_rows"),
-            F.count(F.when(F.col("rows") == 1, 1)).alias("single_row_sessions")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    g = neighbour_gaps(logs)
+    prev_, next_ = F.col("gap_prev_us"), F.col("gap_next_us")
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    for i, gap in enumerate(gaps):
+        thr = F.lit(int(round(gap * US_PER_MINUTE)))
+        start = prev_.isNull() | (prev_ > thr)
+        alone = start & (next_.isNull() | (next_ > thr))
+        aggs += [F.count(F.when(start, 1)).alias(f"s{i}"), F.count(F.when(alone, 1)).alias(f"a{i}")]
+    totals = g.agg(*aggs)
+    per_gap = F.explode(F.array(*[
+        F.struct(F.lit(gap).alias("gap_minutes"), F.col(f"s{i}").alias("sessions"),
+                 F.col(f"a{i}").alias("single_row_sessions"))
+        for i, gap in enumerate(gaps)])).alias("r")
+    out = totals.select("rows", per_gap)
+    return out.select(
+        "r.gap_minutes", "r.sessions",
+        (F.col("rows") / F.col("r.sessions")).alias("avg_rows"),
+        "r.single_row_sessions")
 
 
 def user_session_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,8 +27,12 @@ def folded(text: Column) -> Column:
 
     On such text a case-insensitive keyword search is a plain substring
     search, which is far cheaper than a Unicode case-insensitive regex.
+    The look-alikes are rare, so only rows holding one pay for translate().
     """
-    return F.translate(text, FOLD_FROM, FOLD_TO)
+    rare = None
+    for ch in FOLD_FROM:
+        rare = text.contains(ch) if rare is None else rare | text.contains(ch)
+    return F.when(rare, F.translate(text, FOLD_FROM, FOLD_TO)).otherwise(text)
 
 
 def contains_any(text: Column, words: list[str]) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -49,9 +50,34 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_partition(path, batch_id))
 
 
-def read_changelog(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """All versions written so far, with their ``batch_id``; empty if nothing was written."""
-    full = T.StructType(schema.fields + [T.StructField("batch_id", T.IntegerType())])
+SNAPSHOTS = "_snapshots"      # hidden from partition discovery by the leading "_"
+COMPACT_EVERY = 10            # batches between changelog compactions
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    jp = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jp.getFileSystem(spark._jsc.hadoopConfiguration()), jp
+
+
+def latest_snapshot(spark: SparkSession, path: str) -> int | None:
+    """Batch id of the newest complete snapshot of the changelog at ``path``, if any.
+
+    Listed through the Hadoop file system, so it works on any cluster store.
+    """
+    fs, base = _hadoop_path(spark, os.path.join(path, SNAPSHOTS))
+    if not fs.exists(base):
+        return None
+    best = None
+    for st in fs.listStatus(base):
+        name = st.getPath().getName()
+        if (st.isDirectory() and name.startswith("upto=")
+                and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))):
+            n = int(name[len("upto="):])
+            best = n if best is None else max(best, n)
+    return best
+
+
+def _read_batches(spark: SparkSession, path: str, full: T.StructType) -> DataFrame:
     try:
         return spark.read.schema(full).parquet(path)
     except Exception:
@@ -60,6 +86,46 @@ def read_changelog(spark: SparkSession, path: str, schema: T.StructType) -> Data
         return spark.createDataFrame([], full)
 
 
+def read_changelog(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All live versions written so far, with their ``batch_id``; empty if nothing was written.
+
+    When a compacted snapshot exists, its rows stand for every batch up to
+    it, and only the later batch folders are read (pruned by ``batch_id``),
+    so a read costs the snapshot plus the batches since, not the whole history.
+    """
+    full = T.StructType(schema.fields + [T.StructField("batch_id", T.IntegerType())])
+    batches = _read_batches(spark, path, full)
+    upto = latest_snapshot(spark, path)
+    if upto is None:
+        return batches
+    snap = spark.read.schema(full).parquet(os.path.join(path, SNAPSHOTS, f"upto={upto}"))
+    return snap.unionByName(batches.where(F.col("batch_id") > F.lit(upto)))
+
+
+def compact_changelog(spark: SparkSession, path: str, schema: T.StructType, upto: int,
+                      merge: Callable[[DataFrame], DataFrame]) -> None:
+    """Write ``merge`` of the changelog up to batch ``upto`` as the new snapshot.
+
+    ``merge`` keeps what later reads need (for a keyed table, the newest row
+    of each key with its ``batch_id``), so merge-on-read of snapshot plus
+    newer batches equals merge-on-read of the full history. Rerunning the
+    same compaction overwrites the same folder with the same rows, so a
+    replayed micro-batch is harmless; readers only use snapshots whose
+    write committed (``_SUCCESS``).
+    """
+    log = read_changelog(spark, path, schema).where(F.col("batch_id") <= F.lit(upto))
+    merge(log).write.mode("overwrite").parquet(os.path.join(path, SNAPSHOTS, f"upto={upto}"))
+
+
+def write_batch_compacting(df: DataFrame, path: str, batch_id: int, schema: T.StructType,
+                           merge: Callable[[DataFrame], DataFrame],
+                           every: int = COMPACT_EVERY) -> None:
+    """``write_batch``, then a compaction after every ``every``-th batch."""
+    write_batch(df, path, batch_id)
+    if every and (batch_id + 1) % every == 0:
+        compact_changelog(df.sparkSession, path, schema, batch_id, merge)
+
+
 def latest_by(df: DataFrame, keys: list[str], version: str = "batch_id") -> DataFrame:
     """Rows of the newest version of each key (merge-on-read of a changelog).
 

@@ -17,7 +17,8 @@ from promptlens.schema import STORED_LOG_SCHEMA
 from promptlens.session import new_work_dir
 from promptlens.sources.tables import table_path
 from promptlens.streaming.common import (
-    WATERMARK_DELAY, latest_by, read_changelog, run_to_end, table_stream, with_event_time,
+    COMPACT_EVERY, WATERMARK_DELAY, latest_by, read_changelog, run_to_end, table_stream,
+    with_event_time, write_batch_compacting,
     write_batch,
 )
 
@@ -111,12 +112,21 @@ def sessions_view(changes: DataFrame, gap_minutes: int = 30) -> DataFrame:
         "events")
 
 
+def compact_session_changes(log: DataFrame) -> DataFrame:
+    """Every closed session, plus each user's newest snapshot of open sessions."""
+    closed = log.where(F.col("kind") == "closed")
+    return closed.unionByName(latest_by(log.where(F.col("kind") != "closed"), ["user_id"]))
+
+
 def run_stream_sessions(spark: SparkSession, source: str, work: str,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None,
+                        compact_every: int = COMPACT_EVERY) -> DataFrame:
     out = os.path.join(work, "session_changes")
     changes = session_changes(table_stream(spark, source, STORED_LOG_SCHEMA, max_files_per_trigger))
-    run_to_end(changes.writeStream.foreachBatch(lambda df, b: write_batch(df, out, b)),
-               os.path.join(work, "checkpoint"))
+    run_to_end(changes.writeStream.foreachBatch(
+        lambda df, b: write_batch_compacting(df, out, b, SESSION_OUT, compact_session_changes,
+                                             compact_every)),
+        os.path.join(work, "checkpoint"))
     return sessions_view(read_changelog(spark, out, SESSION_OUT))
 
 
@@ -162,12 +172,18 @@ def hourly_from_pairs(pairs: DataFrame) -> DataFrame:
 
 
 def run_stream_hourly_kpis(spark: SparkSession, source: str, work: str,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
+                           max_files_per_trigger: int | None = None,
+                           compact_every: int = COMPACT_EVERY) -> DataFrame:
+    """Each batch re-derives only the hours it touched from the newest pair partials;
+    periodic compaction keeps that read to one snapshot plus recent batches."""
     pairs_path = os.path.join(work, "pairs")
     results_path = os.path.join(work, "hourly")
 
+    def newest(log: DataFrame) -> DataFrame:
+        return latest_by(log, ["window_start", "user_id"])
+
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, pairs_path, batch_id)
+        write_batch_compacting(batch, pairs_path, batch_id, PAIR_SCHEMA, newest, compact_every)
         touched = batch.select("window_start").distinct()
         current = latest_by(read_changelog(spark, pairs_path, PAIR_SCHEMA),
                             ["window_start", "user_id"]).join(touched, "window_start", "left_semi")

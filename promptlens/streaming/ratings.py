@@ -14,7 +14,9 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from promptlens.functions.expr import epoch_micros, from_epoch_micros
 from promptlens.session import new_work_dir
 from promptlens.sources.tables import table_path
-from promptlens.streaming.common import latest_by, read_changelog, run_to_end, table_stream, write_batch
+from promptlens.streaming.common import (
+    COMPACT_EVERY, latest_by, read_changelog, run_to_end, table_stream, write_batch_compacting,
+)
 
 UPDATE_SCHEMA = T.StructType([
     T.StructField("update_id", T.LongType()),
@@ -86,11 +88,17 @@ def current_ratings(changelog: DataFrame) -> DataFrame:
 
 
 def run_stream_rating_upserts(spark: SparkSession, source: str, work: str,
-                              max_files_per_trigger: int | None = None) -> DataFrame:
+                              max_files_per_trigger: int | None = None,
+                              compact_every: int = COMPACT_EVERY) -> DataFrame:
     out = os.path.join(work, "current_ratings")
     ups = rating_upserts(table_stream(spark, source, UPDATE_SCHEMA, max_files_per_trigger))
-    run_to_end(ups.writeStream.foreachBatch(lambda df, b: write_batch(df, out, b)),
-               os.path.join(work, "checkpoint"))
+
+    def newest(log: DataFrame) -> DataFrame:
+        return latest_by(log, ["prompt_id"])
+
+    run_to_end(ups.writeStream.foreachBatch(
+        lambda df, b: write_batch_compacting(df, out, b, CURRENT, newest, compact_every)),
+        os.path.join(work, "checkpoint"))
     return current_ratings(read_changelog(spark, out, CURRENT))
 
 

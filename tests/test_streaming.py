@@ -2,6 +2,7 @@
 their final tables equal the batch answers."""
 
 import datetime as dt
+import functools
 import math
 import os
 import time
@@ -14,6 +15,7 @@ from csv_reference import parse_file
 from promptlens.streaming import files as sfiles
 from promptlens.streaming import prompts as sp
 from promptlens.streaming import ratings as sr
+from promptlens.streaming.common import COMPACT_EVERY, latest_snapshot
 
 
 def stage(df, folder, order_col, chunks):
@@ -57,9 +59,26 @@ def sf(data_root):
     return os.path.join(data_root, "sf0.01")
 
 
-def test_sessions_survive_restart(spark, sf, tmp_path):
+# Four files, one per micro-batch (plus any no-data batches that move the
+# watermark): with a 3-batch cadence reads merge a snapshot with newer
+# batches; the default cadence is exercised uncompacted.
+COMPACTION = pytest.mark.parametrize("every", [COMPACT_EVERY, 3])
+
+
+def compacted(tmp_path, table, every):
+    """The snapshot batch id of ``table`` in the run's work folder, checked against ``every``."""
+    spark = __import__("pyspark.sql", fromlist=["SparkSession"]).SparkSession.getActiveSession()
+    upto = latest_snapshot(spark, str(tmp_path / "work" / table))
+    if every == 3:
+        assert upto is not None and (upto + 1) % 3 == 0
+
+
+@COMPACTION
+def test_sessions_survive_restart(spark, sf, tmp_path, every):
     logs = spark.read.parquet(os.path.join(sf, "prompt_logs.parquet"))
-    got = run_in_two_phases(spark, tmp_path, logs, "received_at", sp.run_stream_sessions)
+    got = run_in_two_phases(spark, tmp_path, logs, "received_at",
+                            functools.partial(sp.run_stream_sessions, compact_every=every))
+    compacted(tmp_path, "session_changes", every)
     want = duck(sf).execute("""
         WITH r AS (SELECT user_id, timestamp FROM prompt_logs
                    WHERE user_id IS NOT NULL AND timestamp IS NOT NULL),
@@ -72,9 +91,12 @@ def test_sessions_survive_restart(spark, sf, tmp_path):
     assert rows(got) == sorted((tuple(_n(x) for x in r) for r in want), key=str)
 
 
-def test_hourly_kpis_survive_restart(spark, sf, tmp_path):
+@COMPACTION
+def test_hourly_kpis_survive_restart(spark, sf, tmp_path, every):
     logs = spark.read.parquet(os.path.join(sf, "prompt_logs.parquet"))
-    got = run_in_two_phases(spark, tmp_path, logs, "received_at", sp.run_stream_hourly_kpis)
+    got = run_in_two_phases(spark, tmp_path, logs, "received_at",
+                            functools.partial(sp.run_stream_hourly_kpis, compact_every=every))
+    compacted(tmp_path, "pairs", every)
     want = duck(sf).execute("""
         SELECT date_trunc('hour', timestamp), date_trunc('hour', timestamp) + INTERVAL 1 HOUR,
                count(*), count(DISTINCT user_id),
@@ -106,9 +128,12 @@ def test_dedupe_emits_each_id_once_with_first_arrival(spark, sf, tmp_path):
     assert got.exceptAll(logs.select(*got.columns)).count() == 0
 
 
-def test_rating_upserts_survive_restart(spark, sf, tmp_path):
+@COMPACTION
+def test_rating_upserts_survive_restart(spark, sf, tmp_path, every):
     ups = spark.read.parquet(os.path.join(sf, "rating_updates.parquet"))
-    got = run_in_two_phases(spark, tmp_path, ups, "rated_at", sr.run_stream_rating_upserts)
+    got = run_in_two_phases(spark, tmp_path, ups, "rated_at",
+                            functools.partial(sr.run_stream_rating_upserts, compact_every=every))
+    compacted(tmp_path, "current_ratings", every)
     want = duck(sf).execute("""
         WITH u AS (SELECT DISTINCT * FROM rating_updates)
         SELECT prompt_id, arg_max(update_id, (rated_at, update_id)),

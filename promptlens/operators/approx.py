@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from promptlens.session import cut_lineage
+
 
 def _reduce(counts: pd.Series, k: int) -> pd.Series:
     """Misra-Gries reduction of exact counts to at most ``k`` positive counters."""
@@ -49,9 +51,15 @@ def misra_gries(df: DataFrame, value: str, k: int) -> DataFrame:
 
     partial = df.select(value).mapInPandas(summarise, schema)
     merged = partial.groupBy(value).agg(F.sum("approx_count").alias("approx_count"))
-    # Global reduction: subtract the (k+1)-th largest merged counter.
-    ranked = merged.withColumn(
-        "_r", F.row_number().over(Window.orderBy(F.col("approx_count").desc(), F.col(value))))
+    # Global reduction: subtract the (k+1)-th largest merged counter. Only
+    # the k+1 largest matter; limit() after orderBy() takes them as a
+    # per-partition top-(k+1) merged once, so the ranking window below
+    # sees at most k+1 rows however many tasks contributed summaries.
+    # The k+1 rows are checkpointed (to the shared checkpoint folder), so the
+    # summary pass over the data runs once rather than once per use of ``top``.
+    order = [F.col("approx_count").desc(), F.col(value)]
+    top = cut_lineage(merged.orderBy(*order).limit(k + 1))
+    ranked = top.withColumn("_r", F.row_number().over(Window.orderBy(*order)))
     cut = F.coalesce(
         ranked.where(F.col("_r") == k + 1).select(F.max("approx_count")).scalar(), F.lit(0))
     return (ranked.where(F.col("_r") <= k)

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -45,6 +45,18 @@ def shared_dir(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """``df.checkpoint()`` into the shared folder (registered with Spark if needed).
+
+    The data is written once, reliably, and later plans read it instead of
+    recomputing its lineage; a lost executor does not lose it.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_dir(df.sparkSession))
+    return df.checkpoint()
+
+
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh, never-used folder under the shared folder for one job run."""
     return os.path.join(shared_dir(spark), "promptlens", job, uuid.uuid4().hex)

@@ -39,9 +39,11 @@ def shared_dir(spark: SparkSession) -> str:
     if not d:
         d = spark.sparkContext.getCheckpointDir()
     if not d:
-        d = tempfile.mkdtemp(prefix="promptlens-")
-        spark.sparkContext.setCheckpointDir(d)
-        spark.conf.set("spark.checkpoint.dir", d)
+        # Unset (a laptop or a test): a private folder, registered with the
+        # SparkContext so later calls and checkpoint() find the same one.
+        # spark.checkpoint.dir itself is a core setting, fixed at startup.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="promptlens-"))
+        d = spark.sparkContext.getCheckpointDir()
     return d.rstrip("/")
 
 

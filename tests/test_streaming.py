@@ -8,6 +8,7 @@ import os
 import time
 
 import pytest
+from pyspark.sql import SparkSession, Window
 from pyspark.sql import functions as F
 
 from compare import duck
@@ -21,7 +22,7 @@ from promptlens.streaming.common import COMPACT_EVERY, latest_snapshot
 def stage(df, folder, order_col, chunks):
     """Write ``df`` as ``chunks`` files in ``order_col`` order, one write per file."""
     ranked = df.withColumn("_c", F.ntile(chunks).over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy(order_col)))
+        Window.orderBy(order_col)))
     parts = []
     for i in range(1, chunks + 1):
         p = os.path.join(folder, f"c{i:03d}")
@@ -67,7 +68,7 @@ COMPACTION = pytest.mark.parametrize("every", [COMPACT_EVERY, 3])
 
 def compacted(tmp_path, table, every):
     """The snapshot batch id of ``table`` in the run's work folder, checked against ``every``."""
-    spark = __import__("pyspark.sql", fromlist=["SparkSession"]).SparkSession.getActiveSession()
+    spark = SparkSession.getActiveSession()
     upto = latest_snapshot(spark, str(tmp_path / "work" / table))
     if every == 3:
         assert upto is not None and (upto + 1) % 3 == 0

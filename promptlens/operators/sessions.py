@@ -123,7 +123,9 @@ def sessionize(df: DataFrame, gap_minutes: float = SESSION_GAP_MINUTES, *,
 
 
 def neighbour_gaps(df: DataFrame, *, user: str = "user_id", ts: str = "timestamp",
-                   pid: str = "prompt_id", unit: str = "hour") -> DataFrame:
+                   pid: str = "prompt_id", unit: str = "hour",
+                   carry: list[str] | None = None,
+                   tiebreak: list[str] | None = None) -> DataFrame:
     """Add ``gap_prev_us`` and ``gap_next_us``: microseconds to the user's previous
     and next prompt in (timestamp NULLS LAST, prompt_id) order.
 
@@ -133,32 +135,51 @@ def neighbour_gaps(df: DataFrame, *, user: str = "user_id", ts: str = "timestamp
     Uses the same (user, bucket) layout as :func:`sessionize`: rows are
     windowed per bucket, and the neighbours across bucket edges come from a
     per-bucket (first, last) summary windowed per user and joined back on
-    the rows' own partitioning.
+    the rows' own partitioning. Each column in ``carry`` comes back as
+    ``prev_<name>``: its value on the user's previous prompt (NULL if none).
+    ``tiebreak`` columns (NULLS LAST) order prompts that share timestamp and
+    id, so that "previous" is well defined when carried values differ.
     """
+    carry, tiebreak = carry or [], tiebreak or []
     t, p = F.col(ts), F.col(pid)
     rows = df.withColumn(_B, bucket_key(df, user, ts, pid, unit))
-    w = Window.partitionBy(user, _B).orderBy(t.asc_nulls_last(), p.asc_nulls_last())
+    order = [t.asc_nulls_last(), p.asc_nulls_last()] + [F.col(c).asc_nulls_last() for c in tiebreak]
+    w = Window.partitionBy(user, _B).orderBy(*order)
     rows = rows.withColumns({
         "_first": F.row_number().over(w) == 1,
         "_last": F.lead(F.lit(1)).over(w).isNull(),
         "_prev_ts": F.lag(t).over(w),
         "_next_ts": F.lead(t).over(w),
+        **{f"_lag_{c}": F.lag(c).over(w) for c in carry},
     })
+    last_vals = []
+    if carry:
+        # The bucket's last row in the window's order (each key NULLS LAST).
+        key_cols = [t, p] + [F.col(c) for c in tiebreak]
+        last_key = F.struct(*[x for c in key_cols for x in (c.isNull(), c)])
+        last_vals = [F.max_by(F.struct(*carry), last_key).alias("_b_vals")]
     buckets = (rows.where(F.col(user).isNotNull())
                .groupBy(user, _B)
-               .agg(F.min(ts).alias("_b_first"), F.max(ts).alias("_b_last")))
+               .agg(F.min(ts).alias("_b_first"), F.max(ts).alias("_b_last"), *last_vals))
     wb = Window.partitionBy(user).orderBy(_B)
     buckets = buckets.select(user, _B,
                              F.lag("_b_last").over(wb).alias("_prev_last"),
-                             F.lead("_b_first").over(wb).alias("_next_first"))
+                             F.lead("_b_first").over(wb).alias("_next_first"),
+                             *([F.lag("_b_vals").over(wb).alias("_prev_vals")] if carry else []))
     out = rows.join(buckets, [user, _B], "left")
+    out = out.withColumns({
+        f"prev_{c}": F.when(F.col("_first"), F.col("_prev_vals")[c]).otherwise(F.col(f"_lag_{c}"))
+        for c in carry})
     out = out.withColumns({
         "gap_prev_us": F.when(F.col("_first"), micros_between(F.col("_prev_last"), t))
         .otherwise(micros_between(F.col("_prev_ts"), t)),
         "gap_next_us": F.when(F.col("_last"), micros_between(t, F.col("_next_first")))
         .otherwise(micros_between(t, F.col("_next_ts"))),
     })
-    return out.drop(_B, "_first", "_last", "_prev_ts", "_next_ts", "_prev_last", "_next_first")
+    drop = [_B, "_first", "_last", "_prev_ts", "_next_ts", "_prev_last", "_next_first"]
+    if carry:
+        drop += ["_prev_vals"] + [f"_lag_{c}" for c in carry]
+    return out.drop(*drop)
 
 
 def session_stats(sessionized: DataFrame, rating: str = "feedback_rating",

@@ -22,6 +22,7 @@ from promptlens.operators.sessions import (
     sessionize,
 )
 from promptlens.plans import sql_parts as q
+from promptlens.schema import with_optional_columns
 from promptlens.sources.tables import prompt_logs
 
 SESSION_INPUT = ["prompt_id", "user_id", "timestamp", "received_at"]
@@ -158,6 +159,64 @@ def session_gap_sensitivity(spark: SparkSession, data_dir: str,
         "r.single_row_sessions")
 
 
+def prompt_type_transitions(logs: DataFrame, gap_minutes: float = 30) -> DataFrame:
+    """How sessions move between prompt categories, as a Markov chain with start and end.
+
+    Every prompt of a known user is one step into its ``prompt_type``: from
+    the previous prompt's type when it continues a session, else from the
+    session start (``from_start``, ``from_prompt_type`` NULL). A prompt that
+    ends its session adds one step to the session end (``to_end``,
+    ``to_prompt_type`` NULL). ``share`` is the step's part of all steps
+    leaving the same state. Prompts sharing timestamp and id are ordered by
+    arrival, then type. The previous prompt's type arrives with the
+    neighbour gaps, so the rows are shuffled once on (user, hour) and the
+    result is a tiny (types + 1)^2 table.
+    """
+    thr = F.lit(int(round(gap_minutes * US_PER_MINUTE)))
+    rows = logs.where(F.col("user_id").isNotNull()).select(*SESSION_INPUT, "prompt_type")
+    g = neighbour_gaps(rows, carry=["prompt_type"], tiebreak=["received_at", "prompt_type"])
+    prev_, next_ = F.col("gap_prev_us"), F.col("gap_next_us")
+    starts = prev_.isNull() | (prev_ > thr)
+    ends = next_.isNull() | (next_ > thr)
+    into = g.select(starts.alias("from_start"),
+                    F.when(~starts, F.col("prev_prompt_type")).alias("from_prompt_type"),
+                    F.lit(False).alias("to_end"), F.col("prompt_type").alias("to_prompt_type"))
+    out_of = g.where(ends).select(F.lit(False).alias("from_start"),
+                                  F.col("prompt_type").alias("from_prompt_type"),
+                                  F.lit(True).alias("to_end"),
+                                  F.lit(None).cast("string").alias("to_prompt_type"))
+    steps = (into.unionByName(out_of)
+             .groupBy("from_start", "from_prompt_type", "to_end", "to_prompt_type")
+             .agg(F.count(F.lit(1)).alias("transitions")))
+    leaving = F.sum("transitions").over(Window.partitionBy("from_start", "from_prompt_type"))
+    return steps.withColumn("share", F.col("transitions") / leaving)
+
+
+def session_funnel_by_prompt_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prompt-category transitions inside 30-minute sessions, with session starts and ends."""
+    return prompt_type_transitions(with_optional_columns(prompt_logs(spark, data_dir)))
+
+
+SESSION_FUNNEL_BY_PROMPT_TYPE_SQL = """WITH r AS (
+    SELECT prompt_id, user_id, timestamp, received_at, prompt_type FROM prompt_logs
+    WHERE user_id IS NOT NULL),
+w AS (SELECT *, epoch_us(timestamp) - epoch_us(lag(timestamp) OVER o) AS gp,
+             epoch_us(lead(timestamp) OVER o) - epoch_us(timestamp) AS gn,
+             lag(prompt_type) OVER o AS pt
+      FROM r WINDOW o AS (PARTITION BY user_id ORDER BY timestamp ASC NULLS LAST,
+                          prompt_id ASC NULLS LAST, received_at ASC NULLS LAST,
+                          prompt_type ASC NULLS LAST)),
+f AS (SELECT *, (gp IS NULL OR gp > 1800000000) AS st, (gn IS NULL OR gn > 1800000000) AS en FROM w),
+s AS (SELECT st AS from_start, CASE WHEN NOT st THEN pt END AS from_prompt_type,
+             false AS to_end, prompt_type AS to_prompt_type FROM f
+      UNION ALL
+      SELECT false, prompt_type, true, CAST(NULL AS VARCHAR) FROM f WHERE en),
+g AS (SELECT from_start, from_prompt_type, to_end, to_prompt_type, count(*) AS transitions
+      FROM s GROUP BY ALL)
+SELECT *, transitions / sum(transitions) OVER (PARTITION BY from_start, from_prompt_type) AS share
+FROM g"""
+
+
 def user_session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user: sessions, mean size, total and longest duration, first start, last end."""
     s = sessions_of(prompt_logs(spark, data_dir))

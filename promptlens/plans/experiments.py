@@ -24,6 +24,13 @@ def ab_variant_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return ab.ab_variant_stats(engagement_frame(prompt_logs(spark, data_dir)))
 
 
+def ab_significance_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Is v2's success rate different from v1's? Two-proportion z-test with a 95% interval."""
+    logs = prompt_logs(spark, data_dir)
+    return ab.success_rate_test(logs.select(
+        "prompt_version", is_successful(F.col("completion_status")).alias("is_successful")))
+
+
 def ab_stats_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """v1 against v2 inside each declared user segment."""
     return ab.ab_stats_by(_rated_ok(prompt_logs(spark, data_dir)), "user_segment")

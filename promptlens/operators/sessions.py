@@ -22,6 +22,11 @@ one huge sort. Instead rows are windowed per (user, time bucket):
 3. The summary joins back on (user_id, bucket), the rows' own
    partitioning, so the big side is not shuffled again.
 
+A user can also be hot inside one hour. A pre-pass over the two key
+columns finds the heaviest (user, hour) buckets (a bounded list, broadcast)
+and splits them per second (``with_bucket``); the extended keys keep bucket
+order equal to time order, so steps 1-3 are unchanged.
+
 Timestamp-less rows are bucketed by a prefix of their prompt id, which
 keeps (timestamp NULLS LAST, prompt_id) order across buckets; rows without
 a user are spread by a hash of the row.
@@ -50,24 +55,70 @@ def session_type(prompts: Column) -> Column:
             .otherwise(F.lit("Long Session")))
 
 
+def _stamp(t: Column, unit: str, finest: str | None = None) -> Column:
+    """Zero-padded calendar parts of ``t`` from year down to ``unit`` (or from
+    just below ``unit`` down to ``finest``), so string order is time order."""
+    names = ["year", "month", "day", "hour", "minute", "second"]
+    parts = [F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t), F.second(t)]
+    lo, hi = (0, names.index(unit)) if finest is None else (names.index(unit) + 1, names.index(finest))
+    fmts = ["%04d" if i == 0 else "%02d" for i in range(lo, hi + 1)]
+    return F.format_string("".join(fmts), *parts[lo:hi + 1])
+
+
 def bucket_key(df: DataFrame, user: str, ts: str, pid: str, unit: str = "hour",
                id_prefix: int = ID_PREFIX) -> Column:
     """A string whose order agrees with (timestamp NULLS LAST, prompt_id NULLS LAST)."""
-    t = F.col(ts)
-    parts = [F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t)]
-    n = BUCKET_UNITS.index(unit) + 3
-    stamp = F.format_string("%04d" + "%02d" * (n - 1), *parts[:n])
     ident = [c for c in (pid, ts, "received_at", "prompt_text") if c in df.columns]
     spread = F.xxhash64(*[F.col(c) for c in ident]).cast("string")
     return (F.when(F.col(user).isNull(), F.concat(F.lit("9"), spread))
-            .when(F.col(ts).isNotNull(), F.concat(F.lit("0"), stamp))
+            .when(F.col(ts).isNotNull(), F.concat(F.lit("0"), _stamp(F.col(ts), unit)))
             .when(F.col(pid).isNotNull(), F.concat(F.lit("1"), F.substring(pid, 1, id_prefix)))
             .otherwise(F.lit("2")))
 
 
+# A (user, bucket) holding more rows than this is re-bucketed per second.
+HOT_BUCKET_ROWS = 1_000_000
+# At most this many hot buckets are split; any bucket not among them holds
+# at most 1/MAX_HOT_BUCKETS of all rows, since each split one holds more.
+MAX_HOT_BUCKETS = 10_000
+
+
+def with_bucket(df: DataFrame, user: str, ts: str, pid: str, unit: str = "hour",
+                hot_rows: int | None = HOT_BUCKET_ROWS) -> DataFrame:
+    """Add the ``_bucket`` column, splitting hot (user, bucket) pairs per second.
+
+    One user can send a large share of all rows, even inside one hour. A
+    pre-pass over the two key columns counts rows per (user, bucket) with
+    map-side partial counts; the heaviest buckets over ``hot_rows`` (at most
+    ``MAX_HOT_BUCKETS`` of them, so the list has a fixed size bound and is
+    broadcast) get a key extended by minute and second. An extended key
+    sorts right after its coarse key, so bucket order stays time order.
+    """
+    if unit not in BUCKET_UNITS:
+        raise ValueError(f"unit must be one of {BUCKET_UNITS}, not {unit!r}")
+    out = df.withColumn(_B, bucket_key(df, user, ts, pid, unit))
+    if not hot_rows:
+        return out
+    t = F.col(ts)
+    counts = (df.where(F.col(user).isNotNull() & t.isNotNull())
+              .groupBy(F.col(user).alias("_hot_user"),
+                       F.concat(F.lit("0"), _stamp(t, unit)).alias("_hot_bucket"))
+              .agg(F.count(F.lit(1)).alias("_hot_rows")))
+    hot = (counts.where(F.col("_hot_rows") > F.lit(hot_rows))
+           .orderBy(F.col("_hot_rows").desc(), "_hot_user", "_hot_bucket")
+           .limit(MAX_HOT_BUCKETS)
+           .select("_hot_user", "_hot_bucket", F.lit(True).alias("_hot")))
+    on = (F.col(user) == F.col("_hot_user")) & (F.col(_B) == F.col("_hot_bucket"))
+    out = out.join(F.broadcast(hot), on, "left")
+    fine = F.concat(F.col(_B), _stamp(t, unit, "second"))
+    out = out.withColumn(_B, F.when(F.col("_hot"), fine).otherwise(F.col(_B)))
+    return out.drop("_hot_user", "_hot_bucket", "_hot")
+
+
 def sessionize(df: DataFrame, gap_minutes: float = SESSION_GAP_MINUTES, *,
                user: str = "user_id", ts: str = "timestamp", pid: str = "prompt_id",
-               unit: str = "hour", keep_bucket: bool = False) -> DataFrame:
+               unit: str = "hour", keep_bucket: bool = False,
+               hot_rows: int | None = HOT_BUCKET_ROWS) -> DataFrame:
     """Add ``time_diff_minutes``, ``is_new_session``, ``session_number``, ``session_id``.
 
     Keeps every input row. With ``keep_bucket`` the internal ``_bucket``
@@ -75,7 +126,7 @@ def sessionize(df: DataFrame, gap_minutes: float = SESSION_GAP_MINUTES, *,
     """
     thr = int(round(gap_minutes * US_PER_MINUTE))
     u, t, p = F.col(user), F.col(ts), F.col(pid)
-    rows = df.withColumn(_B, bucket_key(df, user, ts, pid, unit))
+    rows = with_bucket(df, user, ts, pid, unit, hot_rows)
 
     w = Window.partitionBy(user, _B).orderBy(t.asc_nulls_last(), p.asc_nulls_last())
     rows = rows.withColumns({
@@ -125,7 +176,8 @@ def sessionize(df: DataFrame, gap_minutes: float = SESSION_GAP_MINUTES, *,
 def neighbour_gaps(df: DataFrame, *, user: str = "user_id", ts: str = "timestamp",
                    pid: str = "prompt_id", unit: str = "hour",
                    carry: list[str] | None = None,
-                   tiebreak: list[str] | None = None) -> DataFrame:
+                   tiebreak: list[str] | None = None,
+                   hot_rows: int | None = HOT_BUCKET_ROWS) -> DataFrame:
     """Add ``gap_prev_us`` and ``gap_next_us``: microseconds to the user's previous
     and next prompt in (timestamp NULLS LAST, prompt_id) order.
 
@@ -142,7 +194,7 @@ def neighbour_gaps(df: DataFrame, *, user: str = "user_id", ts: str = "timestamp
     """
     carry, tiebreak = carry or [], tiebreak or []
     t, p = F.col(ts), F.col(pid)
-    rows = df.withColumn(_B, bucket_key(df, user, ts, pid, unit))
+    rows = with_bucket(df, user, ts, pid, unit, hot_rows)
     order = [t.asc_nulls_last(), p.asc_nulls_last()] + [F.col(c).asc_nulls_last() for c in tiebreak]
     w = Window.partitionBy(user, _B).orderBy(*order)
     rows = rows.withColumns({

@@ -43,3 +43,38 @@ def test_neighbour_gaps_match_brute_force(spark):
            for r in neighbour_gaps(df).collect() if r.user_id is not None}
     assert got == _brute(rows)
     assert neighbour_gaps(df).count() == len(rows)
+
+
+def test_split_hot_buckets_change_nothing(spark, data_root):
+    import os
+
+    from promptlens.operators.sessions import sessionize
+
+    for folder in ("sf0.01", "odd"):
+        logs = spark.read.parquet(os.path.join(data_root, folder, "prompt_logs.parquet")).select(
+            "prompt_id", "user_id", "timestamp", "received_at")
+        cols = ["prompt_id", "user_id", "timestamp", "received_at", "session_number",
+                "is_new_session", "time_diff_minutes"]
+        plain = sessionize(logs, hot_rows=None).select(*cols)
+        split = sessionize(logs, hot_rows=3).select(*cols)
+        assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
+        g_cols = ["prompt_id", "user_id", "timestamp", "received_at", "gap_prev_us", "gap_next_us"]
+        g_plain = neighbour_gaps(logs, hot_rows=None).select(*g_cols)
+        g_split = neighbour_gaps(logs, hot_rows=3).select(*g_cols)
+        assert g_plain.exceptAll(g_split).count() == 0 and g_split.exceptAll(g_plain).count() == 0
+
+
+def test_hot_buckets_are_split_per_second(spark):
+    from pyspark.sql import functions as F
+
+    from promptlens.operators.sessions import with_bucket
+
+    t = dt.datetime(2024, 3, 1, 9, 0)
+    rows = [(f"p{i}", "hot", t + dt.timedelta(seconds=7 * i)) for i in range(20)]
+    rows += [("q1", "cold", t), ("q2", "cold", t + dt.timedelta(minutes=5))]
+    df = spark.createDataFrame(rows, "prompt_id string, user_id string, timestamp timestamp_ntz")
+    b = with_bucket(df, "user_id", "timestamp", "prompt_id", "hour", hot_rows=10)
+    per_user = dict(b.groupBy("user_id").agg(F.count_distinct("_bucket")).collect())
+    assert per_user == {"hot": 20, "cold": 1}
+    ordered = [r._bucket for r in b.where(F.col("user_id") == "hot").orderBy("timestamp").collect()]
+    assert ordered == sorted(ordered)

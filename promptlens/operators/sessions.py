@@ -20,7 +20,9 @@ one huge sort. Instead rows are windowed per (user, time bucket):
    user: it yields the previous bucket's last timestamp and the number of
    sessions started in all earlier buckets.
 3. The summary joins back on (user_id, bucket), the rows' own
-   partitioning, so the big side is not shuffled again.
+   partitioning, so the big side is not shuffled again. The windowed rows
+   feed both the summary and the output, so they are checkpointed once
+   (shared checkpoint folder) instead of being shuffled and sorted twice.
 
 A user can also be hot inside one hour. A pre-pass over the two key
 columns finds the heaviest (user, hour) buckets (a bounded list, broadcast)
@@ -38,6 +40,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from promptlens.functions.expr import flag, micros_between
+from promptlens.session import cut_lineage
 
 SESSION_GAP_MINUTES = 30
 BUCKET_UNITS = ("day", "hour", "minute")
@@ -76,6 +79,8 @@ def bucket_key(df: DataFrame, user: str, ts: str, pid: str, unit: str = "hour",
             .otherwise(F.lit("2")))
 
 
+# Checkpoint the windowed rows inside sessionize (see there).
+CUT_WINDOWED = True
 # A (user, bucket) holding more rows than this is re-bucketed per second.
 HOT_BUCKET_ROWS = 1_000_000
 # At most this many hot buckets are split; any bucket not among them holds
@@ -118,7 +123,7 @@ def with_bucket(df: DataFrame, user: str, ts: str, pid: str, unit: str = "hour",
 def sessionize(df: DataFrame, gap_minutes: float = SESSION_GAP_MINUTES, *,
                user: str = "user_id", ts: str = "timestamp", pid: str = "prompt_id",
                unit: str = "hour", keep_bucket: bool = False,
-               hot_rows: int | None = HOT_BUCKET_ROWS) -> DataFrame:
+               hot_rows: int | None = HOT_BUCKET_ROWS, cut: bool = CUT_WINDOWED) -> DataFrame:
     """Add ``time_diff_minutes``, ``is_new_session``, ``session_number``, ``session_id``.
 
     Keeps every input row. With ``keep_bucket`` the internal ``_bucket``
@@ -139,6 +144,10 @@ def sessionize(df: DataFrame, gap_minutes: float = SESSION_GAP_MINUTES, *,
         .otherwise(flag(t.isNull() | F.col("_prev_ts").isNull() | (gap > thr))))
     rows = rows.withColumn(
         "_cum", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    if cut:
+        # Both the bucket summary and the output read the windowed rows;
+        # checkpointing them once avoids a second shuffle and window sort.
+        rows = cut_lineage(rows)
 
     buckets = (rows.where(u.isNotNull())
                .groupBy(user, _B)

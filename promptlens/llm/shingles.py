@@ -70,12 +70,8 @@ def _sets(data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
             yield words[:0]
 
 
-def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
-    """The sorted distinct hashes of each text's five-word shingles.
-
-    A text of one to four words has its whole sequence as its one shingle; a
-    null, empty or blank text has none.
-    """
+def _chunks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The bytes of some whole texts at a time, and where each of them starts; null is empty."""
     texts = texts.cast(pa.large_string())
     if texts.null_count:
         texts = texts.fill_null("")
@@ -87,5 +83,27 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
     while at < len(texts):
         to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + CHUNK_BYTES, "right")) - 1)
         to = min(to, len(texts))
-        yield from _sets(data[offsets[at]:offsets[to]], offsets[at:to + 1] - offsets[at])
+        yield data[offsets[at]:offsets[to]], offsets[at:to + 1] - offsets[at]
         at = to
+
+
+def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
+    """The sorted distinct hashes of each text's five-word shingles.
+
+    A text of one to four words has its whole sequence as its one shingle; a
+    null, empty or blank text has none.
+    """
+    for data, offsets in _chunks(texts):
+        yield from _sets(data, offsets)
+
+
+def word_counts(texts: pa.Array) -> np.ndarray:
+    """The number of words of each text."""
+    counts = [np.zeros(0, np.int64)]
+    for data, offsets in _chunks(texts):
+        inside = ~_SPACE[data]
+        first = np.concatenate((inside[:1], inside[1:] & ~inside[:-1]))
+        starts = offsets[:-1][offsets[:-1] < len(data)]
+        first[starts] = inside[starts]
+        counts.append(np.diff(np.concatenate(([0], np.cumsum(first)))[offsets]))
+    return np.concatenate(counts)

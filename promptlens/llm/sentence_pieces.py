@@ -16,6 +16,7 @@ from __future__ import annotations
 import heapq
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MARK = "▁"
-REMEMBERED = 1_000_000
+#: Words, and pairs of pieces, whose splits a task remembers.
+REMEMBERED = 500_000
 
 
 class PieceCodec:
@@ -45,10 +47,16 @@ class PieceCodec:
         if any(MARK in name.lstrip(MARK) for name in self.ids):
             raise ValueError("the model has pieces that cross words")
         self.longest = max(map(len, self.ids))
-        # characters outside every longer piece never merge, and so end a word too
-        letters = {c for name in self.ids if len(name) > 1 for c in name} - {MARK}
-        self.words = re.compile(f"{MARK}*[{re.escape(''.join(sorted(letters)))}]+|{MARK}+|.", re.DOTALL)
+        # characters outside every longer piece never merge, and so end a word too; so does a
+        # change between letters and other characters, unless a piece of this model spans one
+        bare = [name.lstrip(MARK) for name in self.ids if len(name) > 1]
+        merging = sorted({c for name in bare for c in name})
+        spans = any(a.isalpha() != b.isalpha() for name in bare for a, b in zip(name, name[1:]))
+        kinds = [merging] if spans else [[c for c in merging if c.isalpha()], [c for c in merging if not c.isalpha()]]
+        runs = "|".join(f"{MARK}*[{re.escape(''.join(kind))}]+" for kind in kinds if kind)
+        self.words = re.compile(f"{runs}|{MARK}+|.", re.DOTALL)
         self.follows: dict[tuple[str, str], bool] = {}
+        self.known: dict[str, list[int]] = {}
 
     def merged(self, text: str) -> list[str]:
         """The pieces that merging the best-scored pair, leftmost first, leaves of a text."""
@@ -72,17 +80,16 @@ class PieceCodec:
         return [p for p in parts if p]
 
     def _may_follow(self, left: str, right: str) -> bool:
-        pair = (left, right)
-        if (known := self.follows.get(pair)) is None:
-            if len(self.follows) >= REMEMBERED:
-                self.follows.clear()
-            known = self.follows[pair] = self.merged(left + right) == ([left, right] if left else [right])
-        return known
+        if len(self.follows) >= REMEMBERED:
+            self.follows.clear()
+        found = self.follows[left, right] = self.merged(left + right) == ([left, right] if left else [right])
+        return found
 
     def split_words(self, words: list[str]) -> Iterator[tuple[str, list[str]]]:
         """Each of the sorted, distinct words with its pieces."""
         last: list[str] = [""]  # of each prefix of the word before: the piece it ends in
         before = ""
+        ids, known, longest = self.ids, self.follows.get, self.longest
         for word in words:
             if word.startswith(MARK * 2):  # runs of marks have tied scores, which only merging settles
                 yield word, self.merged(word)
@@ -94,11 +101,13 @@ class PieceCodec:
                 shared += 1
             del last[shared + 1:]
             for end in range(len(last), len(word) + 1):
-                for start in range(max(0, end - self.longest), end):
+                for start in range(max(0, end - longest), end):
                     piece = word[start:end]
-                    if (piece in self.ids or end - start == 1) and self._may_follow(last[start], piece):
-                        last.append(piece)
-                        break
+                    if piece in ids or end - start == 1:
+                        follows = known((last[start], piece))
+                        if self._may_follow(last[start], piece) if follows is None else follows:
+                            last.append(piece)
+                            break
                 else:
                     raise ValueError(f"no split of {word[:end]!r} agrees with the merges")
             before, pieces, end = word, [], len(word)
@@ -116,20 +125,12 @@ class PieceCodec:
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Piece ids of whole texts, without begin or end; null is empty."""
         cut = [self.words.findall(self.model.normalize(text)) if text else [] for text in texts]
-        distinct = sorted(set().union(*cut))
-        number = {word: i for i, word in enumerate(distinct)}
-        pieces = [np.array([n for p in split for n in self._numbers(p)], np.int32)
-                  for _, split in self.split_words(distinct)]
-        sizes = np.array([len(p) for p in pieces], np.int64)
-        flat = np.concatenate(pieces) if pieces else np.zeros(0, np.int32)
-        first = np.cumsum(sizes) - sizes
-        out = []
-        for words in cut:
-            at = np.fromiter(map(number.__getitem__, words), np.int64, len(words))
-            n = sizes[at]
-            ends = np.cumsum(n)
-            out.append(flat[np.repeat(first[at] - ends + n, n) + np.arange(ends[-1] if len(n) else 0)])
-        return out
+        if len(self.known) >= REMEMBERED:
+            self.known.clear()
+        known = self.known
+        for word, pieces in self.split_words(sorted(set().union(*cut).difference(known))):
+            known[word] = [n for p in pieces for n in self._numbers(p)]
+        return [np.fromiter(chain.from_iterable(map(known.__getitem__, words)), np.int32) for words in cut]
 
     def decode(self, ids: np.ndarray | list[int]) -> str:
         """The text of piece ids: bytes are joined, and the mark that encoding puts in front is dropped."""

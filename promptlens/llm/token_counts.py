@@ -60,26 +60,31 @@ class TokenCounter(dict):
 
     def merged(self, piece: str) -> int:
         """Symbols left of one piece when no pair can merge any more."""
-        symbols: list[str | None] = list(piece.encode("utf-8", "replace").decode("latin-1").translate(self.letters))
-        n, ranks = len(symbols), self.ranks
+        symbols = list(piece.encode("utf-8", "replace").decode("latin-1").translate(self.letters))
+        n, rank = len(symbols), self.ranks.get
         before, after = list(range(-1, n - 1)), list(range(1, n + 1))
-        heap = [(ranks[pair], i, *pair) for i, pair in enumerate(zip(symbols, symbols[1:])) if pair in ranks]
+        now = [rank(pair, -1) for pair in zip(symbols, symbols[1:])] + [-1]  # of each symbol with the next one
+        heap = [r * n + i for i, r in enumerate(now) if r >= 0]  # one number orders by rank, then from the left
         heapq.heapify(heap)
         left = n
         while heap:
-            _, i, a, b = heapq.heappop(heap)
-            j = after[i]
-            if symbols[i] != a or j >= n or symbols[j] != b:
+            r, i = divmod(heapq.heappop(heap), n)
+            if now[i] != r:
                 continue  # one of the two has merged with another symbol since
-            symbols[i], symbols[j] = a + b, None
+            j = after[i]
+            symbols[i] += symbols[j]
+            now[i] = now[j] = -1
             left -= 1
             after[i] = k = after[j]
             if k < n:
                 before[k] = i
-                if (pair := (a + b, symbols[k])) in ranks:
-                    heapq.heappush(heap, (ranks[pair], i, *pair))
-            if (h := before[i]) >= 0 and (pair := (symbols[h], a + b)) in ranks:
-                heapq.heappush(heap, (ranks[pair], h, *pair))
+                if (r := rank((symbols[i], symbols[k]), -1)) >= 0:
+                    now[i] = r
+                    heapq.heappush(heap, r * n + i)
+            if (h := before[i]) >= 0:
+                now[h] = r = rank((symbols[h], symbols[i]), -1)
+                if r >= 0:
+                    heapq.heappush(heap, r * n + h)
         return left
 
     def count(self, text: str | None) -> int:

@@ -182,7 +182,9 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, id_col:
     marked = (listed.join(copied, "digest", "left")
               .select("archive", "id", F.when((F.col("id") < F.col("original"))
                                               & (F.col("payload_bytes") >= least_bytes), F.col("original")).alias("refers_to")))
-    index = marked.groupBy("archive").applyInArrow(_normalise(streams, folder), "archive string, offset long, length long")
+    # rewriting is much work for few listed bytes, so that the archives are dealt out by number
+    archives = max(1, listed.select("archive").distinct().count())
+    index = marked.repartition(archives, "archive").groupBy("archive").applyInArrow(_normalise(streams, folder), "archive string, offset long, length long")
     path = f"{folder.rstrip('/')}/index.parquet"
     index.write.parquet(path)
     return pages.sparkSession.read.schema(index.schema).parquet(path)

@@ -16,7 +16,7 @@ def _to_least(pairs: DataFrame) -> DataFrame:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """(node, component) for every node that has a link to another one.
+    """(node, component) for every linked node but the smallest of its component.
 
     ``links`` has two id columns, in any order and with repeats; ``component``
     is the smallest id that can be reached. Alternates two steps until nothing

@@ -16,6 +16,7 @@ from __future__ import annotations
 import heapq
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -138,6 +139,12 @@ class PieceCodec:
         return text.removeprefix(b" ").decode("utf-8", "replace")
 
 
+@lru_cache(maxsize=1)
+def shared_codec(model: bytes) -> PieceCodec:
+    """One codec for all tasks of a Python worker, with the words they have met."""
+    return PieceCodec(model)
+
+
 def encode_pieces(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The id, ``pieces`` (ids of the whole text), ``n_pieces`` and ``restored`` of every row.
 
@@ -149,7 +156,7 @@ def encode_pieces(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_co
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = PieceCodec(shared.value)
+        codec = shared_codec(shared.value)
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
@@ -171,7 +178,7 @@ def decode_pieces(encoded: DataFrame, model: bytes, id_col: str = "doc_id", piec
     shared = encoded.sparkSession.sparkContext.broadcast(model)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = PieceCodec(shared.value)
+        codec = shared_codec(shared.value)
         for batch in batches:
             texts = [None if p is None else codec.decode(p) for p in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["id", "text"])

@@ -11,6 +11,7 @@ from __future__ import annotations
 import heapq
 import json
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -96,6 +97,12 @@ class TokenCounter(dict):
         return found + sum(sum(map(self.__getitem__, self.pieces.findall(part))) for part in self.whole.split(text))
 
 
+@lru_cache(maxsize=1)
+def shared_counter(definition: str) -> TokenCounter:
+    """One counter for all tasks of a Python worker, with the pieces they have met."""
+    return TokenCounter(definition)
+
+
 def count_tokens(docs: DataFrame, definition: str, limit: int = 1024, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
     """The id, ``n_bytes`` (UTF-8), ``n_tokens`` and ``over_limit`` (more than ``limit``) of every row.
@@ -107,7 +114,7 @@ def count_tokens(docs: DataFrame, definition: str, limit: int = 1024, id_col: st
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = TokenCounter(shared.value)
+        counter = shared_counter(shared.value)
         for batch in batches:
             size = pc.fill_null(pc.binary_length(batch.column(1)), 0).cast(pa.int64())
             tokens = pa.array([counter.count(text.as_py()) for text in batch.column(1)], pa.int64())

@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from promptlens.session import cut_lineage
+
 
 def exact_percentiles(df: DataFrame, keys: list[str], value: str,
                       percents: dict[str, int], partitions: int | None = None) -> DataFrame:
@@ -32,8 +34,9 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str,
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    ranged = (counts.repartitionByRange(partitions, *keys, value)
-              .withColumn("_part", F.spark_partition_id()))
+    # Range bounds are sampled, so that ranks and offsets agree only if both read one stored result.
+    ranged = cut_lineage(counts.repartitionByRange(partitions, *keys, value)
+                         .withColumn("_part", F.spark_partition_id()))
     w = (Window.partitionBy("_part", *keys).orderBy(value)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     ranged = ranged.withColumn("_local", F.sum("_c").over(w))

@@ -16,7 +16,7 @@ one huge sort. Instead rows are windowed per (user, time bucket):
 2. A per-bucket summary (first and last timestamp, number of starts seen
    inside the bucket) is aggregated without a further shuffle, because the
    rows are already clustered by (user_id, bucket). It has one row per
-   active user-hour, so windowing it per user is cheap even for a heavy
+   active user-minute, so windowing it per user is cheap even for a heavy
    user: it yields the previous bucket's last timestamp and the number of
    sessions started in all earlier buckets.
 3. The summary joins back on (user_id, bucket), the rows' own
@@ -24,14 +24,15 @@ one huge sort. Instead rows are windowed per (user, time bucket):
    feed both the summary and the output, so they are checkpointed once
    (shared checkpoint folder) instead of being shuffled and sorted twice.
 
-A user can also be hot inside one hour. A pre-pass over the two key
-columns finds the heaviest (user, hour) buckets (a bounded list, broadcast)
-and splits them per second (``with_bucket``); the extended keys keep bucket
-order equal to time order, so steps 1-3 are unchanged.
+Buckets are one minute wide, so that a user who sends very many prompts is
+spread over all of its active minutes. Rows without a timestamp are bucketed by
+their prompt id, which keeps (timestamp NULLS LAST, prompt_id) order across
+buckets; rows without a user are spread by a hash of the row.
 
-Timestamp-less rows are bucketed by a prefix of their prompt id, which
-keeps (timestamp NULLS LAST, prompt_id) order across buckets; rows without
-a user are spread by a hash of the row.
+Reports about whole sessions need no rows at all: ``summarise_sessions``
+aggregates the scan into buckets no wider than the gap. Two prompts in such a
+bucket are never further apart than the gap, so a session can only start at a
+bucket's first prompt.
 """
 
 from __future__ import annotations
@@ -44,7 +45,6 @@ from promptlens.session import cut_lineage
 
 SESSION_GAP_MINUTES = 30
 BUCKET_UNITS = ("day", "hour", "minute")
-ID_PREFIX = 6
 US_PER_MINUTE = 60_000_000
 
 _B = "_bucket"
@@ -58,72 +58,27 @@ def session_type(prompts: Column) -> Column:
             .otherwise(F.lit("Long Session")))
 
 
-def _stamp(t: Column, unit: str, finest: str | None = None) -> Column:
-    """Zero-padded calendar parts of ``t`` from year down to ``unit`` (or from
-    just below ``unit`` down to ``finest``), so string order is time order."""
-    names = ["year", "month", "day", "hour", "minute", "second"]
-    parts = [F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t), F.second(t)]
-    lo, hi = (0, names.index(unit)) if finest is None else (names.index(unit) + 1, names.index(finest))
-    fmts = ["%04d" if i == 0 else "%02d" for i in range(lo, hi + 1)]
-    return F.format_string("".join(fmts), *parts[lo:hi + 1])
-
-
-def bucket_key(df: DataFrame, user: str, ts: str, pid: str, unit: str = "hour",
-               id_prefix: int = ID_PREFIX) -> Column:
+def bucket_key(df: DataFrame, user: str, ts: str, pid: str, unit: str = "minute") -> Column:
     """A string whose order agrees with (timestamp NULLS LAST, prompt_id NULLS LAST)."""
+    if unit not in BUCKET_UNITS:
+        raise ValueError(f"unit must be one of {BUCKET_UNITS}, not {unit!r}")
+    t = F.col(ts)
+    parts = [F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t)][:BUCKET_UNITS.index(unit) + 3]
     ident = [c for c in (pid, ts, "received_at", "prompt_text") if c in df.columns]
     spread = F.xxhash64(*[F.col(c) for c in ident]).cast("string")
     return (F.when(F.col(user).isNull(), F.concat(F.lit("9"), spread))
-            .when(F.col(ts).isNotNull(), F.concat(F.lit("0"), _stamp(F.col(ts), unit)))
-            .when(F.col(pid).isNotNull(), F.concat(F.lit("1"), F.substring(pid, 1, id_prefix)))
+            .when(t.isNotNull(), F.format_string("0%04d" + "%02d" * (len(parts) - 1), *parts))
+            .when(F.col(pid).isNotNull(), F.concat(F.lit("1"), F.col(pid)))
             .otherwise(F.lit("2")))
 
 
 # Checkpoint the windowed rows inside sessionize (see there).
 CUT_WINDOWED = True
-# A (user, bucket) holding more rows than this is re-bucketed per second.
-HOT_BUCKET_ROWS = 1_000_000
-# At most this many hot buckets are split; any bucket not among them holds
-# at most 1/MAX_HOT_BUCKETS of all rows, since each split one holds more.
-MAX_HOT_BUCKETS = 10_000
-
-
-def with_bucket(df: DataFrame, user: str, ts: str, pid: str, unit: str = "hour",
-                hot_rows: int | None = HOT_BUCKET_ROWS) -> DataFrame:
-    """Add the ``_bucket`` column, splitting hot (user, bucket) pairs per second.
-
-    One user can send a large share of all rows, even inside one hour. A
-    pre-pass over the two key columns counts rows per (user, bucket) with
-    map-side partial counts; the heaviest buckets over ``hot_rows`` (at most
-    ``MAX_HOT_BUCKETS`` of them, so the list has a fixed size bound and is
-    broadcast) get a key extended by minute and second. An extended key
-    sorts right after its coarse key, so bucket order stays time order.
-    """
-    if unit not in BUCKET_UNITS:
-        raise ValueError(f"unit must be one of {BUCKET_UNITS}, not {unit!r}")
-    out = df.withColumn(_B, bucket_key(df, user, ts, pid, unit))
-    if not hot_rows:
-        return out
-    t = F.col(ts)
-    counts = (df.where(F.col(user).isNotNull() & t.isNotNull())
-              .groupBy(F.col(user).alias("_hot_user"),
-                       F.concat(F.lit("0"), _stamp(t, unit)).alias("_hot_bucket"))
-              .agg(F.count(F.lit(1)).alias("_hot_rows")))
-    hot = (counts.where(F.col("_hot_rows") > F.lit(hot_rows))
-           .orderBy(F.col("_hot_rows").desc(), "_hot_user", "_hot_bucket")
-           .limit(MAX_HOT_BUCKETS)
-           .select("_hot_user", "_hot_bucket", F.lit(True).alias("_hot")))
-    on = (F.col(user) == F.col("_hot_user")) & (F.col(_B) == F.col("_hot_bucket"))
-    out = out.join(F.broadcast(hot), on, "left")
-    fine = F.concat(F.col(_B), _stamp(t, unit, "second"))
-    out = out.withColumn(_B, F.when(F.col("_hot"), fine).otherwise(F.col(_B)))
-    return out.drop("_hot_user", "_hot_bucket", "_hot")
 
 
 def sessionize(df: DataFrame, gap_minutes: float = SESSION_GAP_MINUTES, *,
                user: str = "user_id", ts: str = "timestamp", pid: str = "prompt_id",
-               unit: str = "hour", keep_bucket: bool = False,
-               hot_rows: int | None = HOT_BUCKET_ROWS, cut: bool = CUT_WINDOWED) -> DataFrame:
+               unit: str = "minute", keep_bucket: bool = False, cut: bool = CUT_WINDOWED) -> DataFrame:
     """Add ``time_diff_minutes``, ``is_new_session``, ``session_number``, ``session_id``.
 
     Keeps every input row. With ``keep_bucket`` the internal ``_bucket``
@@ -131,7 +86,7 @@ def sessionize(df: DataFrame, gap_minutes: float = SESSION_GAP_MINUTES, *,
     """
     thr = int(round(gap_minutes * US_PER_MINUTE))
     u, t, p = F.col(user), F.col(ts), F.col(pid)
-    rows = with_bucket(df, user, ts, pid, unit, hot_rows)
+    rows = df.withColumn(_B, bucket_key(df, user, ts, pid, unit))
 
     w = Window.partitionBy(user, _B).orderBy(t.asc_nulls_last(), p.asc_nulls_last())
     rows = rows.withColumns({
@@ -183,10 +138,9 @@ def sessionize(df: DataFrame, gap_minutes: float = SESSION_GAP_MINUTES, *,
 
 
 def neighbour_gaps(df: DataFrame, *, user: str = "user_id", ts: str = "timestamp",
-                   pid: str = "prompt_id", unit: str = "hour",
+                   pid: str = "prompt_id", unit: str = "minute",
                    carry: list[str] | None = None,
-                   tiebreak: list[str] | None = None,
-                   hot_rows: int | None = HOT_BUCKET_ROWS) -> DataFrame:
+                   tiebreak: list[str] | None = None) -> DataFrame:
     """Add ``gap_prev_us`` and ``gap_next_us``: microseconds to the user's previous
     and next prompt in (timestamp NULLS LAST, prompt_id) order.
 
@@ -203,7 +157,7 @@ def neighbour_gaps(df: DataFrame, *, user: str = "user_id", ts: str = "timestamp
     """
     carry, tiebreak = carry or [], tiebreak or []
     t, p = F.col(ts), F.col(pid)
-    rows = with_bucket(df, user, ts, pid, unit, hot_rows)
+    rows = df.withColumn(_B, bucket_key(df, user, ts, pid, unit))
     order = [t.asc_nulls_last(), p.asc_nulls_last()] + [F.col(c).asc_nulls_last() for c in tiebreak]
     w = Window.partitionBy(user, _B).orderBy(*order)
     rows = rows.withColumns({
@@ -262,6 +216,56 @@ def session_stats(sessionized: DataFrame, rating: str = "feedback_rating",
               F.avg(rating).alias("avg_session_rating"),
               F.avg(success).alias("session_success_rate"),
               F.first("session_id").alias("session_id")))
+    return _with_duration(s)
+
+
+def summarise_sessions(rows: DataFrame, gap_minutes: float = SESSION_GAP_MINUTES,
+                       rating: str = "feedback_rating", success: str = "is_successful") -> DataFrame:
+    """The table of :func:`session_stats` straight from log rows.
+
+    The scan is aggregated by (user, bucket of the gap's width) with partial
+    sums, and only these small rows are ordered per user. Rows without a
+    timestamp are sessions by themselves, numbered after the others by prompt id.
+    """
+    gap = int(round(gap_minutes * US_PER_MINUTE))
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    known = rows.where(F.col("user_id").isNotNull()).select(
+        "user_id", "prompt_id", F.col("timestamp").cast("timestamp_ntz").alias("_t"),
+        F.col(rating).alias("_rating"), F.col(success).alias("_success"))
+    sums = [F.count("prompt_id").alias("prompts_in_session"), F.count(F.lit(1)).alias("rows_in_session"),
+            F.min("_t").alias("session_start"), F.max("_t").alias("session_end"),
+            F.sum("_rating").alias("_rating"), F.count("_rating").alias("_ratings"),
+            F.sum("_success").alias("_success"), F.count("_success").alias("_successes")]
+    merged = [F.sum(c).alias(c) for c in ("prompts_in_session", "rows_in_session", "_rating", "_ratings",
+                                          "_success", "_successes")]
+    buckets = known.where("_t IS NOT NULL").groupBy(
+        "user_id", F.floor(micros_between(epoch, F.col("_t")) / F.lit(gap)).alias(_B)).agg(*sums)
+    w = Window.partitionBy("user_id").orderBy(_B)
+    since = micros_between(F.lag("session_end").over(w), F.col("session_start"))
+    timed = (buckets.withColumn("_start", flag(since.isNull() | (since > gap)))
+             .withColumn("session_number", F.sum("_start").over(w))
+             .groupBy("user_id", "session_number")
+             .agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"), *merged))
+    before = timed.groupBy("user_id").agg(F.max("session_number").alias("_before"))
+    place = F.row_number().over(Window.partitionBy("user_id").orderBy(F.col("prompt_id").asc_nulls_last()))
+    single = flag(F.col("prompt_id").isNotNull()).cast("long")
+    untimed = (known.where("_t IS NULL").withColumn("_place", place).join(before, "user_id", "left")
+               .select("user_id", (F.coalesce("_before", F.lit(0)) + F.col("_place")).alias("session_number"),
+                       F.col("_t").alias("session_start"), F.col("_t").alias("session_end"),
+                       single.alias("prompts_in_session"), F.lit(1).cast("long").alias("rows_in_session"),
+                       "_rating", flag(F.col("_rating").isNotNull()).cast("long").alias("_ratings"),
+                       F.col("_success").cast("long").alias("_success"),
+                       flag(F.col("_success").isNotNull()).cast("long").alias("_successes")))
+    mean = lambda total, n: F.when(F.col(n) > 0, F.col(total) / F.col(n))
+    return _with_duration(timed.unionByName(untimed).select(
+        "user_id", "session_number", "prompts_in_session", "rows_in_session", "session_start", "session_end",
+        mean("_rating", "_ratings").alias("avg_session_rating"),
+        mean("_success", "_successes").alias("session_success_rate"),
+        F.concat("user_id", F.lit("_session_"), "session_number").alias("session_id")))
+
+
+def _with_duration(s: DataFrame) -> DataFrame:
+    """Length and type of every session."""
     s = s.withColumn("session_duration_us", F.coalesce(
         micros_between(F.col("session_start"), F.col("session_end")), F.lit(0).cast("long")))
     return s.withColumns({
@@ -281,10 +285,9 @@ def attach_session_fields(sessionized: DataFrame, sessions: DataFrame,
 
     ``sessionized`` must carry ``_bucket`` (``sessionize(keep_bucket=True)``).
     Instead of shuffling the rows again on (user_id, session_number), the
-    few sessions touching each (user_id, hour) bucket are gathered into a
-    small array and joined on (user_id, _bucket), the rows' existing
-    partitioning. With a 30-minute gap at most three sessions touch an
-    hour. Rows without a timestamp are singleton sessions, and rows without
+    few sessions touching each (user_id, minute) bucket are gathered into a
+    small array and joined on (user_id, _bucket). With a gap of a minute or
+    more at most two sessions touch a bucket. Rows without a timestamp are singleton sessions, and rows without
     a user get the defaults: 1 prompt, 0 minutes, 'Single Query', own rating.
     Optionally ``users`` (user_id, user_type) rides along the same join.
     """

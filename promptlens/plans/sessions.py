@@ -1,8 +1,7 @@
 """Session queries: gaps, sessions, per-row session fields and session reports.
 
-All of them start from ``operators.sessions.sessionize``, whose only wide
-step over the rows is one exchange on (user_id, hour bucket); the reports
-then aggregate the (much smaller) per-session table.
+Reports about sessions aggregate the scan with ``summarise_sessions``; queries
+that need every row's place in its session use ``sessionize``.
 """
 
 from __future__ import annotations
@@ -20,6 +19,7 @@ from promptlens.operators.sessions import (
     session_stats as session_table,
     session_view,
     sessionize,
+    summarise_sessions,
 )
 from promptlens.plans import sql_parts as q
 from promptlens.schema import with_optional_columns
@@ -38,7 +38,7 @@ def rated_rows(logs: DataFrame) -> DataFrame:
 
 def sessions_of(logs: DataFrame, gap_minutes: float = 30) -> DataFrame:
     """The per-session table of a prompt log."""
-    return session_table(sessionize(rated_rows(logs), gap_minutes))
+    return summarise_sessions(rated_rows(logs), gap_minutes)
 
 
 def event_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,7 +253,8 @@ def top_users_by_prompts(spark: SparkSession, data_dir: str, n: int = TOP_N) ->
     top = per_user.orderBy(F.col("prompts").desc(), F.col("user_id").asc()).limit(n)
     chosen = logs.select(*SESSION_INPUT).join(F.broadcast(top.select("user_id")), "user_id",
                                               "left_semi")
-    sessions = (sessionize(chosen).groupBy("user_id")
+    none = F.lit(None).cast("double")
+    sessions = (summarise_sessions(chosen.withColumns({"feedback_rating": none, "is_successful": none})).groupBy("user_id")
                 .agg(F.max("session_number").alias("sessions")))
     ranked = top.join(sessions, "user_id", "left").withColumn(
         "rank", F.row_number().over(Window.orderBy(F.col("prompts").desc(), F.col("user_id"))))

@@ -78,12 +78,10 @@ def latest_snapshot(spark: SparkSession, path: str) -> int | None:
 
 
 def _read_batches(spark: SparkSession, path: str, full: T.StructType) -> DataFrame:
-    try:
-        return spark.read.schema(full).parquet(path)
-    except Exception:
-        if os.path.exists(path):
-            raise
+    fs, folder = _hadoop_path(spark, path)
+    if not fs.exists(folder):
         return spark.createDataFrame([], full)
+    return spark.read.schema(full).parquet(path)
 
 
 def read_changelog(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

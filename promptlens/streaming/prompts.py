@@ -6,12 +6,12 @@ import os
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from promptlens.functions.expr import from_epoch_micros, instant_to_wall, nan_to_null
+from promptlens.functions.expr import from_epoch_micros, instant_to_wall, micros_between, nan_to_null
 from promptlens.operators.metrics import is_successful
 from promptlens.schema import STORED_LOG_SCHEMA
 from promptlens.session import new_work_dir
@@ -284,47 +284,40 @@ def stream_dedupe_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
 LATE_OUT = T.StructType([
     T.StructField("prompt_id", T.StringType()),
     T.StructField("user_id", T.StringType()),
-    T.StructField("event_us", T.LongType()),
+    T.StructField("timestamp", T.TimestampNTZType()),
     T.StructField("received_at", T.TimestampNTZType()),
-    T.StructField("watermark_us", T.LongType()),
+    T.StructField("watermark", T.TimestampNTZType()),
 ])
-LATE_BUCKETS = 64
-
-
-def _late(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    wm = state.getCurrentWatermarkMs() * 1000
-    for pdf in pdfs:
-        late = pdf[pdf["event_us"] < wm]
-        if len(late):
-            out = late[["prompt_id", "user_id", "event_us", "received_at"]].copy()
-            out["watermark_us"] = wm
-            yield out
-
-
-def late_rows(stream: DataFrame, delay: str) -> DataFrame:
-    """Rows whose event time is already behind the watermark when they arrive.
-
-    Windowed aggregations with the same ``delay`` drop exactly these rows.
-    Rows are spread over a fixed number of hash buckets; no state is kept.
-    """
-    rows = with_event_time(stream.where(F.col("timestamp").isNotNull()))
-    rows = rows.withColumn("_bucket", F.abs(F.xxhash64("prompt_id", "received_at")) % LATE_BUCKETS)
-    rows = rows.withWatermark("event_time", delay)
-    return rows.groupBy("_bucket").applyInPandasWithState(
-        _late, LATE_OUT, T.StructType([T.StructField("n", T.LongType())]), "append",
-        GroupStateTimeout.NoTimeout)
+ARRIVALS = T.StructType([T.StructField("hour", T.TimestampNTZType()), T.StructField("newest", T.TimestampNTZType())])
 
 
 def run_stream_late_rows(spark: SparkSession, source: str, work: str, delay: str = "1 hour",
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    out = os.path.join(work, "late_rows")
-    late = late_rows(table_stream(spark, source, STORED_LOG_SCHEMA, max_files_per_trigger), delay)
-    run_to_end(late.writeStream.foreachBatch(lambda df, b: write_batch(df, out, b)),
-               os.path.join(work, "checkpoint"))
+    """Rows older than the newest event of all earlier arrival hours, less ``delay``.
+
+    The newest event of each arrival hour is kept between batches, so that the
+    result does not depend on how the input falls into files or batches.
+    """
+    out, seen = os.path.join(work, "late_rows"), os.path.join(work, "arrivals")
+
+    def report(df: DataFrame, batch: int) -> None:
+        rows = df.where(F.col("timestamp").isNotNull()).withColumn(
+            "hour", F.date_trunc("hour", "received_at").cast("timestamp_ntz"))
+        now = rows.groupBy("hour").agg(F.max("timestamp").alias("newest"))
+        write_batch(now, seen, batch)
+        # One small row per hour of operation.
+        hours = (read_changelog(spark, seen, ARRIVALS).where(F.col("batch_id") <= batch)
+                 .groupBy("hour").agg(F.max("newest").alias("newest")))
+        earlier = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+        marks = hours.select("hour", (F.max("newest").over(earlier) - F.expr(f"INTERVAL {delay}")).alias("watermark"))
+        late = rows.join(marks, "hour").where(F.col("timestamp") < F.col("watermark"))
+        write_batch(late.select(*LATE_OUT.fieldNames()), out, batch)
+
+    stream = table_stream(spark, source, STORED_LOG_SCHEMA, max_files_per_trigger)
+    run_to_end(stream.writeStream.foreachBatch(report), os.path.join(work, "checkpoint"))
     res = read_changelog(spark, out, LATE_OUT)
-    return res.select("prompt_id", "user_id", from_epoch_micros(F.col("event_us")).alias("timestamp"),
-                      "received_at", from_epoch_micros(F.col("watermark_us")).alias("watermark"),
-                      ((F.col("watermark_us") - F.col("event_us")) / F.lit(6e7))
+    return res.select("prompt_id", "user_id", "timestamp", "received_at", "watermark",
+                      (micros_between(F.col("timestamp"), F.col("watermark")) / F.lit(6e7))
                       .alias("minutes_behind_watermark"), "batch_id")
 
 

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from promptlens.operators.sessions import neighbour_gaps
 
 
@@ -45,7 +47,7 @@ def test_neighbour_gaps_match_brute_force(spark):
     assert neighbour_gaps(df).count() == len(rows)
 
 
-def test_split_hot_buckets_change_nothing(spark, data_root):
+def test_bucket_width_changes_nothing(spark, data_root):
     import os
 
     from promptlens.operators.sessions import sessionize
@@ -55,26 +57,22 @@ def test_split_hot_buckets_change_nothing(spark, data_root):
             "prompt_id", "user_id", "timestamp", "received_at")
         cols = ["prompt_id", "user_id", "timestamp", "received_at", "session_number",
                 "is_new_session", "time_diff_minutes"]
-        plain = sessionize(logs, hot_rows=None).select(*cols)
-        split = sessionize(logs, hot_rows=3).select(*cols)
-        assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
-        g_cols = ["prompt_id", "user_id", "timestamp", "received_at", "gap_prev_us", "gap_next_us"]
-        g_plain = neighbour_gaps(logs, hot_rows=None).select(*g_cols)
-        g_split = neighbour_gaps(logs, hot_rows=3).select(*g_cols)
-        assert g_plain.exceptAll(g_split).count() == 0 and g_split.exceptAll(g_plain).count() == 0
-
+        hours = sessionize(logs, unit="hour").select(*cols)
+        minutes = sessionize(logs, unit="minute").select(*cols)
+        assert hours.exceptAll(minutes).count() == 0 and minutes.exceptAll(hours).count() == 0
 
-def test_hot_buckets_are_split_per_second(spark):
-    from pyspark.sql import functions as F
 
-    from promptlens.operators.sessions import with_bucket
+@pytest.mark.parametrize("offset", [0, 1, 29 * 60_000_000, 30 * 60_000_000 - 1])
+def test_gaps_at_the_limit(spark, offset):
+    from promptlens.operators.sessions import session_stats, sessionize, summarise_sessions
 
-    t = dt.datetime(2024, 3, 1, 9, 0)
-    rows = [(f"p{i}", "hot", t + dt.timedelta(seconds=7 * i)) for i in range(20)]
-    rows += [("q1", "cold", t), ("q2", "cold", t + dt.timedelta(minutes=5))]
-    df = spark.createDataFrame(rows, "prompt_id string, user_id string, timestamp timestamp_ntz")
-    b = with_bucket(df, "user_id", "timestamp", "prompt_id", "hour", hot_rows=10)
-    per_user = dict(b.groupBy("user_id").agg(F.count_distinct("_bucket")).collect())
-    assert per_user == {"hot": 20, "cold": 1}
-    ordered = [r._bucket for r in b.where(F.col("user_id") == "hot").orderBy("timestamp").collect()]
-    assert ordered == sorted(ordered)
+    limit = dt.timedelta(minutes=30)
+    t = dt.datetime(2024, 3, 1, 9, 0) + dt.timedelta(microseconds=offset)
+    times = [t, t + limit, t + 2 * limit + dt.timedelta(microseconds=1), t + 2 * limit + dt.timedelta(minutes=1), None, None]
+    rows = [(f"p{i}", "u", x, 4.0, i % 2) for i, x in enumerate(times)] + [(None, None, t, 1.0, 1)]
+    df = spark.createDataFrame(rows, "prompt_id string, user_id string, timestamp timestamp_ntz, "
+                                     "feedback_rating double, is_successful int")
+    table = summarise_sessions(df)
+    assert sorted((r.session_number, r.rows_in_session) for r in table.collect()) == [(1, 2), (2, 2), (3, 1), (4, 1)]
+    same = session_stats(sessionize(df)).select(*table.columns)
+    assert sorted(map(str, table.collect())) == sorted(map(str, same.collect()))

@@ -182,3 +182,21 @@ def test_late_rows_are_the_ones_behind_the_watermark(spark, tmp_path):
                                   max_files_per_trigger=1).collect()
     assert [r["prompt_id"] for r in got] == ["late"]
     assert got[0]["minutes_behind_watermark"] == pytest.approx(9 * 60)
+
+
+def test_late_rows_of_one_file(spark, sf, tmp_path):
+    logs = spark.read.parquet(os.path.join(sf, "prompt_logs.parquet")).select("timestamp", "received_at").collect()
+    newest, late, before = None, 0, {}
+    for r in logs:
+        if r.timestamp:
+            hour = r.received_at.replace(minute=0, second=0, microsecond=0)
+            before[hour] = max(before.get(hour, r.timestamp), r.timestamp)
+    marks = {}
+    for hour in sorted(before):
+        marks[hour] = newest
+        newest = max(newest or before[hour], before[hour])
+    for r in logs:
+        mark = r.timestamp and marks[r.received_at.replace(minute=0, second=0, microsecond=0)]
+        late += bool(mark and r.timestamp < mark - dt.timedelta(hours=1))
+    assert late > 0
+    assert sp.stream_late_rows(spark, sf).count() == late

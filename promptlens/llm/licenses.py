@@ -90,22 +90,22 @@ def find_licenses(docs: DataFrame, notices: DataFrame, id_col: str = "doc_id", t
     window = F.create_map(*[F.lit(x) for n in sizes or [1] for x in (n, n + n // 2)])
 
     texts = docs.select(F.col(id_col).cast("long").alias("id"), _shingles(text_col).alias("shingles")).where("id IS NOT NULL")
-    held = (texts.where(F.exists("shingles", lambda x: x.isin(marks)))
-            .select("id", "shingles", F.explode(F.filter(
-                F.transform("shingles", lambda x, i: F.when(x.isin(marks), i)), lambda i: i.isNotNull())).alias("at")))
-    step = window[F.col("n")] - F.col("n") + 1
-    starts = F.sequence(F.greatest(F.lit(0), F.ceil((F.col("at") - window[F.col("n")] + 1) / step)).cast("int"),
-                        F.floor(F.col("at") / step).cast("int"))
-    laid = (held.withColumn("n", F.explode(F.array(*[F.lit(n) for n in sizes]).cast("array<int>")))
-            .withColumn("start", F.explode(F.transform(starts, lambda k: (k * step).cast("int"))))
-            .dropDuplicates(["id", "n", "start"])
-            .withColumn("b", F.explode(_bands(F.slice("shingles", F.col("start") + 1, window[F.col("n")])))))
-    near = laid.withColumns({"band": F.col("b.band"), "least": F.col("b.least")}).join(known, ["n", "band", "least"])
+    held = texts.where(F.exists("shingles", lambda x: x.isin(marks))).select("id", "shingles", F.filter(
+        F.transform("shingles", lambda x, i: F.when(x.isin(marks), i)), lambda i: i.isNotNull()).alias("at"))
+    width = window[F.col("n")]
+    step = width - F.col("n") + 1
+    starts = F.array_distinct(F.flatten(F.transform("at", lambda at: F.transform(
+        F.sequence(F.greatest(F.lit(0), F.ceil((at - width + 1) / step)).cast("int"), F.floor(at / step).cast("int")),
+        lambda k: (k * step).cast("int")))))
     low = F.greatest(F.lit(0), F.col("start") - F.col("n"))
-    close = F.slice("shingles", low + 1, window[F.col("n")] + 2 * F.col("n"))
+    # only the shingles near a window go on, not those of the whole text
+    laid = (held.withColumn("n", F.explode(F.array(*[F.lit(n) for n in sizes]).cast("array<int>")))
+            .withColumn("start", F.explode(starts))
+            .select("id", "n", low.alias("low"), F.slice("shingles", low + 1, width + 2 * F.col("n")).alias("close"),
+                    F.explode(_bands(F.slice("shingles", F.col("start") + 1, width))).alias("b")))
+    near = laid.select("id", "n", "low", "close", "b.band", "b.least").join(known, ["n", "band", "least"])
     first = F.array_min(F.transform("notice", lambda x: F.nullif(F.array_position("close", x), F.lit(0))))
-    found = (near.withColumns({"close": close, "low": low})
-             .withColumn("contained", F.size(F.array_intersect("notice", "close")) / F.col("n"))
+    found = (near.withColumn("contained", F.size(F.array_intersect("notice", "close")) / F.col("n"))
              .where(F.col("contained") >= LEAST_CONTAINED)
              .select("id", (F.col("low") + first - 1).cast("long").alias("word"), "license", "contained"))
     best = found.groupBy("id", "word").agg(F.max_by("license", "contained").alias("license"),

@@ -15,12 +15,22 @@ def _to_least(pairs: DataFrame) -> DataFrame:
     return pairs.join(least, "node")
 
 
+def _settled(down: DataFrame) -> bool:
+    """Whether every node points at one other, which itself points nowhere."""
+    ends = down.select(F.explode(F.array(
+        F.struct(F.col("node").alias("id"), F.col("other").alias("to")),
+        F.struct(F.col("other").alias("id"), F.lit(None).cast("long").alias("to")))).alias("end")).select("end.*")
+    return (ends.groupBy("id").agg(F.min("to").alias("low"), F.max("to").alias("high"),
+                                   F.count_if(F.col("to").isNull()).alias("pointed_at"))
+            .where("low < high OR (low IS NOT NULL AND pointed_at > 0)").isEmpty())
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every linked node but the smallest of its component.
 
     ``links`` has two id columns, in any order and with repeats; ``component``
-    is the smallest id that can be reached. Alternates two steps until nothing
-    changes: each node hands its larger neighbours, then its smaller ones, to
+    is the smallest id that can be reached. Alternates two steps until only stars
+    are left: each node hands its larger neighbours, then its smaller ones, to
     the smallest id it knows. The number of rounds grows with the logarithm of
     the longest path. Links never leave the executors, and a node with very
     many of them is a hot join key, which adaptive execution splits.
@@ -28,13 +38,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     a, b = links.columns[:2]
     down = (links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("other"))
             .where("node != other").distinct())
-    before = None
     while True:
         down = stored(down, "components")
-        now = down.agg(F.count("*"), F.sum(F.xxhash64("node", "other") % (1 << 31))).first()
-        if now == before or not now[0]:
+        if _settled(down):
             return down.select("node", F.col("other").alias("component"))
-        before = now
         both = down.union(down.select("other", "node"))
         large = (_to_least(both).where("other > node")
                  .select(F.col("other").alias("node"), F.col("least").alias("other")).distinct())

@@ -5,8 +5,8 @@
 * quantiles: Greenwald-Khanna (``percentile_approx``), whose answers are
   always values of the data with a bounded rank error;
 * heavy hitters: a mergeable Misra-Gries summary. Each partition counts
-  its own values (vectorised in pandas), keeps the top ``k`` and subtracts
-  the (k+1)-th count; Spark sums the partial summaries per value and the
+  its own values (vectorised in pandas) and, whenever it holds too many
+  counters and at its end, keeps the top ``k`` and subtracts the (k+1)-th count; Spark sums the partial summaries per value and the
   same reduction is applied once more. Estimates never exceed the true
   count and are at most N / (k + 1) below it, while only
   partitions x k rows cross the network.
@@ -24,6 +24,10 @@ from pyspark.sql import types as T
 from promptlens.session import cut_lineage
 
 
+#: Counters a task may hold between batches, as a multiple of those it returns.
+SLACK = 8
+
+
 def _reduce(counts: pd.Series, k: int) -> pd.Series:
     """Misra-Gries reduction of exact counts to at most ``k`` positive counters."""
     if len(counts) <= k:
@@ -34,6 +38,13 @@ def _reduce(counts: pd.Series, k: int) -> pd.Series:
     return kept[kept > 0]
 
 
+def add_counts(total: pd.Series | None, values: pd.Series, k: int) -> pd.Series:
+    """``total`` plus the counts of ``values``, reduced once it exceeds ``SLACK * k`` counters."""
+    counts = values.value_counts()
+    total = counts if total is None else total.add(counts, fill_value=0).astype("int64")
+    return _reduce(total, k) if len(total) > SLACK * k else total
+
+
 def misra_gries(df: DataFrame, value: str, k: int) -> DataFrame:
     """(value, approx_count) with approx_count <= true count <= approx_count + N/(k+1)."""
     schema = T.StructType([T.StructField(value, df.schema[value].dataType),
@@ -42,9 +53,7 @@ def misra_gries(df: DataFrame, value: str, k: int) -> DataFrame:
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = None
         for b in batches:
-            c = b[value].value_counts()
-            total = c if total is None else total.add(c, fill_value=0)
-            total = total.astype("int64")
+            total = add_counts(total, b[value], k)
         if total is not None and len(total):
             s = _reduce(total, k)
             yield pd.DataFrame({value: s.index, "approx_count": s.values.astype("int64")})

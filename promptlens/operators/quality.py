@@ -1,8 +1,8 @@
 """Data-quality operators: de-duplication, rule checks and quarantine.
 
-Whole-row comparisons use a null-safe row hash only to spread work; rows
-are always compared by value (``distinct``/``dropDuplicates`` treat NULLs
-as equal), so hash collisions cannot merge different rows.
+Rows are returned by value (``distinct`` treats NULLs as equal). Reports that
+only count repeated rows compare long texts by their SHA-256 digests, so that
+the texts themselves are never shuffled.
 """
 
 from __future__ import annotations
@@ -30,15 +30,23 @@ def dedupe_logs(logs: DataFrame) -> DataFrame:
     """Drop exact repeats, then keep only the latest ``received_at`` of each prompt id.
 
     Rows with a NULL prompt id survive the first step only. The latest
-    arrival per id is found with a grouped max and a join on (prompt_id,
-    received_at), not a window, so a prompt id with very many retries
-    still splits across tasks (adaptive skew handling).
+    arrival per id comes from two narrow columns. Whole rows are shuffled once,
+    by prompt id (those without one by a hash of the row), and equal rows then
+    already lie together.
     """
-    distinct = logs.distinct()
-    keyed = distinct.where(F.col("prompt_id").isNotNull())
-    latest = keyed.groupBy("prompt_id").agg(F.max("received_at").alias("received_at"))
-    kept = keyed.join(latest, ["prompt_id", "received_at"], "left_semi")
-    return kept.unionByName(distinct.where(F.col("prompt_id").isNull())).select(*logs.columns)
+    pid = F.col("prompt_id")
+    latest = (logs.where(pid.isNotNull()).groupBy("prompt_id").agg(F.max("received_at").alias("_latest"))
+              .withColumn("_spread", F.xxhash64("prompt_id")))
+    spread = F.when(pid.isNull(), F.xxhash64(*logs.columns)).otherwise(F.xxhash64("prompt_id"))
+    return (logs.withColumn("_spread", spread).join(latest, ["prompt_id", "_spread"], "left")
+            .where(pid.isNull() | (F.col("received_at") == F.col("_latest")))
+            .select(*logs.columns, "_spread").distinct().drop("_spread"))
+
+
+def digested(logs: DataFrame) -> DataFrame:
+    """The log with a digest in place of each long text; equal rows stay equal."""
+    return logs.withColumns({c: F.unhex(F.sha2(F.col(c).cast("binary"), 256))
+                             for c in ("prompt_text", "error_description") if c in logs.columns})
 
 
 def row_rules() -> dict[str, Column]:
@@ -83,7 +91,7 @@ def quality_report(logs: DataFrame, versions: DataFrame) -> DataFrame:
         F.count(F.when(known.isNull(), 1)).alias("unknown_version"),
         F.count(F.when(F.coalesce(late, F.lit(False)), 1)).alias("late_arrival"))
     n_rows = F.col("_rows")
-    distinct_rows = logs.distinct().select(F.count(F.lit(1))).scalar()
+    distinct_rows = digested(logs).distinct().select(F.count(F.lit(1))).scalar()
     repeated_ids = repeated.select("repeated_prompt_id").scalar()
     order = ["null_prompt_id", "null_user_id", "null_timestamp", "repeated_prompt_id",
              "exact_repeat", "bad_rating", "bad_status", "unknown_version",
@@ -98,14 +106,11 @@ def quality_report(logs: DataFrame, versions: DataFrame) -> DataFrame:
 
 def duplicate_ids(logs: DataFrame) -> DataFrame:
     """Prompt ids logged more than once, with row, distinct-row and status summaries."""
-    keyed = logs.where(F.col("prompt_id").isNotNull())
-    per_id = keyed.groupBy("prompt_id").agg(
-        F.count(F.lit(1)).alias("rows"),
+    rows = (digested(logs.where(F.col("prompt_id").isNotNull()))
+            .groupBy(*logs.columns).agg(F.count(F.lit(1)).alias("_n")))
+    return rows.groupBy("prompt_id").agg(
+        F.sum("_n").alias("rows"),
+        F.count(F.lit(1)).alias("distinct_rows"),
         F.min("received_at").alias("first_received_at"),
         F.max("received_at").alias("last_received_at"),
-        F.array_sort(F.collect_set("completion_status")).alias("statuses"))
-    distinct_per_id = keyed.distinct().groupBy("prompt_id").agg(
-        F.count(F.lit(1)).alias("distinct_rows"))
-    dup = per_id.where(F.col("rows") > 1)
-    return dup.join(distinct_per_id, "prompt_id").select(
-        "prompt_id", "rows", "distinct_rows", "first_received_at", "last_received_at", "statuses")
+        F.array_sort(F.collect_set("completion_status")).alias("statuses")).where(F.col("rows") > 1)

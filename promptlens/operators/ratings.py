@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from promptlens.operators.spread import spread_left_join
+
 
 def winning_updates(updates: DataFrame) -> DataFrame:
     """One row per prompt id: the update with the latest ``rated_at``, ties to the largest id.
@@ -29,7 +31,7 @@ def merge_ratings(logs: DataFrame, updates: DataFrame) -> DataFrame:
     """
     w = winning_updates(updates).select(
         "prompt_id", F.col("feedback_rating").alias("_new_rating"), F.lit(True).alias("_hit"))
-    j = logs.join(w, "prompt_id", "left")
+    j = spread_left_join(logs, w, "prompt_id", parts=4)
     hit = F.coalesce(F.col("_hit"), F.lit(False))
     out = j.withColumns({
         "feedback_rating": F.when(hit, F.col("_new_rating")).otherwise(F.col("feedback_rating")),

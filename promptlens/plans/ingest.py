@@ -15,16 +15,15 @@ from promptlens.sources.csv_logs import (
 from promptlens.sources.tables import log_files
 
 
-def log_files_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed prompt records of every delivered file (re-deliveries included)."""
-    good, _ = parse_log_files(log_files(spark, data_dir))
-    return good
-
+def log_files_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed prompt records of every delivered file (re-deliveries included).
 
-def quarantined_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(file_id, record_no, raw_timestamp) of records whose timestamp is invalid."""
-    _, bad = parse_log_files(log_files(spark, data_dir))
-    return bad
+    Records with an invalid timestamp are stored as ``quarantine`` in ``out_dir``
+    (by default a new folder), with file_id, record_no and the raw timestamp.
+    """
+    good, bad = parse_log_files(log_files(spark, data_dir))
+    bad.write.mode("overwrite").parquet(os.path.join(out_dir or new_work_dir(spark, "ingest"), "quarantine"))
+    return good
 
 
 def refresh_export(spark: SparkSession, files: DataFrame, work_dir: str,
@@ -47,9 +46,12 @@ def refresh_export(spark: SparkSession, files: DataFrame, work_dir: str,
     return build_bi_export(records, export_path)
 
 
-def log_files_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivered raw CSV files to the written 53-column BI export (rows as written)."""
-    work = new_work_dir(spark, "log_files_refresh")
+def log_files_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Delivered raw CSV files to the written 53-column BI export (rows as written).
+
+    A rerun with the same ``out_dir`` replaces its export, KPI row and quarantine.
+    """
+    work = out_dir or new_work_dir(spark, "log_files_refresh")
     written, _ = refresh_export(spark, log_files(spark, data_dir), work,
                                 os.path.join(work, "export"))
     return written
@@ -59,8 +61,8 @@ def log_file_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivery date: files, re-deliveries, header-only files, records, bad timestamps."""
     files = log_files(spark, data_dir)
     w = Window.partitionBy("file_name").orderBy("delivered_at", "file_id")
-    files = files.withColumn("_redelivered", F.row_number().over(w) > 1)
     raw = parse_records(files, keep=["file_id"])
+    files = files.select("file_id", "delivered_at", (F.row_number().over(w) > 1).alias("_redelivered"))
     per_file = raw.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("_records"),
         F.count(F.when(~timestamp_is_valid(F.col("timestamp")), 1)).alias("_invalid"))

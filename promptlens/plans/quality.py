@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from promptlens.operators import quality as dq
 from promptlens.operators import ratings
@@ -40,22 +41,19 @@ def duplicate_prompt_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return dq.duplicate_ids(prompt_logs(spark, data_dir))
 
 
-def rating_updates_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The prompt log with each prompt's latest rating update applied."""
-    return ratings.merge_ratings(prompt_logs(spark, data_dir), rating_updates(spark, data_dir))
+def rating_updates_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The prompt log with each prompt's latest rating update applied, stored as a new version.
 
-
-def upsert_ratings(spark: SparkSession, logs_path: str, updates: DataFrame,
-                   out_path: str) -> int:
-    """Merge winning updates into the stored prompt table at ``logs_path``.
-
-    Writes the merged table to ``out_path`` (a new table version; Parquet
-    cannot be rewritten while it is read) and returns the number of
-    updates that matched no stored prompt.
+    Writes ``prompts`` (Parquet cannot be rewritten while it is read) and
+    ``unmatched``, the number of updates whose prompt id is not in the log, to
+    ``out_dir``, replacing earlier ones, or else to a new folder.
     """
-    logs = spark.read.parquet(logs_path)
-    ratings.merge_ratings(logs, updates).write.mode("overwrite").parquet(out_path)
-    return ratings.orphan_updates(logs, updates).count()
+    logs, updates = prompt_logs(spark, data_dir), rating_updates(spark, data_dir)
+    out = out_dir or new_work_dir(spark, "rating_updates_merge")
+    ratings.merge_ratings(logs, updates).write.mode("overwrite").parquet(os.path.join(out, "prompts"))
+    (ratings.orphan_updates(logs, updates).agg(F.count("*").alias("updates"))
+     .write.mode("overwrite").parquet(os.path.join(out, "unmatched")))
+    return spark.read.parquet(os.path.join(out, "prompts"))
 
 
 def rating_update_summary(spark: SparkSession, data_dir: str) -> DataFrame:

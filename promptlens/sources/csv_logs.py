@@ -5,17 +5,21 @@ prompt. Quoted fields may hold commas, doubled quotes and line breaks,
 and lines end in LF or CRLF. Columns are bound by header name, so files
 with reordered or missing columns load correctly.
 
-Parsing stays in JVM expressions: one regex splits a file into records
-and another splits a record into fields. Possessive quantifiers keep
+Files on storage go through Spark's CSV reader. For files held in a column,
+one regex splits a file into records and another splits a record into fields. Possessive quantifiers keep
 long quoted fields (pasted code) from exhausting the regex stack.
 """
 
 from __future__ import annotations
 
+import csv
+from urllib.parse import unquote as url_text
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promptlens.schema import LOG_COLUMNS, LOG_TYPES
+from promptlens.sources.sinks import CSV_OPTIONS
 
 # Values read as missing, compared exactly (case-sensitive, untrimmed).
 NA_TOKENS = ["", "NA", "N/A", "n/a", "NULL", "null", "nan", "NaN", "-NaN", "-nan", "None",
@@ -112,24 +116,33 @@ def parse_log_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
 def first_deliveries(files: DataFrame) -> DataFrame:
     """Keep each file name's first delivery (earliest delivered_at, then smallest file_id).
 
-    Re-deliveries of a name are few, so the per-name window stays small.
+    Only names and ids are compared; the files' texts are joined to the result.
     """
-    from pyspark.sql import Window
-    w = Window.partitionBy("file_name").orderBy("delivered_at", "file_id")
-    return files.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n")
+    this = F.struct("delivered_at", "file_id")
+    first = files.groupBy(F.col("file_name").alias("_name")).agg(F.min(this).alias("_first"))
+    return (files.join(first, F.col("file_name").eqNullSafe(F.col("_name")) & this.eqNullSafe(F.col("_first")),
+                       "left_semi").dropDuplicates(["file_name"]))
 
 
-def read_logs(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV export files from storage with pandas-compatible missing values.
+def read_logs(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """Typed prompt records of CSV export files on storage, without those of invalid timestamp.
 
-    Files are read with ``multiLine`` (quoted line breaks), each file's
-    header binds its own columns by name, and every field is typed by
-    column name rather than by position.
+    Files are grouped by their header line and each group is read under its own
+    column names, so columns bind by name whatever their order; missing ones are
+    null. ``multi_line=False`` is for exports whose fields hold no line breaks:
+    a large file is then split among tasks.
     """
-    files = (spark.read.format("binaryFile").load(path)
-             .select(F.col("path").alias("file_name"),
-                     F.decode(F.col("content"), "UTF-8").alias("csv_text")))
-    raw = parse_records(files.withColumn("file_id", F.xxhash64("file_name")),
-                        keep=["file_name"])
-    good, _ = type_records(raw, keep=["file_name"])
-    return good.drop("file_name", "record_no")
+    headers = (spark.read.text(path).where("_metadata.file_block_start = 0")
+               .select("value", F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("line"))
+               .groupBy("file").agg(F.min_by("value", "line").alias("header"))
+               .groupBy("header").agg(F.collect_list("file").alias("files")))
+    out = spark.createDataFrame([], ", ".join(f"{c} string" for c in LOG_COLUMNS))
+    for header, files in headers.collect():
+        names = next(csv.reader([header]))
+        fields = [c if c in LOG_COLUMNS and c not in names[:i] else f"_unused_{i}" for i, c in enumerate(names)]
+        rows = (spark.read.schema(", ".join(f"`{c}` string" for c in fields))
+                .options(**CSV_OPTIONS, multiLine=multi_line).csv([url_text(f) for f in files]))
+        out = out.unionByName(rows.select(*[na_to_null(F.col(c)).alias(c) for c in LOG_COLUMNS if c in fields]),
+                              allowMissingColumns=True)
+    return (out.where(timestamp_is_valid(F.col("timestamp")))
+            .select(*[cast_field(F.col(c), c).alias(c) for c in LOG_COLUMNS]))

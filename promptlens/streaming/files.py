@@ -46,9 +46,10 @@ def run_stream_ingest(spark: SparkSession, source: str, work: str,
     records, quarantine = os.path.join(work, "records"), os.path.join(work, "quarantine")
 
     def sink(files: DataFrame, batch_id: int) -> None:
-        good, bad = parse_log_files(files)
+        good, bad = parse_log_files(files.persist())  # read twice, but the state behind it runs once
         write_batch(good, records, batch_id)
         write_batch(bad, quarantine, batch_id)
+        files.unpersist()
 
     firsts = first_deliveries(table_stream(spark, source, FILE_SCHEMA, max_files_per_trigger))
     run_to_end(firsts.writeStream.foreachBatch(sink), os.path.join(work, "checkpoint"))
@@ -56,9 +57,12 @@ def run_stream_ingest(spark: SparkSession, source: str, work: str,
             spark.read.parquet(quarantine).drop("batch_id"))
 
 
-def log_files_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored prompt table built by streaming the delivered CSV files."""
+def log_files_stream_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Stored prompt table built by streaming the delivered CSV files.
+
+    A run with the ``work_dir`` of an earlier one goes on where that stopped.
+    """
     good, _ = run_stream_ingest(spark, table_path(data_dir, "log_files"),
-                                new_work_dir(spark, "log_files_stream_ingest"))
+                                work_dir or new_work_dir(spark, "log_files_stream_ingest"))
     return good.select("file_id", "record_no", *[c for c in good.columns
                                                  if c not in ("file_id", "record_no")])

@@ -130,10 +130,13 @@ def run_stream_sessions(spark: SparkSession, source: str, work: str,
     return sessions_view(read_changelog(spark, out, SESSION_OUT))
 
 
-def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Event-time sessions (30-minute gap) built from the arriving prompt stream."""
+def stream_sessions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Event-time sessions (30-minute gap) built from the arriving prompt stream.
+
+    A run with the ``work_dir`` of an earlier one goes on where that stopped.
+    """
     return run_stream_sessions(spark, table_path(data_dir, "prompt_logs"),
-                               new_work_dir(spark, "stream_sessions"))
+                               work_dir or new_work_dir(spark, "stream_sessions"))
 
 
 # ---------------------------------------------------------------- hourly KPIs
@@ -183,11 +186,13 @@ def run_stream_hourly_kpis(spark: SparkSession, source: str, work: str,
         return latest_by(log, ["window_start", "user_id"])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # read twice, but the state behind it runs once
         write_batch_compacting(batch, pairs_path, batch_id, PAIR_SCHEMA, newest, compact_every)
         touched = batch.select("window_start").distinct()
         current = latest_by(read_changelog(spark, pairs_path, PAIR_SCHEMA),
                             ["window_start", "user_id"]).join(touched, "window_start", "left_semi")
         write_batch(hourly_from_pairs(current), results_path, batch_id)
+        batch.unpersist()
 
     pairs = hourly_pairs(table_stream(spark, source, STORED_LOG_SCHEMA, max_files_per_trigger))
     run_to_end(pairs.writeStream.outputMode("update").foreachBatch(sink),
@@ -196,10 +201,13 @@ def run_stream_hourly_kpis(spark: SparkSession, source: str, work: str,
     return latest_by(results, ["window_start"]).drop("batch_id")
 
 
-def stream_hourly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Event-time clock-hour KPIs, re-emitted for every hour that receives rows."""
+def stream_hourly_kpis(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Event-time clock-hour KPIs, re-emitted for every hour that receives rows.
+
+    A run with the ``work_dir`` of an earlier one goes on where that stopped.
+    """
     return run_stream_hourly_kpis(spark, table_path(data_dir, "prompt_logs"),
-                                  new_work_dir(spark, "stream_hourly_kpis"))
+                                  work_dir or new_work_dir(spark, "stream_hourly_kpis"))
 
 
 # ---------------------------------------------------------------- running A/B
@@ -226,10 +234,13 @@ def run_stream_ab(spark: SparkSession, source: str, work: str,
     return res.where(F.col("batch_id") == last).drop("batch_id")
 
 
-def stream_ab_running(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Continuously updated v1/v2 counts and raw means over the prompt stream."""
+def stream_ab_running(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Continuously updated v1/v2 counts and raw means over the prompt stream.
+
+    A run with the ``work_dir`` of an earlier one goes on where that stopped.
+    """
     return run_stream_ab(spark, table_path(data_dir, "prompt_logs"),
-                         new_work_dir(spark, "stream_ab_running"))
+                         work_dir or new_work_dir(spark, "stream_ab_running"))
 
 
 # ---------------------------------------------------------------- de-duplication
@@ -273,10 +284,13 @@ def run_stream_dedupe(spark: SparkSession, source: str, work: str,
     return spark.read.schema(STORED_LOG_SCHEMA).parquet(out)
 
 
-def stream_dedupe_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first arrival of each prompt id, appended exactly once to a stored table."""
+def stream_dedupe_prompts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The first arrival of each prompt id, appended exactly once to a stored table.
+
+    A run with the ``work_dir`` of an earlier one goes on where that stopped.
+    """
     return run_stream_dedupe(spark, table_path(data_dir, "prompt_logs"),
-                             new_work_dir(spark, "stream_dedupe_prompts"))
+                             work_dir or new_work_dir(spark, "stream_dedupe_prompts"))
 
 
 # ---------------------------------------------------------------- late rows
@@ -321,7 +335,10 @@ def run_stream_late_rows(spark: SparkSession, source: str, work: str, delay: str
                       .alias("minutes_behind_watermark"), "batch_id")
 
 
-def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows arriving behind a one-hour event-time watermark, as windowed dashboards drop them."""
+def stream_late_rows(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Rows arriving behind a one-hour event-time watermark, as windowed dashboards drop them.
+
+    A run with the ``work_dir`` of an earlier one goes on where that stopped.
+    """
     return run_stream_late_rows(spark, table_path(data_dir, "prompt_logs"),
-                                new_work_dir(spark, "stream_late_rows"))
+                                work_dir or new_work_dir(spark, "stream_late_rows"))

@@ -102,7 +102,10 @@ def run_stream_rating_upserts(spark: SparkSession, source: str, work: str,
     return current_ratings(read_changelog(spark, out, CURRENT))
 
 
-def stream_rating_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current rating of every prompt, merged from the rating-update stream."""
+def stream_rating_upserts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Current rating of every prompt, merged from the rating-update stream.
+
+    A run with the ``work_dir`` of an earlier one goes on where that stopped.
+    """
     return run_stream_rating_upserts(spark, table_path(data_dir, "rating_updates"),
-                                     new_work_dir(spark, "stream_rating_upserts"))
+                                     work_dir or new_work_dir(spark, "stream_rating_upserts"))

@@ -145,14 +145,16 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, blocks: int
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
     """The rows of ``docs`` as often as the mix takes them, by shard and shuffled within each.
 
-    Takes the options of ``mix_sources``. All columns stay; rows without an id
-    are not taken.
+    The shuffled order of a shard is cut into 64 runs, so that several tasks can
+    share a large shard. Takes the options of ``mix_sources``. All columns stay;
+    rows without an id are not taken.
     """
     plan = mix_sources(docs, id_col=id_col, **options)
     taken = stored(plan.where(F.size("shards") > 0).select(F.col(id_col).alias("__id"), F.col("shards").alias("__shards"))
                    .dropDuplicates(["__id"]), "mix_taken")
     return (docs.join(taken, docs[id_col] == taken["__id"])
             .select(docs["*"], F.posexplode("__shards").alias("__copy", "__shard"))
-            .repartition("__shard")
-            .sortWithinPartitions("__shard", F.xxhash64(id_col, "__copy", F.lit(SEED)))
-            .drop("__copy", "__shard"))
+            .withColumn("__order", F.xxhash64(id_col, "__copy", F.lit(SEED)))
+            .repartition("__shard", F.shiftright("__order", 58))
+            .sortWithinPartitions("__shard", "__order")
+            .drop("__copy", "__shard", "__order"))

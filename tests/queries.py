@@ -1,8 +1,8 @@
 """The library's queries paired with their reference SQL, found by naming convention."""
 
-from promptlens.plans import experiments, features, kpis, pipeline, quality, sessions, users
+from promptlens.plans import activity, experiments, features, kpis, pipeline, quality, sessions, users
 
-MODULES = [features, sessions, experiments, users, kpis, quality, pipeline]
+MODULES = [features, sessions, experiments, users, kpis, quality, pipeline, activity]
 
 
 def with_sql():

@@ -6,8 +6,12 @@ one seeded hash over a window. A window that holds four fifths of a notice share
 at least 0.47 of all their shingles with it, so that the 16 bands miss it with a
 probability of 4 in 100,000. A window can share a band only if it holds the very
 shingle that gave the notice its value there, so windows are laid out around
-those shingles alone. Notices that share a band are then checked exactly. All of
-it is DataFrame expressions.
+those shingles alone. Notices that share a band are then checked exactly.
+
+Notices of under five words have no shingle and must stand in the text word for
+word. They are compared wherever their least common word stands. Licenses quote
+and resemble each other, so that of matches that use the same words the longest
+counts. All of it is DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -17,29 +21,18 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from promptlens.llm.license_notices import all_notices
+
 WORDS = 5
 BANDS = 16
 LEAST_CONTAINED = 0.8
-
-#: Notices as authors put them into works, by SPDX identifier.
-NOTICES = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("GPL-2.0-only", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-            "associated documentation files (the \"Software\"), to deal in the Software without restriction"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-)
+#: Words too common to look for a short notice by them.
+COMMON = frozenset("a an by for in is of or terms the this under".split())
 
 
 def notice_table(spark: SparkSession) -> DataFrame:
-    """The notices of this module as ``license`` and ``text``."""
-    return spark.createDataFrame(list(NOTICES), "license string, text string")
+    """The known notices as ``license`` and ``text``."""
+    return spark.createDataFrame(all_notices(), "license string, text string")
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -47,22 +40,86 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _shingles(text: str) -> Column:
-    """Hashes of a text's five-word shingles in order; case and punctuation do not count."""
-    words = F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
-    return _once(words, lambda w: F.transform(
-        F.sequence(F.lit(0), F.greatest(F.size(w) - WORDS, F.lit(0))),
-        lambda i: F.when(F.size(w) >= WORDS, F.xxhash64(*[F.get(w, i + k) for k in range(WORDS)]))))
+def _words(text: str) -> Column:
+    """Words in lower case without punctuation, but for a plus after a digit, as in GPLv2+."""
+    return F.split(F.trim(F.regexp_replace(F.lower(text), r"(?:[^\p{L}\p{N}+]|(?<![0-9])\+)+", " ")), " ")
 
 
-def _band(shingles: Column, band: int) -> Column:
-    return F.array_min(F.transform(shingles, lambda x: F.struct(
-        F.xxhash64(x, F.lit(band)).alias("least"), x.alias("shingle"), F.lit(band).alias("band"))))
+def _shingles(words: Column) -> Column:
+    """A hash of the five words from each word on; the last four have fewer."""
+    return F.transform(words, lambda _, i: F.xxhash64(*[F.get(words, i + k) for k in range(WORDS)]))
 
 
 def _bands(shingles: Column) -> Column:
     """For each band, the least hash and the shingle that has it."""
-    return F.array(*[_band(shingles, band) for band in range(BANDS)])
+    return F.array(*[F.array_min(F.transform(shingles, lambda x: F.struct(
+        F.xxhash64(x, F.lit(band)).alias("least"), x.alias("shingle")))) for band in range(BANDS)])
+
+
+def _anchor(words: list[str]) -> int:
+    """Position of the word by which a short notice is looked for."""
+    return max(range(len(words)), key=lambda i: (words[i] not in COMMON, len(words[i])))
+
+
+def _long_matches(held: DataFrame, rows: list) -> DataFrame:
+    """Where texts hold four fifths of a notice of five words or more."""
+    spark, by_size = held.sparkSession, {}
+    for i, r in enumerate(rows):
+        by_size.setdefault(len(r["notice"]), []).append((i, [b["least"] for b in r["bands"]], [b["shingle"] for b in r["bands"]]))
+    sizes = spark.createDataFrame(
+        [(n, sorted({x for *_, marks in known for x in marks}), [(i, least) for i, least, _ in known])
+         for n, known in by_size.items()], "n int, marks array<long>, known array<struct<notice: int, bands: array<long>>>")
+    notices = spark.createDataFrame([(i, r["license"], r["notice"]) for i, r in enumerate(rows)],
+                                    "i int, license string, notice array<long>")
+    n = F.col("n")
+    width = n + F.floor(n / 2).cast("int")
+    step = width - n + 1
+    at = F.filter(F.transform("shingles", lambda x, i: F.when(F.array_contains("marks", x), i)), lambda i: i.isNotNull())
+    starts = F.array_distinct(F.flatten(F.transform(at, lambda i: F.transform(
+        F.sequence(F.greatest(F.lit(0), F.ceil((i - width + 1) / step)).cast("int"), F.floor(i / step).cast("int")),
+        lambda k: (k * step).cast("int")))))
+    laid = (held.join(F.broadcast(sizes), F.arrays_overlap("hits", "marks"))
+            .select("id", "n", "known", "shingles", F.explode(starts).alias("start"))
+            .select("id", "n", "known", "start", F.slice("shingles", F.col("start") + 1, width).alias("window"),
+                    # a notice with words put in may reach beyond the window
+                    F.slice("shingles", F.greatest(F.lit(0), F.col("start") - n) + 1, width + 2 * n).alias("close")))
+    alike = _once(F.transform(_bands(F.col("window")), lambda b: b["least"]), lambda bands: F.filter(
+        "known", lambda k: F.arrays_overlap(k["bands"], bands)))
+    near = (laid.select("id", "n", "start", "window", "close", F.explode(F.transform(alike, lambda k: k["notice"])).alias("i"))
+            .join(F.broadcast(notices), "i").withColumn("common", F.array_intersect("notice", "close"))
+            .withColumn("contained", F.size("common") / n).where(F.col("contained") >= LEAST_CONTAINED))
+    back = F.reverse("window")
+    first = F.array_position("window", F.array_intersect("window", "notice")[0]) - 1
+    last = F.size("window") - F.array_position(back, F.array_intersect(back, F.col("notice"))[0])
+    return near.select("id", "license", "contained", (F.size("common") + WORDS - 1).alias("words"),
+                       (F.col("start") + first).alias("word"), (F.col("start") + last + WORDS - 1).alias("end"), "common")
+
+
+def _short_matches(held: DataFrame, rows: list) -> DataFrame:
+    """Where texts hold a notice of under five words."""
+    known = held.sparkSession.createDataFrame(
+        [(r["license"], r["words"], r["words"][_anchor(r["words"])], _anchor(r["words"])) for r in rows],
+        "license string, notice array<string>, anchor string, before int")
+    size, word = F.size("notice"), F.col("at") - F.col("before")
+    low = F.greatest(F.lit(0), word + size - WORDS)
+    return (held.select("id", "shingles", F.explode("anchors").alias("a")).select("id", "shingles", "a.at", "a.anchor", "a.around")
+            .join(F.broadcast(known), "anchor")
+            .where(F.slice("around", F.lit(WORDS - 1) - F.col("before"), size) == F.col("notice"))
+            .select("id", "license", F.lit(1.0).alias("contained"), size.alias("words"), word.cast("long").alias("word"),
+                    (word + size - 1).cast("long").alias("end"),
+                    # the shingles that hold the whole notice
+                    F.slice("shingles", low + 1, word - low + 1).alias("common")))
+
+
+def _unrivalled(matches: Column) -> Column:
+    """Matches without those whose words belong to a longer match of another license."""
+    def rival(k: Column, m: Column) -> Column:
+        return ((k["license"] != m["license"]) & (k["word"] <= m["end"]) & (m["word"] <= k["end"])
+                & ((k["words"] > m["words"]) | (k["contained"] > m["contained"]))
+                & ((F.greatest(k["words"], m["words"]) < WORDS) | F.arrays_overlap(k["common"], m["common"])))
+
+    return F.aggregate(F.reverse(F.array_sort(matches)), F.slice(matches, 1, 0), lambda kept, m: F.when(
+        F.exists(kept, lambda k: rival(k, m)), kept).otherwise(F.concat(kept, F.array(m))))
 
 
 def find_licenses(docs: DataFrame, notices: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -70,45 +127,37 @@ def find_licenses(docs: DataFrame, notices: DataFrame, id_col: str = "doc_id", t
 
     Returns the id, ``license``, ``contained`` (the largest share of a notice's
     five-word shingles found close together) and ``word`` (where it starts,
-    counted from 0). Where notices that start alike match the same words, only the
-    best match counts. ``notices`` has ``license`` and ``text``; it is a curated
-    list, whose band values must fit the driver. Notices and texts of fewer than
-    five words, nulls and empty texts match nothing. Rows that share an id count
-    as one document; rows without an id are left out, since the result names
-    documents. Other columns are ignored.
+    counted from 0). Where notices match the same words, only the one that
+    explains most of them counts. ``notices`` has ``license`` and ``text``; it is
+    a curated list that must fit the driver. Notices of fewer than five words must
+    stand in the text as they are. Nulls and empty texts match nothing. Rows that
+    share an id count as one document; rows without an id are left out, since the
+    result names documents. Other columns are ignored.
     """
-    templates = (notices.select("license", F.array_compact(F.array_distinct(_shingles("text"))).alias("notice"))
-                 .where("license IS NOT NULL AND size(notice) > 0").withColumn("n", F.size("notice"))
-                 .withColumn("bands", _bands(F.col("notice"))))
-    rows = templates.collect()
-    spark = docs.sparkSession
-    schema = "license string, notice array<long>, n int, band int, least long"
-    known = spark.createDataFrame([(r["license"], r["notice"], r["n"], b["band"], b["least"])
-                                   for r in rows for b in r["bands"]], schema)
-    marks = sorted({b["shingle"] for r in rows for b in r["bands"]})
-    sizes = sorted({r["n"] for r in rows})
-    window = F.create_map(*[F.lit(x) for n in sizes or [1] for x in (n, n + n // 2)])
-
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), _shingles(text_col).alias("shingles")).where("id IS NOT NULL")
-    held = texts.where(F.exists("shingles", lambda x: x.isin(marks))).select("id", "shingles", F.filter(
-        F.transform("shingles", lambda x, i: F.when(x.isin(marks), i)), lambda i: i.isNotNull()).alias("at"))
-    width = window[F.col("n")]
-    step = width - F.col("n") + 1
-    starts = F.array_distinct(F.flatten(F.transform("at", lambda at: F.transform(
-        F.sequence(F.greatest(F.lit(0), F.ceil((at - width + 1) / step)).cast("int"), F.floor(at / step).cast("int")),
-        lambda k: (k * step).cast("int")))))
-    low = F.greatest(F.lit(0), F.col("start") - F.col("n"))
-    # only the shingles near a window go on, not those of the whole text
-    laid = (held.withColumn("n", F.explode(F.array(*[F.lit(n) for n in sizes]).cast("array<int>")))
-            .withColumn("start", F.explode(starts))
-            .select("id", "n", low.alias("low"), F.slice("shingles", low + 1, width + 2 * F.col("n")).alias("close"),
-                    F.explode(_bands(F.slice("shingles", F.col("start") + 1, width))).alias("b")))
-    near = laid.select("id", "n", "low", "close", "b.band", "b.least").join(known, ["n", "band", "least"])
-    first = F.array_min(F.transform("notice", lambda x: F.nullif(F.array_position("close", x), F.lit(0))))
-    found = (near.withColumn("contained", F.size(F.array_intersect("notice", "close")) / F.col("n"))
-             .where(F.col("contained") >= LEAST_CONTAINED)
-             .select("id", (F.col("low") + first - 1).cast("long").alias("word"), "license", "contained"))
-    best = found.groupBy("id", "word").agg(F.max_by("license", "contained").alias("license"),
-                                           F.max("contained").alias("contained"))
-    return (best.groupBy("id", "license").agg(F.max("contained").alias("contained"), F.min("word").alias("word"))
+    whole = F.array_distinct(F.slice(_shingles(F.col("words")), 1, F.greatest(F.lit(0), F.size("words") - WORDS + 1)))
+    rows = (notices.where("license IS NOT NULL").select("license", _words("text").alias("words")).where("words[0] != ''")
+            .select("license", "words", whole.alias("notice")).withColumn("bands", _bands(F.col("notice"))).collect())
+    long, short = [r for r in rows if r["notice"]], [r for r in rows if not r["notice"]]
+    marks = sorted({b["shingle"] for r in long for b in r["bands"]})
+    anchors = sorted({r["words"][_anchor(r["words"])] for r in short})
+
+    def around(words: Column) -> Column:
+        found = F.filter(F.transform(words, lambda w, i: F.when(w.isin(anchors), i)), lambda i: i.isNotNull())
+        return F.when(F.arrays_overlap(words, F.lit(anchors).cast("array<string>")), F.transform(found, lambda i: F.struct(
+            i.alias("at"), F.get(words, i).alias("anchor"),
+            F.array(*[F.get(words, i + k) for k in range(2 - WORDS, WORDS - 1)]).alias("around"))))
+
+    def scan(words: Column) -> Column:
+        return _once(_shingles(words), lambda s: F.struct(
+            s.alias("shingles"), F.filter(s, lambda x: x.isin(marks)).alias("hits"), around(words).alias("anchors")))
+
+    # exploding keeps the filter from being computed apart from what it filters
+    held = (docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull())
+            .select(F.col(id_col).cast("long").alias("id"), F.explode(F.filter(
+                F.transform(F.array(_words(text_col)), scan),
+                lambda s: (F.size(s["hits"]) > 0) | s["anchors"].isNotNull())).alias("s")).select("id", "s.*"))
+    found = _long_matches(held, long).unionByName(_short_matches(held, short))
+    best = found.groupBy("id").agg(F.collect_set(F.struct(
+        "words", "contained", "word", "end", "license", "common")).alias("m")).select("id", F.explode(_unrivalled(F.col("m"))).alias("m"))
+    return (best.groupBy("id", "m.license").agg(F.max("m.contained").alias("contained"), F.min("m.word").alias("word"))
             .withColumnRenamed("id", id_col))

@@ -130,6 +130,29 @@ def test_license_notices(spark):
     assert find_licenses(frame(spark, []), notice_table(spark)).collect() == []
 
 
+def test_real_license_notices(spark):
+    gnu = ("This {0} is free software; you can redistribute it and/or modify it under the terms of the GNU {1} as published by "
+           "the Free Software Foundation; either version {2} of the License, or (at your option) any later version.")
+    apart = "and some other words stand here between both of them"
+    known = [
+        ("This project is licensed under the MIT License", {"MIT"}), ("SPDX-License-Identifier: MIT", {"MIT"}),
+        ("// SPDX-License-Identifier: GPL-2.0+", {"GPL-2.0-or-later"}), ("SPDX-License-Identifier: GPL-2.0", {"GPL-2.0-only"}),
+        (gnu.format("program", "General Public License", 3), {"GPL-3.0-or-later"}),
+        (gnu.format("library", "Lesser General Public License", 2.1), {"LGPL-2.1-or-later"}),
+        (gnu.format("program", "Affero General Public License", 3), {"AGPL-3.0-or-later"}),
+        ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+         "following conditions are met:", {"BSD-3-Clause"}),
+        ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+         "provided that the above copyright notice and this permission notice appear in all copies.", {"ISC"}),
+        ("under CC0", {"CC0-1.0"}), ("under GPLv2 or later", {"GPL-2.0-or-later"}),
+        (f"under the MIT License {apart} under GPLv3", {"MIT", "GPL-3.0-only"}), ("mit license to go under", set())]
+    known += [(text, {license}) for license, text in notice_table(spark).collect() if len(text) > 5000]
+    got = {}
+    for r in find_licenses(frame(spark, [f"So it is. {t}" for t, _ in known]), notice_table(spark)).collect():
+        got.setdefault(r.doc_id, set()).add(r.license)
+    assert [got.get(i, set()) for i in range(len(known))] == [want for _, want in known]
+
+
 def test_source_targets_share_what_full_sources_leave():
     assert source_targets([100, 100, 100], [5, 2, 1]) == pytest.approx([187.5, 75, 37.5])
     assert source_targets([10, 190, 0], [5, 2, 1]) == pytest.approx([30, 170, 0])

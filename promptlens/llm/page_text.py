@@ -1,7 +1,9 @@
 """Main text of web pages by two passes over their blocks.
 
 The markup is cut into blocks. Blocks inside menus, footers, forms, adverts and
-the like are dropped, blocks inside an article are kept. The first pass labels
+the like are dropped, blocks inside an article are kept. What only a class, id or
+role marks as such stays if it holds an article or most of the page's running
+text, since names are often those of a layout. The first pass labels
 the others by length, link density and share of stop words. Short blocks stay
 undecided, and the second pass gives them the label of the nearest decided
 neighbours.
@@ -9,7 +11,6 @@ neighbours.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -33,29 +34,42 @@ BLOCKS = frozenset(
 #: Elements whose text is never main text.
 DROPPED = frozenset("aside button canvas datalist dialog footer form head iframe menu nav noscript object script "
                     "select style svg template textarea title".split())
-#: Words in a class, id or role that mark such an element.
+#: Whole names in a class, id or role that mark such an element.
 DROPPED_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary contentinfo "
     "cookie cookies consent disqus footer gdpr menu modal nav navbar navigation newsletter notice notices popup promo "
-    "replies search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+    "replies search share sharing sidebar social sponsor sponsored subscribe toolbar widget "
+    "ad-banner ad-container breadcrumb-nav comment-list comments-area cookie-banner cookie-bar cookie-consent cookie-notice "
+    "footer-menu main-menu main-nav main-navigation nav-menu newsletter-signup related-posts share-buttons site-footer "
+    "site-navigation social-links social-share widget-area".split())
+#: Those of them that hold what readers say, which may be longer than the text itself.
+COMMENTS = frozenset("comment comments comment-list comments-area disqus replies".split())
 #: Dropped only outside an article, where they head the page and not the text.
-HEADERS = frozenset(["header", "masthead"])
+HEADERS = frozenset(["header", "masthead", "site-header"])
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
 SHORT_CHARS, LONG_CHARS = 70, 200
 MANY_STOP_WORDS, SOME_STOP_WORDS = 0.30, 0.15
 MOST_LINKED = 0.2
 
-_NAME = re.compile(r"[a-z0-9]+")
+
+@dataclass
+class Named:
+    """An element that its name marks as no main text, and what speaks against that."""
+
+    comments: bool
+    article: bool = False
+    chars: int = 0
 
 
 @dataclass
 class Block:
-    """The text pieces of a block, how many characters are linked, and its label if it has one."""
+    """The text pieces of a block, how many characters are linked, its label if it has one, and the named elements around it."""
 
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     good: bool | None = None
+    named: tuple[Named, ...] = ()
 
     def text(self) -> str:
         return " ".join("".join(self.parts).split())
@@ -67,7 +81,8 @@ class _Blocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks = [Block()]
-        self.open: list[tuple[str, bool, bool]] = []  # element, whether it drops, whether it is an article
+        self.open: list[tuple[str, bool, bool, bool]] = []  # element, whether it drops, is an article, is named
+        self.named: tuple[Named, ...] = ()  # those open
         self.drops = self.articles = self.links = 0  # how many are open
 
     def _cut(self) -> None:
@@ -86,24 +101,33 @@ class _Blocks(HTMLParser):
         if tag == "a":
             self.links = 1
             return
-        names = {n for k, v in attrs if k in ("class", "id", "role") and v for n in _NAME.findall(v.lower())}
+        names = {n for k, v in attrs if k in ("class", "id", "role") and v for n in v.lower().replace("_", "-").split()}
         hidden = any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
-        drops = (tag in DROPPED or hidden or bool(names & DROPPED_NAMES)
-                 or not self.articles and (tag in HEADERS or bool(names & HEADERS)))
+        drops = tag in DROPPED or hidden or not self.articles and tag in HEADERS
+        named = not drops and bool(names & DROPPED_NAMES or not self.articles and names & HEADERS)
         article = tag in ("article", "main") or "main" in names
         if tag in ("html", "body"):
-            drops = article = False
-        if drops or tag != "p":
-            self.open.append((tag, drops, article))
+            drops = article = named = False
+        if article and not self.drops:
+            for around in self.named:
+                around.article = True
+        if drops or named or tag != "p":
+            self.open.append((tag, drops, article, named))
             self.drops += drops
             self.articles += article
+        if named:
+            self._cut()
+            self.named += (Named(bool(names & COMMENTS), article),)
 
     def _close(self, tag: str) -> None:
         if any(x[0] == tag for x in self.open):
             while True:
-                name, drops, article = self.open.pop()
+                name, drops, article, named = self.open.pop()
                 self.drops -= drops
                 self.articles -= article
+                if named:
+                    self._cut()
+                    self.named = self.named[:-1]
                 if name == tag:
                     break
 
@@ -119,11 +143,28 @@ class _Blocks(HTMLParser):
         if not self.drops:
             block = self.blocks[-1]
             block.parts.append(data)
+            block.named = self.named
             block.linked += len(data.strip()) if self.links else 0
             if self.articles:
                 block.good = True
 
 
+def _without_named(found: list[tuple[Block, str]]) -> list[tuple[Block, str]]:
+    """Drop the blocks in elements named as menus, adverts and the like that hold no article and no main share of the text."""
+    total = 0
+    for block, text in found:
+        chars = len(text) - block.linked if block.linked <= MOST_LINKED * len(text) else 0
+        total += chars
+        for around in block.named:
+            around.chars += chars
+
+    def drops(x: Named) -> bool:
+        most = x.chars >= SHORT_CHARS and 2 * x.chars > total and not (x.comments and total - x.chars >= LONG_CHARS)
+        return not x.article and not most
+
+    return [(b, t) for b, t in found if not any(map(drops, b.named))]
+
+
 def _label(block: Block, text: str) -> bool | None:
     """First pass: good, bad, or None for a block too short or too plain to tell."""
     linked = block.linked / max(1, len(text))
@@ -145,7 +186,7 @@ def main_text(html: str | None) -> str:
     parser = _Blocks()
     parser.feed(html)
     parser.close()
-    found = [(b, t) for b in parser.blocks if (t := b.text())]
+    found = _without_named([(b, t) for b in parser.blocks if (t := b.text())])
     labels = [b.good if b.good else _label(b, t) for b, t in found]
     decided = [i for i, x in enumerate(labels) if x is not None]
     if not decided:

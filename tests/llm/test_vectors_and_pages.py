@@ -85,6 +85,14 @@ def test_main_text_without_an_article():
     assert main_text(page) == " ".join(f"{long} Short one. {long}".split())
 
 
+def test_layout_names_do_not_drop_the_main_text():
+    long = " ".join(["This is the text of the page and it has all that you are looking for in it."] * 4)
+    for name in ("content-sidebar-wrap", "has-sidebar", "elementor-widget", "sidebar"):
+        assert main_text(f'<div class="{name}"><article><p>{long}</p></article></div><div class="ad">Buy it.</div>') == long
+        assert main_text(f'<div class="{name}"><p>{long}</p></div><div class="ad">Buy it now.</div>') == long
+    assert main_text(f'<article><p>{long}</p><div id="comments"><p>{long * 3}</p></div></article>') == long
+
+
 def test_pages_of_a_table(spark):
     pages = spark.createDataFrame([(1, "u", PAGE, "x"), (2, None, None, "x"), (2, None, None, "x")], "page_id long, url string, html string, text string")
     got = sorted((r.page_id, r.url or "", r.n_chars) for r in extract_main_text(pages).collect())

@@ -4,13 +4,16 @@ The markup is cut into blocks. Blocks inside menus, footers, forms, adverts and
 the like are dropped, blocks inside an article are kept. What only a class, id or
 role marks as such stays if it holds an article or most of the page's running
 text, since names are often those of a layout. The first pass labels
-the others by length, link density and share of stop words. Short blocks stay
+the others by length, link density and share of stop words, measured by what is
+usual on the page, as languages differ in it. Where the page's language has no
+known stop words, length and link density decide alone. Short blocks stay
 undecided, and the second pass gives them the label of the nearest decided
 neighbours.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -19,12 +22,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Frequent words of running text, for English, German, French and Spanish.
+#: Frequent words of running text, for English, German, French, Spanish, Italian, Portuguese, Dutch, Swedish, Danish,
+#: Polish, Czech, Romanian, Turkish, Russian, Ukrainian and Greek.
 STOP_WORDS = frozenset(
     "a an and are as at be by for from has he in is it its not of on or that the this to was were which with you "
     "aber auch auf aus das dem den der des die ein eine er es für ich im ist mit nicht sie sind und von zu "
     "au ce dans de des du elle en est et il je la le les ne pas pour que qui sur un une vous "
-    "con del el los las no para por se su una y".split())
+    "con del el los las no para por se su una y "
+    "al alla anche che come da dei della delle di gli ha i il le lo ma nel nella non più sono un uno "
+    "ao as com como da das do dos em foi mais mas na não nas no nos o os ou pela pelo são sua um uma "
+    "bij dat de een en het hij ik maar met naar niet of om ook op te van voor was wordt ze zijn "
+    "att av de den det en ett för från har inte jag med och om på som till var är af at der et fra ikke og til "
+    "ale był było być co dla do i jak jest już lub na nie o od oraz po przez się są tak to tym w z za że "
+    "a by byl bylo je jako jsou k která které který na pro s se si tak v ve z že "
+    "au ca care cu din este la mai nu o pe pentru prin sunt și să "
+    "bir bu çok da daha de gibi için ile ki olan olarak ve veya "
+    "а без бы был была было были быть в во все для до его ее если и из или их к как когда мы на не но о он она они от по "
+    "при с со так также то только у что это я "
+    "або але був була бути від він вона вони для до з за й і із має на не по про та так у це чи що як є "
+    "αν από για δεν είναι η θα και με να ο οι σε στην στη στο τα την της τη τις το του των τους ως που".split())
 
 #: Elements that start and end a block of text.
 BLOCKS = frozenset(
@@ -51,6 +67,11 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 SHORT_CHARS, LONG_CHARS = 70, 200
 MANY_STOP_WORDS, SOME_STOP_WORDS = 0.30, 0.15
 MOST_LINKED = 0.2
+#: Running text in a language of the list has more stop words than this.
+LEAST_USUAL = 0.1
+#: Letters of scripts without stop words in the list, from Armenian on, and of those that write a word in a sign or two.
+_OTHER_SCRIPT = re.compile("[\u0530-\u1dff\u2c80-\ud7ff\uf900-\ufdff\ufe70-\ufeff\U00010000-\U0001efff\U00020000-\U0003ffff]")
+_DENSE_SCRIPT = re.compile("[\u2e80-\ud7ff\uf900-\ufaff\U00020000-\U0003ffff]")
 
 
 @dataclass
@@ -165,18 +186,52 @@ def _without_named(found: list[tuple[Block, str]]) -> list[tuple[Block, str]]:
     return [(b, t) for b, t in found if not any(map(drops, b.named))]
 
 
-def _label(block: Block, text: str) -> bool | None:
-    """First pass: good, bad, or None for a block too short or too plain to tell."""
-    linked = block.linked / max(1, len(text))
-    if linked > MOST_LINKED:
-        return False
-    if len(text) < SHORT_CHARS:
+def _length(text: str) -> int:
+    """Characters, with three for each Chinese, Japanese or Korean one."""
+    return len(text) if text.isascii() else len(text) + 2 * len(_DENSE_SCRIPT.findall(text))
+
+
+def _stop_words(text: str) -> float | None:
+    """Share of stop words, or None in a script for which none are known."""
+    if not text.isascii() and 2 * len(_OTHER_SCRIPT.findall(text)) > sum(map(str.isalpha, text)):
         return None
     words = text.lower().split()
-    stops = sum(w.strip(".,;:!?") in STOP_WORDS for w in words) / len(words)
-    if stops >= MANY_STOP_WORDS or stops >= SOME_STOP_WORDS and len(text) >= LONG_CHARS:
-        return True
-    return None if stops >= SOME_STOP_WORDS else False
+    return sum(w.strip(".,;:!?") in STOP_WORDS for w in words) / len(words)
+
+
+def _labels(found: list[tuple[Block, str]]) -> list[bool | None]:
+    """First pass: good, bad, or None for a block too short or too plain to tell."""
+    labels: list[bool | None] = []
+    shares: dict[int, float] = {}
+    for i, (block, text) in enumerate(found):
+        if block.good:
+            labels.append(True)
+        elif block.linked > MOST_LINKED * len(text):
+            labels.append(False)
+        elif _length(text) < SHORT_CHARS:
+            labels.append(None)
+        else:
+            stops = _stop_words(text)
+            labels.append(True)
+            if stops is not None:
+                shares[i] = stops
+    if not shares:
+        return labels
+    # what is usual is the share that half of the text, articles included, does not exceed
+    known = [(stops, len(found[i][1])) for i, stops in shares.items()]
+    known += [(stops, len(text)) for block, text in found
+              if block.good and len(text) >= SHORT_CHARS and (stops := _stop_words(text)) is not None]
+    usual, left = 0.0, sum(n for _, n in known) / 2
+    for usual, n in sorted(known):
+        left -= n
+        if left <= 0:
+            break
+    if usual >= LEAST_USUAL:
+        many, some = min(MANY_STOP_WORDS, 0.75 * usual), min(SOME_STOP_WORDS, usual / 2)
+        for i, stops in shares.items():
+            good = stops >= many or stops >= some and len(found[i][1]) >= LONG_CHARS
+            labels[i] = True if good else None if stops >= some else False
+    return labels
 
 
 def main_text(html: str | None) -> str:
@@ -187,7 +242,7 @@ def main_text(html: str | None) -> str:
     parser.feed(html)
     parser.close()
     found = _without_named([(b, t) for b in parser.blocks if (t := b.text())])
-    labels = [b.good if b.good else _label(b, t) for b, t in found]
+    labels = _labels(found)
     decided = [i for i, x in enumerate(labels) if x is not None]
     if not decided:
         return " ".join(t for _, t in found)

@@ -93,6 +93,21 @@ def test_layout_names_do_not_drop_the_main_text():
     assert main_text(f'<article><p>{long}</p><div id="comments"><p>{long * 3}</p></div></article>') == long
 
 
+def test_main_text_in_other_languages():
+    texts = [
+        "Вчера вечером жители города собрались на площади, чтобы обсудить новый план застройки старого района у реки.",
+        "Wczoraj wieczorem mieszkańcy miasta zebrali się na rynku, aby omówić nowy plan zabudowy starej dzielnicy nad rzeką.",
+        "昨天晚上,城市的居民聚集在广场上,讨论河边老城区的新建设计划,许多人对这个计划表示担忧。",
+        "Tegnap este a város lakói összegyűltek a főtéren, hogy megvitassák a folyóparti óváros új beépítési tervét.",
+        "اجتمع سكان المدينة مساء أمس في الساحة لمناقشة الخطة الجديدة لبناء الحي القديم بالقرب من النهر الكبير"]
+    for text in texts:
+        page = f'<div><a href="/">Home</a></div><div>{text}</div><div>{text} {text} {text}</div><div><a href="/b">B</a></div>'
+        assert main_text(page) == " ".join([text] * 4)
+    english = "This is the text of the page and it has all that you are looking for in it. " * 4
+    tags = "Garden tools, summer shoes, winter coats, kitchen knives, running socks, office chairs, desk lamps"
+    assert main_text(f"<article>{english}</article><div>{tags}</div>") == english.strip()
+
+
 def test_pages_of_a_table(spark):
     pages = spark.createDataFrame([(1, "u", PAGE, "x"), (2, None, None, "x"), (2, None, None, "x")], "page_id long, url string, html string, text string")
     got = sorted((r.page_id, r.url or "", r.n_chars) for r in extract_main_text(pages).collect())

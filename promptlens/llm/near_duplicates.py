@@ -176,11 +176,15 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` without the documents that repeat another one.
+    """The rows of ``docs`` without those that repeat another one.
 
-    Of each group of near-duplicates the document with the smallest id stays.
-    Rows without an id stay, and so do all columns.
+    Of each group of near-duplicates exactly one row stays, that with the smallest
+    id, also where rows share an id or have none. Rows without text stay, and so
+    do all columns.
     """
-    gone = near_duplicate_groups(docs, id_col, text_col, percent).where("NOT kept").select(
-        F.col(id_col).alias("__repeats"))
-    return docs.join(gone, docs[id_col] == gone["__repeats"], "left_anti")
+    rows = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "near_duplicates")
+    groups = near_duplicate_groups(rows, "__row", text_col, percent).select("__row", F.col("component_id").alias("__group"))
+    first = (groups.join(rows.select("__row", F.col(id_col).alias("__id")), "__row").groupBy("__group")
+             .agg(F.min(F.struct(F.col("__id").isNull(), "__id", "__row")).alias("__first"))
+             .select(F.col("__first.__row").alias("__row")))
+    return rows.join(first, "__row", "left_semi").select(*docs.columns)

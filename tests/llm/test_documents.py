@@ -62,7 +62,11 @@ def test_near_duplicates_of_nothing_and_without_id(spark):
                                  "doc_id long, text string")
     assert sorted(((r.doc_id or 0), r.kept) for r in near_duplicate_groups(docs).collect()) == [(0, True), (1, True), (1, True), (2, False)]
     kept = drop_near_duplicates(docs)
-    assert kept.columns == docs.columns and kept.count() == 3
+    assert kept.columns == docs.columns and [r.doc_id for r in kept.collect()] == [1]
+    apart = spark.createDataFrame([(None, "a b c d e f"), (None, "a b c d e f"), (5, "g h i j k l"), (5, "m n o p q r"), (6, None), (6, None)],
+                                  "doc_id long, text string")
+    assert sorted((r.doc_id or 0, r.text or "") for r in drop_near_duplicates(apart).collect()) == [
+        (0, "a b c d e f"), (5, "g h i j k l"), (5, "m n o p q r"), (6, ""), (6, "")]
 
 
 def test_languages_of_held_out_texts(spark):

@@ -7,9 +7,8 @@ the last return the columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from promptlens.llm.language import UNKNOWN, identify_languages, train_language_model
+from promptlens.llm.language import in_known_language, train_language_model
 from promptlens.llm.mixing import mixed_documents
 from promptlens.llm.near_duplicates import drop_near_duplicates
 from promptlens.llm.queries import PIECE_MODEL, held_out, tokenizer_file
@@ -21,9 +20,7 @@ from promptlens.sources.tables import read_table
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no known language: those without text or letters, and those that
     fit two languages alike. The rest stay as they are."""
-    found = identify_languages(docs, train_language_model(docs.where(~held_out())))
-    gone = found.where((F.col("lang_pred") == UNKNOWN) | F.col("ambiguous")).select(F.col("doc_id").alias("__id"))
-    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["__id"]), "left_anti")
+    return in_known_language(docs, train_language_model(docs.where(~held_out())))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -136,3 +136,19 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
     return (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
             .mapInArrow(predict, "id long, lang_pred string, score double, ambiguous boolean")
             .withColumnRenamed("id", id_col))
+
+
+def in_known_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text is in a language of the model and fits no other alike.
+
+    Each row is judged by itself, whatever its id, and keeps all columns.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    at = docs.columns.index(text_col)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [shared.value.predict(text.as_py()) for text in batch.column(at)]
+            yield batch.filter(pa.array([x[0] != UNKNOWN and not x[2] for x in found], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -17,7 +17,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from promptlens.llm.shingles import word_counts
@@ -78,10 +78,20 @@ def shard_quotas(quotas: np.ndarray, shard: int, shards: int, seed: int = SEED)
     return first, quotas
 
 
+def _order_hash(id_col: str, text_col: str, *more: Column | str) -> Column:
+    """A hash of the id, or of the text where there is none."""
+    return F.when(F.col(id_col).isNotNull(), F.xxhash64(F.col(id_col).cast("long"), *more, F.lit(SEED))).otherwise(
+        F.xxhash64(F.col(text_col), *more, F.lit(SEED)))
+
+
+def _block(id_col: str, text_col: str, blocks: int) -> Column:
+    return F.pmod(_order_hash(id_col, text_col), F.lit(blocks)).cast("int")
+
+
 def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(word_counts(batch.column(2)))],
-                                         ["id", "source", "size"])
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(word_counts(batch.column(2))), batch.column(3)],
+                                         ["id", "source", "size", "block"])
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, blocks: int = BLOCKS,
@@ -96,15 +106,25 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, blocks: int
     for each time the document is taken.
 
     Null, empty and blank texts have size 0; they are taken along with their
-    block and add nothing. Rows that share an id go together. Sources may be few
+    block and add nothing. Rows that share an id go together; those without one are
+    dealt by their text. Sources may be few
     or many, but one row for each must fit the driver. An empty table gives an
     empty result, and other columns are ignored.
     """
+    sized, known, dealt = _deal(docs, weights, blocks, shard_words, id_col, text_col, source_col)
+    ranked = sized.join(known, sized["source"].eqNullSafe(known["source"])).drop(known["source"])
+    return (ranked.join(dealt, ["rank", "block"], "left")
+            .select(F.col("id").alias(id_col), "source", "size", "source_size", "target",
+                    F.coalesce("shards", F.array().cast("array<int>")).alias("shards")))
+
+
+def _deal(docs: DataFrame, weights: Sequence[float], blocks: int, shard_words: int, id_col: str, text_col: str,
+          source_col: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The size and block of every row, the rank and target of every source, and the shards of every block taken."""
     spark = docs.sparkSession
     sized = stored(docs.select(F.col(id_col).cast("long").alias("id"), F.col(source_col).cast("string").alias("source"),
-                               F.col(text_col).alias("text"))
-                   .mapInArrow(_sizes, "id long, source string, size long")
-                   .withColumn("block", F.pmod(F.xxhash64("id", F.lit(SEED)), F.lit(blocks)).cast("int")), "mix_sizes")
+                               F.col(text_col).alias("text"), _block(id_col, text_col, blocks).alias("block"))
+                   .mapInArrow(_sizes, "id long, source string, size long, block int"), "mix_sizes")
     cut = stored(sized.groupBy("source", "block").agg(F.sum("size").alias("size")), "mix_blocks")
     found = sorted(((r["source"], r["size"]) for r in cut.groupBy("source").agg(F.sum("size").alias("size")).collect()),
                    key=lambda r: (r[0] is None, r[0] or ""))
@@ -136,25 +156,26 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, blocks: int
                    .agg(F.sort_array(F.collect_list("shard")).alias("shards")), "mix_dealt")
     known = spark.createDataFrame([(name, *x) for name, x in wanted.items()],
                                   "source string, rank int, source_size long, target double")
-    ranked = sized.join(known, sized["source"].eqNullSafe(known["source"])).drop(known["source"])
-    return (ranked.join(dealt, ["rank", "block"], "left")
-            .select(F.col("id").alias(id_col), "source", "size", "source_size", "target",
-                    F.coalesce("shards", F.array().cast("array<int>")).alias("shards")))
+    return sized, known, dealt
 
 
-def mixed_documents(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+def mixed_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, blocks: int = BLOCKS,
+                    shard_words: int = SHARD_WORDS, id_col: str = "doc_id", text_col: str = "text",
+                    source_col: str = "source") -> DataFrame:
     """The rows of ``docs`` as often as the mix takes them, by shard and shuffled within each.
 
     The shuffled order of a shard is cut into 64 runs, so that several tasks can
-    share a large shard. Takes the options of ``mix_sources``. All columns stay;
-    rows without an id are not taken.
+    share a large shard. Takes the options of ``mix_sources``. Each row finds its
+    shards by its own source and block, so that rows without an id are taken like
+    all others. All columns stay.
     """
-    plan = mix_sources(docs, id_col=id_col, **options)
-    taken = stored(plan.where(F.size("shards") > 0).select(F.col(id_col).alias("__id"), F.col("shards").alias("__shards"))
-                   .dropDuplicates(["__id"]), "mix_taken")
-    return (docs.join(taken, docs[id_col] == taken["__id"])
+    _, known, dealt = _deal(docs, weights, blocks, shard_words, id_col, text_col, source_col)
+    taken = stored(dealt.join(known, "rank").select(F.col("source").alias("__source"), F.col("block").alias("__block"),
+                                                    F.col("shards").alias("__shards")), "mix_taken")
+    return (docs.join(taken, F.col(source_col).cast("string").eqNullSafe(F.col("__source"))
+                      & (_block(id_col, text_col, blocks) == F.col("__block")))
             .select(docs["*"], F.posexplode("__shards").alias("__copy", "__shard"))
-            .withColumn("__order", F.xxhash64(id_col, "__copy", F.lit(SEED)))
+            .withColumn("__order", _order_hash(id_col, text_col, "__copy"))
             .repartition("__shard", F.shiftright("__order", 58))
             .sortWithinPartitions("__shard", "__order")
             .drop("__copy", "__shard", "__order"))

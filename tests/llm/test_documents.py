@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from promptlens.llm.language import UNKNOWN, identify_languages, train_language_model
+from promptlens.llm.language import UNKNOWN, identify_languages, in_known_language, train_language_model
 from promptlens.llm.licenses import find_licenses, notice_table
 from promptlens.llm.mixing import mix_sources, mixed_documents, shard_quotas, source_targets
 from promptlens.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -83,6 +83,18 @@ def test_languages_of_held_out_texts(spark):
     assert {(r.lang_pred, r.score, r.ambiguous) for r in odd} == {(UNKNOWN, 0.0, True)}
 
 
+def test_documents_without_id_pass_all_stages(spark):
+    rng = random.Random(9)
+    letters = {"de": "aeinrstuhß", "en": "aeonthirsw"}
+    texts = [(i, words(rng, 40, letters["de" if i % 2 else "en"]), "de" if i % 2 else "en") for i in range(80)]
+    model = train_language_model(spark.createDataFrame(texts, "doc_id long, text string, lang string"))
+    docs = spark.createDataFrame([(None, t, "a") for _, t, _ in texts[:20]] + [(None, "12 34 !", "a")],
+                                 "doc_id long, text string, source string")
+    known = in_known_language(docs, model)
+    assert known.columns == docs.columns and known.count() == 20
+    assert sorted(r.text for r in mixed_documents(known).collect()) == sorted(t for _, t, _ in texts[:20])
+
+
 def test_languages_with_few_labels(spark):
     docs = frame(spark, ["some text", "more"], {0: "en"})
     assert {r.lang_pred for r in identify_languages(docs, train_language_model(docs)).collect()} == {"en"}

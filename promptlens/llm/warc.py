@@ -140,14 +140,17 @@ def _write_streams(folder: str):
 def _normalise(source: str, target: str):
     """A function that rewrites one archive with a gzip member per record and returns its index."""
     def rewrite(listed: pa.Table) -> pa.Table:
-        refers = {i: r for i, r in zip(listed["id"].to_pylist(), listed["refers_to"].to_pylist()) if r is not None}
+        # rows may share an id and differ in their payload
+        refers = {(str(i), digest): r for i, digest, r in zip(*(listed[c].to_pylist() for c in ("id", "digest", "refers_to")))
+                  if r is not None}
         (files, path), (to_files, to_path) = _open(source), _open(target)
         name, rows, offset = f"{uuid.uuid4().hex}.warc.gz", [], 0
         with (files.open_input_stream(f"{path}/{listed['archive'][0].as_py()}", compression=None) as stream,
               to_files.open_output_stream(f"{to_path}/{name}", compression=None) as out):
             for head, block in records(inflated(stream)):
-                page_id = parse_headers(head)["warc-record-id"][len("<urn:page:"):-1]
-                original = refers.get(int(page_id)) if page_id != "None" else None
+                fields = parse_headers(head)
+                original = refers.get((fields["warc-record-id"][len("<urn:page:"):-1],
+                                       fields["warc-payload-digest"].removeprefix("sha1:")))
                 record = head + block + b"\r\n\r\n" if original is None else as_revisit(head, block, original)
                 zipped = zlib.compressobj(5, wbits=31)
                 member = zipped.compress(record) + zipped.flush()
@@ -180,7 +183,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, id_col:
                     .agg(F.max("id").alias("original"), F.min("id").alias("least"))
                     .where("least < original").select("digest", "original"), "warc_copies")
     marked = (listed.join(copied, "digest", "left")
-              .select("archive", "id", F.when((F.col("id") < F.col("original"))
+              .select("archive", "id", "digest", F.when((F.col("id") < F.col("original"))
                                               & (F.col("payload_bytes") >= least_bytes), F.col("original")).alias("refers_to")))
     # rewriting is much work for few listed bytes, so that the archives are dealt out by number
     archives = max(1, listed.select("archive").distinct().count())

@@ -132,6 +132,15 @@ def test_archives_come_back_record_by_record(spark, tmp_path):
                 assert gzip.decompress(f.read(r.length)).startswith(b"WARC/1.1\r\n")
 
 
+def test_archives_hold_every_payload_of_a_repeated_id(spark, tmp_path):
+    pages = spark.createDataFrame([(1, "u", "copy"), (1, "u", "own"), (2, "v", "copy")],
+                                  "page_id long, url string, html string").coalesce(1)
+    folder = str(tmp_path / "warc")
+    rows = read_archives(write_archives(pages, folder), folder).collect()
+    assert sorted((r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in rows) == [
+        (1, 3, "response", None), (1, 4, "revisit", 2), (2, 4, "response", None)]
+
+
 def test_empty_table_gives_no_archive(spark, tmp_path):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert read_archives(write_archives(pages, str(tmp_path / "none")), str(tmp_path / "none")).collect() == []

@@ -141,14 +141,15 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
 def in_known_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` whose text is in a language of the model and fits no other alike.
 
-    Each row is judged by itself, whatever its id, and keeps all columns.
+    Each row is judged by itself, whatever its id, and keeps all columns. Only the
+    text goes to Python, and one boolean comes back.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    at = docs.columns.index(text_col)
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [shared.value.predict(text.as_py()) for text in batch.column(at)]
-            yield batch.filter(pa.array([x[0] != UNKNOWN and not x[2] for x in found], pa.bool_()))
+    @F.arrow_udf("boolean")
+    def known(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            found = (shared.value.predict(text.as_py()) for text in texts)
+            yield pa.array([language != UNKNOWN and not ambiguous for language, _, ambiguous in found], pa.bool_())
 
-    return docs.mapInArrow(keep, docs.schema)
+    return docs.where(known(F.col(text_col)))

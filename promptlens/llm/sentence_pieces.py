@@ -26,8 +26,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MARK = "▁"
-#: Words, and pairs of pieces, whose splits a task remembers.
-REMEMBERED = 500_000
+#: Words, and pairs of pieces, whose splits a task remembers, and the longest such word. Both
+#: together bound the memory of a worker to some 50 MB, however many words it meets.
+REMEMBERED, REMEMBERED_CHARS = 150_000, 32
 
 
 class PieceCodec:
@@ -126,12 +127,18 @@ class PieceCodec:
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Piece ids of whole texts, without begin or end; null is empty."""
         cut = [self.words.findall(self.model.normalize(text)) if text else [] for text in texts]
-        if len(self.known) >= REMEMBERED:
-            self.known.clear()
         known = self.known
-        for word, pieces in self.split_words(sorted(set().union(*cut).difference(known))):
+        new = sorted(set().union(*cut).difference(known))
+        for word, pieces in self.split_words(new):
             known[word] = [n for p in pieces for n in self._numbers(p)]
-        return [np.fromiter(chain.from_iterable(map(known.__getitem__, words)), np.int32) for words in cut]
+        found = [np.fromiter(chain.from_iterable(map(known.__getitem__, words)), np.int32) for words in cut]
+        if len(known) > REMEMBERED:
+            known.clear()
+        else:
+            for word in new:
+                if len(word) > REMEMBERED_CHARS:
+                    del known[word]
+        return found
 
     def decode(self, ids: np.ndarray | list[int]) -> str:
         """The text of piece ids: bytes are joined, and the mark that encoding puts in front is dropped."""
@@ -158,8 +165,8 @@ def encode_pieces(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_co
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = shared_codec(shared.value)
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
                 texts = part.column(1).to_pylist()
                 pieces = codec.encode(texts)
                 yield pa.RecordBatch.from_arrays(

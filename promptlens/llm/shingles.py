@@ -13,8 +13,9 @@ import numpy as np
 import pyarrow as pa
 
 WORDS = 5
-#: Bytes of text that are hashed at once; bounds a task's memory, not a text's length.
-CHUNK_BYTES = 4 << 20
+#: Bytes of text that are hashed at once, in arrays of eight times their size; whole texts stay
+#: together, so that only a longer text takes more.
+CHUNK_BYTES = 1 << 18
 
 _U = np.uint64
 _RNG = np.random.Generator(np.random.PCG64(20240229))

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from promptlens.llm.language import identify_languages, train_language_model
 from promptlens.llm.licenses import find_licenses, notice_table
+from promptlens.llm.line_duplicates import keep_bitmaps, kept_text
 from promptlens.llm.mixing import mix_sources
 from promptlens.llm.near_duplicates import near_duplicate_groups
 from promptlens.llm.nearest_vectors import nearest_vectors
 from promptlens.llm.page_text import extract_main_text
 from promptlens.llm.sentence_pieces import encode_pieces
+from promptlens.llm.token_alignment import align_tokens, link_support
 from promptlens.llm.token_counts import count_tokens
 from promptlens.llm.vector_duplicates import similar_vector_groups
 from promptlens.llm.warc import read_archives, write_archives
@@ -88,3 +90,17 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page as it is read back from WARC archives that hold equal payloads once."""
     folder = new_work_dir(spark, "warc")
     return read_archives(write_archives(read_table(spark, data_dir, "pages"), folder), folder)
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without lines that three or more documents hold, as a bitmap and the digest of what stays."""
+    kept = keep_bitmaps(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(kept_text("text", "keep"), 256).alias("kept_sha256"), "keep")
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of the byte-level and the SentencePiece vocabulary line up in every document."""
+    aligned = align_tokens(read_table(spark, data_dir, "documents"), tokenizer_file(BYTE_TOKENIZER).decode(),
+                           tokenizer_file(PIECE_MODEL))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return link_support(aligned.withColumn("groups_sha256", digest).drop("groups"))

@@ -25,7 +25,7 @@ PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{
 REMEMBERED, REMEMBERED_CHARS = 400_000, 64
 
 
-def _byte_letters() -> dict[str, str]:
+def byte_letters() -> dict[str, str]:
     """The letter that stands for each byte in the vocabulary file, by Latin-1 character."""
     shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     hidden = [b for b in range(256) if b not in shown]
@@ -46,7 +46,7 @@ class TokenCounter(dict):
             raise ValueError("only plain byte-level BPE tokenizers can be counted")
         pairs = (m.split(" ") if isinstance(m, str) else m for m in model["merges"])
         self.ranks = {(a, b): rank for rank, (a, b) in enumerate(pairs)}
-        self.letters = str.maketrans(_byte_letters())
+        self.letters = str.maketrans(byte_letters())
         self.pieces = regex.compile(PIECES)
         whole = sorted((t["content"] for t in spec.get("added_tokens", [])), key=len, reverse=True)
         self.whole = regex.compile("|".join(map(regex.escape, whole))) if whole else None

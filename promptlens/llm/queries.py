@@ -103,4 +103,5 @@ def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     aligned = align_tokens(read_table(spark, data_dir, "documents"), tokenizer_file(BYTE_TOKENIZER).decode(),
                            tokenizer_file(PIECE_MODEL))
     digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
-    return link_support(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return link_support(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -124,25 +124,35 @@ def first_deliveries(files: DataFrame) -> DataFrame:
                        "left_semi").dropDuplicates(["file_name"]))
 
 
+def strict_timestamp(raw: Column) -> Column:
+    """ISO text as a timestamp; other text fails the job."""
+    return (F.when(timestamp_is_valid(raw), F.to_timestamp_ntz(iso_text(raw), F.lit(TIMESTAMP_FORMAT)))
+            .otherwise(F.raise_error(F.concat(F.lit("invalid timestamp: "), raw)).cast("timestamp_ntz")))
+
+
 def read_logs(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """Typed prompt records of CSV export files on storage, without those of invalid timestamp.
+    """Typed prompt records of the CSV export files in a folder, one row for each.
+
+    Columns bind by the header line of each file, whatever their order; missing
+    ones are null. A path that does not exist is an error, and so is a timestamp that
+    is neither missing nor valid. ``multi_line=False`` is for exports whose fields hold no
+    line breaks: a large file is then split among tasks.
 
-    Files are grouped by their header line and each group is read under its own
-    column names, so columns bind by name whatever their order; missing ones are
-    null. ``multi_line=False`` is for exports whose fields hold no line breaks:
-    a large file is then split among tasks.
+    Files are grouped by header, and each group is read under its own names.
+    Their names reach the driver, which lists them anyway, only if headers differ.
     """
     headers = (spark.read.text(path).where("_metadata.file_block_start = 0")
                .select("value", F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("line"))
-               .groupBy("file").agg(F.min_by("value", "line").alias("header"))
-               .groupBy("header").agg(F.collect_list("file").alias("files")))
+               .groupBy("file").agg(F.min_by("value", "line").alias("header")))
+    kinds = [r.header for r in headers.select("header").distinct().collect()]
+    places = {kinds[0]: path} if len(kinds) == 1 else {
+        r.header: [url_text(f) for f in r.files] for r in headers.groupBy("header").agg(F.collect_list("file").alias("files")).collect()}
     out = spark.createDataFrame([], ", ".join(f"{c} string" for c in LOG_COLUMNS))
-    for header, files in headers.collect():
+    for header, files in places.items():
         names = next(csv.reader([header]))
         fields = [c if c in LOG_COLUMNS and c not in names[:i] else f"_unused_{i}" for i, c in enumerate(names)]
         rows = (spark.read.schema(", ".join(f"`{c}` string" for c in fields))
-                .options(**CSV_OPTIONS, multiLine=multi_line).csv([url_text(f) for f in files]))
+                .options(**CSV_OPTIONS, multiLine=multi_line).csv(files))
         out = out.unionByName(rows.select(*[na_to_null(F.col(c)).alias(c) for c in LOG_COLUMNS if c in fields]),
                               allowMissingColumns=True)
-    return (out.where(timestamp_is_valid(F.col("timestamp")))
-            .select(*[cast_field(F.col(c), c).alias(c) for c in LOG_COLUMNS]))
+    return out.select(*[(strict_timestamp(F.col(c)) if c == "timestamp" else cast_field(F.col(c), c)).alias(c) for c in LOG_COLUMNS])

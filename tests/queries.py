@@ -1,8 +1,9 @@
 """The library's queries paired with their reference SQL, found by naming convention."""
 
-from promptlens.plans import activity, experiments, features, kpis, pipeline, quality, sessions, users
+from promptlens.plans import activity, experiments, features, followup, kpis, pipeline, quality, sessions, users
+from promptlens.streaming import rated_prompts
 
-MODULES = [features, sessions, experiments, users, kpis, quality, pipeline, activity]
+MODULES = [features, sessions, experiments, users, kpis, quality, pipeline, activity, followup, rated_prompts]
 
 
 def with_sql():

@@ -59,8 +59,10 @@ def test_counters_stay_few_over_many_batches():
 def test_export_files_are_read_by_column_name(spark, small, tmp_path):
     want = []
     for r in spark.read.parquet(os.path.join(small, "log_files.parquet")).collect():
-        (tmp_path / f"file {r['file_id']}.csv").write_bytes(r["csv_text"].encode())
-        want += [str(tuple(x)[2:]) for x in parse_file(r["file_id"], r["csv_text"])[0]]
+        good, invalid = parse_file(r["file_id"], r["csv_text"])
+        if not invalid:
+            (tmp_path / f"file {r['file_id']}.csv").write_bytes(r["csv_text"].encode())
+            want += [str(tuple(x)[2:]) for x in good]
     assert sorted(str(tuple(r)) for r in read_logs(spark, str(tmp_path)).collect()) == sorted(want)
 
 
@@ -86,3 +88,15 @@ def test_export_is_replaced_and_has_its_kpi_row(spark, small, tmp_path):
     assert pipeline.bi_dataset_build(spark, small, str(tmp_path)).count() == first
     assert sorted(os.listdir(tmp_path)) == ["bi_dataset", "bi_dataset_kpis"]
     assert spark.read.parquet(str(tmp_path / "bi_dataset_kpis")).first()["total_records"] == first
+
+
+@pytest.mark.parametrize("stamp", ["not a date", "2026-02-30 10:00:00"])
+def test_an_invalid_timestamp_is_an_error(spark, tmp_path, stamp):
+    (tmp_path / "a.csv").write_text(f"timestamp,prompt_id\n2026-02-03 10:00:00,p1\n{stamp},p2\n")
+    with pytest.raises(Exception, match="invalid timestamp"):
+        read_logs(spark, str(tmp_path)).collect()
+
+
+def test_a_missing_folder_is_an_error(spark, tmp_path):
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        read_logs(spark, str(tmp_path / "nothing"))

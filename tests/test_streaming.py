@@ -11,10 +11,11 @@ import pytest
 from pyspark.sql import SparkSession, Window
 from pyspark.sql import functions as F
 
-from compare import duck
+from compare import diff, duck
 from csv_reference import parse_file
 from promptlens.streaming import files as sfiles
 from promptlens.streaming import prompts as sp
+from promptlens.streaming import rated_prompts as rated
 from promptlens.streaming import ratings as sr
 from promptlens.streaming.common import COMPACT_EVERY, latest_snapshot
 
@@ -200,3 +201,24 @@ def test_late_rows_of_one_file(spark, sf, tmp_path):
         late += bool(mark and r.timestamp < mark - dt.timedelta(hours=1))
     assert late > 0
     assert sp.stream_late_rows(spark, sf).count() == late
+
+
+def test_ratings_find_their_prompts_once_across_a_restart(spark, sf, tmp_path):
+    """Half of all ratings come before any of the prompts they judge."""
+    work, folders = str(tmp_path / "work"), {}
+    for table, order in (("prompt_logs", "received_at"), ("rating_updates", "rated_at")):
+        folders[table] = str(tmp_path / table)
+        os.makedirs(folders[table])
+        folders[f"{table}_parts"] = stage(spark.read.parquet(os.path.join(sf, f"{table}.parquet")), str(tmp_path / f"{table}_staged"), order, 4)
+
+    def run(prompts, ratings):
+        for table, parts in (("prompt_logs", prompts), ("rating_updates", ratings)):
+            for i in parts:
+                part = folders[f"{table}_parts"][i]
+                os.rename(part, os.path.join(folders[table], os.path.basename(part)))
+        return rated.run_stream_rated_prompts(spark, folders["prompt_logs"], folders["rating_updates"], work, 1)
+
+    run([2], [0, 1])
+    found = run([0, 1, 3], [2, 3])
+    assert diff(found, duck(sf), rated.STREAM_RATED_PROMPTS_SQL) is None
+    assert diff(run([], []), duck(sf), rated.STREAM_RATED_PROMPTS_SQL) is None

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from promptlens.llm.near_duplicates import near_duplicate_groups
 from promptlens.llm.nearest_vectors import nearest_vectors
 from promptlens.llm.page_text import extract_main_text
 from promptlens.llm.sentence_pieces import encode_pieces
-from promptlens.llm.token_alignment import align_tokens, link_support
+from promptlens.llm.token_alignment import link_support
 from promptlens.llm.token_counts import count_tokens
 from promptlens.llm.vector_duplicates import similar_vector_groups
 from promptlens.llm.warc import read_archives, write_archives
@@ -100,8 +101,6 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the tokens of the byte-level and the SentencePiece vocabulary line up in every document."""
-    aligned = align_tokens(read_table(spark, data_dir, "documents"), tokenizer_file(BYTE_TOKENIZER).decode(),
-                           tokenizer_file(PIECE_MODEL))
-    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
-    return link_support(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
-        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+    found = link_support(read_table(spark, data_dir, "documents"), tokenizer_file(BYTE_TOKENIZER).decode(),
+                         tokenizer_file(PIECE_MODEL), groups_as=lambda groups: sha256(groups.encode()).hexdigest() if groups else "")
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))

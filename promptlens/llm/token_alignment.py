@@ -13,55 +13,61 @@ that neither links nor texts are joined to them one by one.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from promptlens.llm.store import stored
-from promptlens.llm.token_counts import byte_letters
+from promptlens.llm.token_counts import PIECES, byte_letters
 
 MARK = "▁"
-#: Bytes of text that are aligned at once; longer texts are by themselves.
-BLOCK_BYTES = 4 << 20
+#: Bytes of text that are aligned at once, and whose links are numbered together; longer texts are by themselves.
+STEP_BYTES, BLOCK_BYTES = 1 << 19, 1 << 21
 #: A document of more tokens is walked from several places at once, each a cut.
-LANE_TOKENS = 2000
+LANE_TOKENS = 400
 
 
 class TokenAligner:
     """A byte-level BPE tokenizer (A) and a sentencepiece model (B) over the same texts."""
 
     def __init__(self, definition: str, model: bytes) -> None:
-        self.a = Tokenizer.from_str(definition)
-        self.a.encode_special_tokens = True
-        self.b = sentencepiece.SentencePieceProcessor(model_proto=model)
+        spec = json.loads(definition)
         letters = {letter: ord(byte) for byte, letter in byte_letters().items()}
-        added = {t["id"]: t["content"].encode() for t in json.loads(definition).get("added_tokens", [])}
-        self.a_bytes = [added.get(i) or bytes(map(letters.__getitem__, self.a.id_to_token(i)))
-                        for i in range(self.a.get_vocab_size())]
+        ids = {bytes(map(letters.__getitem__, token)): i for token, i in spec["model"]["vocab"].items()
+               if all(c in letters for c in token) and token not in {t["content"] for t in spec.get("added_tokens", [])}}
+        merged = [ids[bytes(map(letters.__getitem__, "".join(m if isinstance(m, list) else m.split(" "))))]
+                  for m in spec["model"]["merges"]]
+        if merged != sorted(merged):
+            raise ValueError("ids of the byte-level tokenizer must follow its merges")
+        self.a = tiktoken.Encoding("bytes", pat_str=PIECES, mergeable_ranks=ids, special_tokens={})
+        self.b = sentencepiece.SentencePieceProcessor(model_proto=model)
+        self.a_sizes = np.zeros(max(ids.values()) + 1, np.int64)
+        for token, i in ids.items():
+            self.a_sizes[i] = len(token)
         ids = range(self.b.vocab_size())
         self.b_bytes = [bytes([int(self.b.id_to_piece(i)[3:5], 16)]) if self.b.is_byte(i)
                         else self.b.id_to_piece(i).replace(MARK, " ").encode() for i in ids]
-        self.a_sizes = np.array([len(x) for x in self.a_bytes])
         self.b_sizes = np.array([len(x) for x in self.b_bytes])
+        self.most = max(len(self.a_sizes), len(self.b_sizes))
+        self.written = np.array([f"{i}{after}" for after in ",|;" for i in range(self.most)], object)
 
     def tokens(self, texts: list[str | None]) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """Ids of both tokenizers for ``' ' + text``; none for texts that either one changes."""
-        texts = [t or "" for t in texts]
-        a = [self.a.encode(f" {t}", add_special_tokens=False).ids for t in texts]  # a batch would start threads
-        b = self.b.encode(texts, num_threads=1)
-        for i, text in enumerate(texts):
-            whole = f" {text}".encode()
-            if not text or (b"".join(map(self.a_bytes.__getitem__, a[i])) != whole
-                            or b"".join(map(self.b_bytes.__getitem__, b[i])) != whole):
-                a[i] = b[i] = []
-        return [np.array(x, np.int64) for x in a], [np.array(x, np.int64) for x in b]
+        none, a, b = np.zeros(0, np.int64), [], []
+        for text, pieces in zip(texts, self.b.encode([t or "" for t in texts], num_threads=1)):
+            # byte-level tokens always spell their text; pieces may not
+            same = bool(text) and b"".join(map(self.b_bytes.__getitem__, pieces)) == f" {text}".encode()
+            a.append(self.a.encode_to_numpy(f" {text}", disallowed_special=()).astype(np.int64) if same else none)
+            b.append(np.array(pieces, np.int64) if same else none)
+        return a, b
 
     def align(self, a: list[np.ndarray], b: list[np.ndarray]) -> tuple[np.ndarray, ...]:
         """Links and cuts of all documents, given their tokens.
@@ -88,15 +94,32 @@ class TokenAligner:
                 i, j, stop = i[going], j[going], stop[going]
         if not links:
             return tuple(np.zeros(0, np.int64) for _ in range(6))
-        out = []
+        out, doc_of = [], np.repeat(np.arange(len(a)), np.diff(a_first))
         for pairs in (links, cuts):
             x, y = (np.concatenate(side) for side in zip(*pairs))
-            order = np.argsort(x + y, kind="stable")  # every step raises the sum of both places
+            slots = np.full(len(a_ends) + len(b_ends), -1)  # every step raises the sum of both places
+            slots[x + y] = np.arange(len(x))
+            order = slots[slots >= 0]
             x, y = x[order], y[order]
-            doc = np.searchsorted(a_first, x, "right") - 1
+            doc = doc_of[x]
             out += [doc, x - a_first[doc], y - b_first[doc]]
         return tuple(out)
 
+    def groups(self, a: list[np.ndarray], b: list[np.ndarray], doc: np.ndarray, x: np.ndarray, y: np.ndarray) -> list[str]:
+        """Each document's ids, cut where tokens of both sides end: ``a1,a2|b1;a3|b2,b3``."""
+        sizes = [np.array([len(t) for t in side]) for side in (a, b)]
+        first = [np.concatenate(([0], np.cumsum(n))) for n in sizes]
+        ends = [first[0][doc] + x + 1, first[1][doc] + y + 1]  # of each group, in the tokens of all documents
+        length = [np.diff(e, prepend=0) for e in ends]
+        group = np.arange(len(doc))
+        out = np.empty(first[0][-1] + first[1][-1], object)
+        for side, tokens, after, before in ((0, a, 1, ends[1] - length[1]), (1, b, 2, ends[0])):
+            ids = np.concatenate([*tokens, np.zeros(0, np.int64)])
+            ids[ends[side] - 1] += after * self.most
+            out[np.arange(len(ids)) + before[np.repeat(group, length[side])]] = self.written[ids]
+        at = (first[0] + first[1]).tolist()
+        return ["".join(out[s:e].tolist())[:-1] for s, e in zip(at, at[1:])]
+
     @staticmethod
     def _lanes(a_first, b_first, a_ends, b_ends) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Where the pointers start, and where those of A stop: at each document and inside long ones."""
@@ -129,14 +152,29 @@ def _blocks(texts: pa.Array, most: int) -> Iterator[slice]:
         yield slice(at, len(sizes))
 
 
-def _joined(a: np.ndarray, b: np.ndarray, a_cuts: np.ndarray, b_cuts: np.ndarray) -> str:
-    """The groups of one document as text: ``a1,a2|b1;a3|b2,b3``."""
-    a, b = [str(x) for x in a.tolist()], [str(x) for x in b.tolist()]
-    parts, i, j = [], 0, 0
-    for m, n in zip((a_cuts + 1).tolist(), (b_cuts + 1).tolist()):
-        parts.append(f"{','.join(a[i:m])}|{','.join(b[j:n])}")
-        i, j = m, n
-    return ";".join(parts)
+def _aligned(batches: Iterator[pa.RecordBatch], definition: str, model: bytes) -> Iterator[pa.RecordBatch]:
+    """(id, text) rows as ``align_tokens`` returns them; a block spans several batches."""
+    aligner = shared_aligner(definition, model)
+    block, size = TaskContext.get().partitionId() << 32, 0
+    for batch in batches:
+        for part in _blocks(batch.column(1), STEP_BYTES):
+            rows = batch.slice(part.start, part.stop - part.start)
+            a, b = aligner.tokens(rows.column(1).to_pylist())
+            doc, x, y, *cuts = aligner.align(a, b)
+            at = np.searchsorted(doc, np.arange(len(a) + 1))
+            sides = []
+            for tokens, place in ((a, x), (b, y)):
+                first = np.concatenate(([0], np.cumsum([len(t) for t in tokens])))
+                sides.append(np.concatenate([*tokens, np.zeros(0, np.int64)])[first[doc] + place].astype(np.int32))
+            yield pa.RecordBatch.from_arrays(
+                [rows.column(0), pa.array([block] * len(a), pa.int64()), pa.array([len(t) for t in a], pa.int64()),
+                 pa.array([len(t) for t in b], pa.int64()), pa.array(np.bincount(cuts[0], minlength=len(a)), pa.int64()),
+                 pa.array(aligner.groups(a, b, *cuts), pa.string()),
+                 *[pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(side)) for side in sides]],
+                ["id", "block", "n_a", "n_b", "n_groups", "groups", "link_a", "link_b"])
+            size += STEP_BYTES
+            if size >= BLOCK_BYTES:
+                block, size = block + 1, 0
 
 
 def align_tokens(docs: DataFrame, definition: str, model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -154,74 +192,49 @@ def align_tokens(docs: DataFrame, definition: str, model: bytes, id_col: str = "
     other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast((definition, model))
-
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = shared_aligner(*shared.value)
-        block = TaskContext.get().partitionId() << 32
-        for batch in batches:
-            for part in _blocks(batch.column(1), BLOCK_BYTES):
-                rows = batch.slice(part.start, part.stop - part.start)
-                a, b = aligner.tokens(rows.column(1).to_pylist())
-                doc, x, y, cut_doc, cut_x, cut_y = aligner.align(a, b)
-                at = np.searchsorted(doc, np.arange(len(a) + 1))
-                cut_at = np.searchsorted(cut_doc, np.arange(len(a) + 1))
-                a_first = np.concatenate(([0], np.cumsum([len(t) for t in a])))
-                b_first = np.concatenate(([0], np.cumsum([len(t) for t in b])))
-                sides = [np.concatenate([*t, np.zeros(0, np.int64)])[first[doc] + place].astype(np.int32)
-                         for t, first, place in ((a, a_first, x), (b, b_first, y))]
-                groups = [_joined(a[n], b[n], cut_x[f:t], cut_y[f:t]) for n, (f, t) in enumerate(zip(cut_at, cut_at[1:]))]
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column(0), pa.array([block] * len(a), pa.int64()), pa.array(np.diff(a_first)),
-                     pa.array(np.diff(b_first)), pa.array(np.diff(cut_at)), pa.array(groups, pa.string()),
-                     *[pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(side)) for side in sides]],
-                    ["id", "block", "n_a", "n_b", "n_groups", "groups", "link_a", "link_b"])
-                block += 1
-
     return (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-            .mapInArrow(align, "id long, block long, n_a long, n_b long, n_groups long, groups string, "
-                               "link_a array<int>, link_b array<int>").withColumnRenamed("id", id_col))
-
-
-def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document's links as numbers of its block's pairs; the block's first row holds the pairs and their counts."""
-    def numbered(rows: pa.Table) -> pa.RecordBatch:
-        links = [rows.column(c).combine_chunks() for c in ("link_a", "link_b")]
-        a, b = (x.flatten().to_numpy().astype(np.int64) for x in links)
-        pairs, number, n = np.unique(a << 32 | b, return_inverse=True, return_counts=True)
-        offsets = np.concatenate(([0], np.cumsum(links[0].value_lengths().to_numpy())))
-        rest = [None] * (rows.num_rows - 1)
-        return pa.RecordBatch.from_arrays(
-            [*(rows.column(c).combine_chunks() for c in rows.column_names[:-2]),
+            .mapInArrow(lambda batches: _aligned(batches, *shared.value),
+                        "id long, block long, n_a long, n_b long, n_groups long, groups string, "
+                        "link_a array<int>, link_b array<int>").withColumnRenamed("id", id_col))
+
+
+def _numbered(aligned: Iterator[pa.RecordBatch], groups_as: Callable[[str], str] | None) -> Iterator[pa.RecordBatch]:
+    """Each block's links as numbers of its distinct pairs; its first row holds these and their counts."""
+    for _, parts in groupby(aligned, key=lambda rows: rows.column("block")[0].as_py()):
+        kept, sizes, links = [], [], []
+        for rows in parts:
+            a, b = (rows.column(c) for c in ("link_a", "link_b"))
+            links.append(a.flatten().to_numpy().astype(np.int64) << 32 | b.flatten().to_numpy())
+            sizes.append(a.value_lengths().to_numpy())
+            groups = rows.column("groups")
+            if groups_as:
+                groups = pa.array([groups_as(g) for g in groups.to_pylist()], pa.string())
+            kept.append([*rows.columns[:5], groups])
+        pairs, number, n = np.unique(np.concatenate(links), return_inverse=True, return_counts=True)
+        offsets = np.concatenate(([0], np.cumsum(np.concatenate(sizes))))
+        rest = [None] * (len(offsets) - 2)
+        yield pa.RecordBatch.from_arrays(
+            [*(pa.concat_arrays(column) for column in zip(*kept)),
              pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(number, pa.int32())),
              pa.array([pairs, *rest], pa.list_(pa.int64())), pa.array([n, *rest], pa.list_(pa.int64()))],
-            [*rows.column_names[:-2], "links", "pairs", "n"])
+            ["id", "block", "n_a", "n_b", "n_groups", "groups", "links", "pairs", "n"])
 
-    waiting, block = [], None
-    for batch in batches:
-        blocks = batch.column("block").to_numpy()
-        edges = [0, *(np.flatnonzero(np.diff(blocks)) + 1).tolist(), len(blocks)]
-        for start, end in zip(edges, edges[1:]):
-            if end > start:
-                if waiting and blocks[start] != block:
-                    yield numbered(pa.Table.from_batches(waiting))
-                    waiting = []
-                waiting.append(batch.slice(start, end - start))
-                block = blocks[start]
-    if waiting:
-        yield numbered(pa.Table.from_batches(waiting))
-
-
-def link_support(aligned: DataFrame) -> DataFrame:
-    """How common the links of each document are in the whole corpus.
-
-    ``aligned`` has ``block``, ``link_a`` and ``link_b`` as ``align_tokens`` gives them, and any
-    other columns, which stay. Adds ``n_links``, ``count_sum`` (over all links, how many links of all documents join
-    the same two ids) and ``n_best`` (links that no other id of A beats for their id of B, ties included).
+
+def link_support(docs: DataFrame, definition: str, model: bytes, id_col: str = "doc_id", text_col: str = "text",
+                 groups_as: Callable[[str], str] | None = None) -> DataFrame:
+    """The alignment of every document with how common its links are in the whole corpus.
+
+    Returns the id, ``n_a``, ``n_b``, ``n_groups`` and ``groups`` of ``align_tokens``, ``n_links``, ``count_sum`` (over all
+    links, how many links of all documents join the same two ids) and ``n_best`` (links that no
+    other id of A beats for their id of B, ties included). ``groups_as`` may turn the groups into
+    something shorter, such as a digest, before they are stored.
     """
-    kept = [c for c in aligned.columns if c not in ("block", "link_a", "link_b")]
-    narrow = aligned.select(*kept, "block", "link_a", "link_b")
-    types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in narrow.schema.fields[:-2])
-    rows = stored(narrow.mapInArrow(_numbered, f"{types}, links array<int>, pairs array<long>, n array<long>"), "token_links")
+    shared = docs.sparkSession.sparkContext.broadcast((definition, model))
+    kept = ["id", "n_a", "n_b", "n_groups", "groups"]
+    rows = stored(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(
+        lambda batches: _numbered(_aligned(batches, *shared.value), groups_as),
+        "id long, block long, n_a long, n_b long, n_groups long, groups string, links array<int>, pairs array<long>, n array<long>"),
+        "token_links")
 
     own = rows.where("pairs IS NOT NULL").select("block", F.explode(F.arrays_zip("pairs", "n")).alias("p")).select(
         F.col("block").alias("of_block"), F.col("p.pairs").alias("pair"), F.col("p.n").alias("n"))
@@ -242,6 +255,6 @@ def link_support(aligned: DataFrame) -> DataFrame:
         return pa.Table.from_arrays([*(left.column(c) for c in kept), pa.array(np.diff(first)), *map(pa.array, sums)],
                                     [*kept, "n_links", "count_sum", "n_best"])
 
-    out = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in aligned.select(*kept).schema)
     return (rows.drop("pairs", "n").groupBy("block").cogroup(answers.groupBy("of_block"))
-            .applyInArrow(score, f"{out}, n_links long, count_sum long, n_best long"))
+            .applyInArrow(score, "id long, n_a long, n_b long, n_groups long, groups string, "
+                                 "n_links long, count_sum long, n_best long").withColumnRenamed("id", id_col))

@@ -3,27 +3,32 @@
 import random
 from collections import Counter, defaultdict
 
+from tokenizers import Tokenizer
+
 from promptlens.llm.queries import BYTE_TOKENIZER, PIECE_MODEL, tokenizer_file
+from promptlens.llm.token_counts import byte_letters
 from promptlens.llm.token_alignment import TokenAligner, align_tokens, link_support
 
 ODD_TEXTS = [None, "", " ", "a", "  two  spaces ", "▁mark", "line\nbreak\ttab", "<|endoftext|> <s> </s> <unk>", "<0x41>",
              "漢字 \U0001f642 é é", "\x00 zero", "½ ２ ﬁ", "don't WE'LL", "a" * 5000, "word and number 12345 " * 1500]
 
 
-def plain_answer(aligner, texts):
+def plain_answer(aligner, library, texts):
     docs, counts = [], Counter()
+    letters = {letter: ord(byte) for byte, letter in byte_letters().items()}
+    spelled = [bytes(map(letters.get, library.id_to_token(i))) if i != library.get_vocab_size() - 1 else b"" for i in range(library.get_vocab_size())]
     for text in texts:
         whole = f" {text}".encode()
-        a = aligner.a.encode(f" {text}", add_special_tokens=False).ids if text else []
+        a = library.encode(f" {text}", add_special_tokens=False).ids if text else []
         b = aligner.b.encode(text) if text else []
         spans = []
-        for ids, raw in ((a, aligner.a_bytes), (b, aligner.b_bytes)):
+        for ids, raw in ((a, spelled), (b, aligner.b_bytes)):
             at, side = 0, []
             for i in ids:
                 side.append((at, at + len(raw[i]), i))
                 at += len(raw[i])
             spans.append(side)
-        if not text or any(b"".join(raw[i] for i in ids) != whole for ids, raw in ((a, aligner.a_bytes), (b, aligner.b_bytes))):
+        if not text or any(b"".join(raw[i] for i in ids) != whole for ids, raw in ((a, spelled), (b, aligner.b_bytes))):
             docs.append(([], [], [], ""))
             continue
         left, right = spans
@@ -56,10 +61,14 @@ def test_links_and_groups_match_all_pairs(spark):
     files = tokenizer_file(BYTE_TOKENIZER).decode(), tokenizer_file(PIECE_MODEL)
     rows = [(i, t, "x", 1) for i, t in enumerate(texts)] + [(3, "a", "x", 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, block string, n int").repartition(4)
-    found = link_support(align_tokens(docs, *files)).collect()
-    wanted = plain_answer(TokenAligner(*files), [*texts, "a"])
+    found = link_support(docs, *files).collect()
+    library = Tokenizer.from_str(files[0])
+    library.encode_special_tokens = True
+    wanted = plain_answer(TokenAligner(*files), library, [*texts, "a"])
     got = sorted((r.doc_id, r.n_a, r.n_b, r.n_groups, r.groups, r.n_links, r.count_sum, r.n_best) for r in found)
     assert len(got) == len(rows)
+    plain = align_tokens(docs, *files).where("doc_id = 4").first()
+    assert plain.groups == got[5][4] and len(plain.link_a) == len(plain.link_b) == got[5][5]
     for (doc, n_a, n_b, n_groups, groups, *sums), (wa, wb, wanted_groups, *wanted_sums) in zip(
             got, [wanted[i] for i in sorted([*range(len(texts)), 3])]):
         assert (n_a, n_b, *sums) == (wa, wb, *wanted_sums), texts[doc]
@@ -71,7 +80,7 @@ def test_links_and_groups_match_all_pairs(spark):
 def test_no_documents(spark):
     files = tokenizer_file(BYTE_TOKENIZER).decode(), tokenizer_file(PIECE_MODEL)
     none = spark.createDataFrame([], "doc_id long, text string")
-    assert link_support(align_tokens(none, *files)).collect() == []
+    assert link_support(none, *files).collect() == []
     blank = spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string")
-    assert sorted((r.doc_id, r.n_a, r.n_links, r.count_sum) for r in link_support(align_tokens(blank, *files)).collect()) == [
+    assert sorted((r.doc_id, r.n_a, r.n_links, r.count_sum) for r in link_support(blank, *files).collect()) == [
         (1, 0, 0, 0), (2, 0, 0, 0)]

@@ -20,8 +20,6 @@ RATED_SCHEMA = T.StructType([
     *[STORED_LOG_SCHEMA[c] for c in ("user_id", "timestamp", "prompt_version", "device_type")],
     T.StructField("minutes_to_rating", T.DoubleType()),
 ])
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def rated_prompts(prompts: DataFrame, updates: DataFrame) -> DataFrame:
@@ -44,20 +42,15 @@ def run_stream_rated_prompts(spark: SparkSession, prompts: str, updates: str, wo
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Join all files under both paths that earlier runs with ``work`` have not read.
 
-    Both sides stay in state for good, as a rating may come at any time, and so the
-    state is kept on disk and not in memory. A batch that is repeated after a stop
-    replaces its own output.
+    Both sides stay in state for good, as a rating may come at any time. On a large
+    log, set ``spark.sql.streaming.stateStore.providerClass`` to Spark's RocksDB provider, which
+    keeps them on disk instead of in memory. A batch that is repeated after a stop replaces its own output.
     """
     out = os.path.join(work, "rated_prompts")
     pairs = rated_prompts(table_stream(spark, prompts, STORED_LOG_SCHEMA, max_files_per_trigger),
                           table_stream(spark, updates, UPDATE_SCHEMA, max_files_per_trigger))
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ON_DISK)
-    try:
-        run_to_end(pairs.writeStream.foreachBatch(lambda df, batch: write_batch(df, out, batch)),
-                   os.path.join(work, "checkpoint"))
-    finally:
-        spark.conf.set(STATE_STORE, before)
+    run_to_end(pairs.writeStream.foreachBatch(lambda df, batch: write_batch(df, out, batch)),
+               os.path.join(work, "checkpoint"))
     return read_changelog(spark, out, RATED_SCHEMA).drop("batch_id")
 
 

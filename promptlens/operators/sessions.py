@@ -9,30 +9,18 @@ Scale design
 ------------
 A naive ``Window.partitionBy("user_id")`` puts each user in one task, so
 one heavy user (an API integration can send a third of all rows) becomes
-one huge sort. Instead rows are windowed per (user, time bucket):
-
-1. Rows are hash-partitioned on (user_id, bucket) and sorted inside each
-   bucket; lag() gives every gap except the one at the bucket's first row.
-2. A per-bucket summary (first and last timestamp, number of starts seen
-   inside the bucket) is aggregated without a further shuffle, because the
-   rows are already clustered by (user_id, bucket). It has one row per
-   active user-minute, so windowing it per user is cheap even for a heavy
-   user: it yields the previous bucket's last timestamp and the number of
-   sessions started in all earlier buckets.
-3. The summary joins back on (user_id, bucket), the rows' own
-   partitioning, so the big side is not shuffled again. The windowed rows
-   feed both the summary and the output, so they are checkpointed once
-   (shared checkpoint folder) instead of being shuffled and sorted twice.
-
-Buckets are one minute wide, so that a user who sends very many prompts is
-spread over all of its active minutes. Rows without a timestamp are bucketed by
-their prompt id, which keeps (timestamp NULLS LAST, prompt_id) order across
-buckets; rows without a user are spread by a hash of the row.
+one huge sort. With a gap of a minute or more, though, a session can start only
+at the first row of a clock minute. So the scan is first summed up per user and
+minute, and only these small rows are put in order per user: they tell each
+minute's session and all that is known about it. The log rows join them on
+(user, minute), which is their one shuffle, and are ordered only within a minute.
+
+Rows without a timestamp are sessions by themselves. They are ranked by prompt id
+in groups of ids that start alike, and the groups are ordered like minutes. Rows
+without a user match nothing.
 
 Reports about whole sessions need no rows at all: ``summarise_sessions``
-aggregates the scan into buckets no wider than the gap. Two prompts in such a
-bucket are never further apart than the gap, so a session can only start at a
-bucket's first prompt.
+reads them from sums of the scan.
 """
 
 from __future__ import annotations
@@ -40,14 +28,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from promptlens.functions.expr import flag, micros_between
-from promptlens.session import cut_lineage
+from promptlens.functions.expr import epoch_micros, flag, micros_between
 
 SESSION_GAP_MINUTES = 30
 BUCKET_UNITS = ("day", "hour", "minute")
 US_PER_MINUTE = 60_000_000
 
+# Where rows without a timestamp come among a user's minutes.
+LAST_MINUTE = (1 << 63) - 1
+
 _B = "_bucket"
+_WORKING = {"_minute", "_ids", "_before", "_starts", "_number", "_session_us", "_session_prompts", "_session_rating",
+            "_session_ratings", "_session_rows", "_rank", "_since"}
 
 
 def session_type(prompts: Column) -> Column:
@@ -72,69 +64,87 @@ def bucket_key(df: DataFrame, user: str, ts: str, pid: str, unit: str = "minute"
             .otherwise(F.lit("2")))
 
 
-# Checkpoint the windowed rows inside sessionize (see there).
-CUT_WINDOWED = True
+# Rows without a timestamp are grouped by so many first characters of their prompt id.
+ID_GROUP_CHARS = 6
+_PLACE = ["_minute", "_ids"]
 
 
-def sessionize(df: DataFrame, gap_minutes: float = SESSION_GAP_MINUTES, *,
-               user: str = "user_id", ts: str = "timestamp", pid: str = "prompt_id",
-               unit: str = "minute", keep_bucket: bool = False, cut: bool = CUT_WINDOWED) -> DataFrame:
-    """Add ``time_diff_minutes``, ``is_new_session``, ``session_number``, ``session_id``.
+def _id_group(pid: str) -> Column:
+    """Text whose order agrees with that of prompt ids, null last, with far fewer values."""
+    return F.when(F.col(pid).isNull(), F.lit("1")).otherwise(F.concat(F.lit("0"), F.substring(pid, 1, ID_GROUP_CHARS)))
 
-    Keeps every input row. With ``keep_bucket`` the internal ``_bucket``
-    column stays, so later steps can join on the rows' partitioning.
-    """
-    thr = int(round(gap_minutes * US_PER_MINUTE))
-    u, t, p = F.col(user), F.col(ts), F.col(pid)
-    rows = df.withColumn(_B, bucket_key(df, user, ts, pid, unit))
 
-    w = Window.partitionBy(user, _B).orderBy(t.asc_nulls_last(), p.asc_nulls_last())
-    rows = rows.withColumns({
-        "_rn": F.row_number().over(w),
-        "_prev_ts": F.lag(t).over(w),
-    })
-    gap = micros_between(F.col("_prev_ts"), t)
-    rows = rows.withColumn(
-        "_start", F.when(F.col("_rn") == 1, F.lit(0))
-        .otherwise(flag(t.isNull() | F.col("_prev_ts").isNull() | (gap > thr))))
-    rows = rows.withColumn(
-        "_cum", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    if cut:
-        # Both the bucket summary and the output read the windowed rows;
-        # checkpointing them once avoids a second shuffle and window sort.
-        rows = cut_lineage(rows)
-
-    buckets = (rows.where(u.isNotNull())
-               .groupBy(user, _B)
-               .agg(F.sum("_start").alias("_b_starts"),
-                    F.min(ts).alias("_b_first"),
-                    F.max(ts).alias("_b_last")))
-    wb = Window.partitionBy(user).orderBy(_B)
-    buckets = buckets.withColumn("_prev_last", F.lag("_b_last").over(wb))
-    buckets = buckets.withColumn("_first_start", flag(
-        F.col("_b_first").isNull() | F.col("_prev_last").isNull()
-        | (micros_between(F.col("_prev_last"), F.col("_b_first")) > thr)))
-    buckets = buckets.withColumn("_offset", F.coalesce(
-        F.sum(F.col("_b_starts") + F.col("_first_start"))
-        .over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    buckets = buckets.select(user, _B, "_prev_last", "_first_start", "_offset")
-
-    out = rows.join(buckets, [user, _B], "left")
-    first = F.col("_rn") == 1
-    gap_us = F.when(first, micros_between(F.col("_prev_last"), t)).otherwise(gap)
-    sn = (F.col("_offset") + F.col("_first_start") + F.col("_cum")).cast("long")
-    has_user = u.isNotNull()
-    out = out.withColumns({
-        "time_diff_minutes": F.when(has_user, gap_us / F.lit(float(US_PER_MINUTE))),
-        "is_new_session": F.when(~has_user, F.lit(True))
-        .when(first, F.col("_first_start") == 1).otherwise(F.col("_start") == 1),
-        "session_number": F.when(has_user, sn),
+def _in_sessions(df: DataFrame, gap_minutes: float, user: str, ts: str, pid: str, rating: str | None) -> DataFrame:
+    """Every row with the place of its minute among the user's sessions, and totals of session and user."""
+    if gap_minutes < 1:
+        raise ValueError("sessions are found by minutes, so the gap must be at least one")
+    gap = int(round(gap_minutes * US_PER_MINUTE))
+    t = F.col(ts)
+    us = epoch_micros(t)
+    untimed = F.col("_minute") == LAST_MINUTE
+    rows = df.withColumns({"_minute": F.coalesce(F.floor(us / US_PER_MINUTE), F.lit(LAST_MINUTE)),
+                           "_ids": F.when(t.isNull(), _id_group(pid)).otherwise("")})
+    value = F.col(rating).cast("double") if rating else F.lit(None).cast("double")
+    minutes = (rows.where(F.col(user).isNotNull()).groupBy(F.col(user).alias("_user"), *_PLACE)
+               .agg(F.min(us).alias("_from"), F.max(us).alias("_to"), F.count(pid).alias("_prompts"),
+                    F.count(F.lit(1)).alias("_rows"), F.sum(value).alias("_rating"), F.count(value).alias("_ratings")))
+    in_order = Window.partitionBy("_user").orderBy(*_PLACE)
+    before = F.lag("_to").over(in_order)
+    starts = F.when(untimed, F.col("_rows")).otherwise(flag(before.isNull() | (F.col("_from") - before > gap)))
+    session, whole_user = Window.partitionBy("_user", "_number"), Window.partitionBy("_user")
+    minutes = (minutes.withColumns({"_before": before, "_starts": starts})
+               .withColumn("_number", F.sum("_starts").over(in_order))
+               .withColumns({"_session_us": F.max("_to").over(session) - F.min("_from").over(session),
+                             "_session_prompts": F.sum("_prompts").over(session),
+                             "_session_rating": F.sum("_rating").over(session),
+                             "_session_ratings": F.sum("_ratings").over(session),
+                             "_session_rows": F.sum("_rows").over(session),
+                             "user_prompts": F.sum("_prompts").over(whole_user)})
+               .withColumnsRenamed({c: f"_of{c}" for c in _PLACE})
+               .drop("_from", "_to", "_prompts", "_rows", "_rating", "_ratings"))
+    return rows.join(minutes, (F.col(user) == F.col("_user")) & (F.col("_minute") == F.col("_of_minute"))
+                     & (F.col("_ids") == F.col("_of_ids")), "left").drop("_user", "_of_minute", "_of_ids")
+
+
+def sessionize(df: DataFrame, gap_minutes: float = SESSION_GAP_MINUTES, *, user: str = "user_id", ts: str = "timestamp",
+               pid: str = "prompt_id", rating: str | None = None) -> DataFrame:
+    """Add ``time_diff_minutes``, ``is_new_session``, ``session_number`` and ``session_id``.
+
+    Keeps every input row. With ``rating``, the name of a column, each row also gets its
+    session's ``prompts_in_session``, ``session_duration_minutes``, ``session_type`` and
+    ``avg_session_rating``, the sums behind the last one (``session_rating``, ``session_ratings``,
+    ``session_rows``), and ``user_prompts``. A row without a user gets those of a session of one
+    prompt, as does a row without a timestamp, apart from the count of a missing prompt id.
+    """
+    u, t = F.col(user), F.col(ts)
+    placed = _in_sessions(df, gap_minutes, user, ts, pid, rating)
+    w = Window.partitionBy(user, *_PLACE).orderBy(t.asc_nulls_last(), F.col(pid).asc_nulls_last())
+    first, has_user, timed = F.col("_rank") == 1, u.isNotNull(), t.isNotNull()
+    number = F.when(timed, F.col("_number")).otherwise(F.col("_number") - F.col("_starts") + F.col("_rank"))
+    since = F.when(first, epoch_micros(t) - F.col("_before")).otherwise(F.col("_since"))
+    out = placed.withColumns({"_rank": F.row_number().over(w), "_since": micros_between(F.lag(t).over(w), t)}).withColumns({
+        "time_diff_minutes": F.when(has_user & timed, since / F.lit(float(US_PER_MINUTE))),
+        "is_new_session": ~has_user | ~timed | (first & (F.col("_starts") == 1)),
+        "session_number": F.when(has_user, number).cast("long"),
     })
     out = out.withColumn("session_id", F.concat(u, F.lit("_session_"), F.col("session_number")))
-    drop = ["_rn", "_prev_ts", "_start", "_cum", "_prev_last", "_first_start", "_offset"]
-    if not keep_bucket:
-        drop.append(_B)
-    return out.drop(*drop)
+    if rating:
+        whole = has_user & timed
+        own = F.col(rating).cast("double")
+        out = out.withColumns({
+            "prompts_in_session": F.when(whole, F.col("_session_prompts"))
+            .otherwise(flag(~has_user | F.col(pid).isNotNull()).cast("long")),
+            "session_duration_minutes": F.when(whole, F.col("_session_us") / F.lit(float(US_PER_MINUTE))).otherwise(0.0),
+            "session_rating": F.when(whole, F.col("_session_rating")).otherwise(own),
+            "session_ratings": F.when(whole, F.col("_session_ratings")).otherwise(flag(own.isNotNull()).cast("long")),
+            "session_rows": F.when(whole, F.col("_session_rows")).otherwise(F.lit(1).cast("long")),
+        }).withColumns({
+            "session_type": session_type(F.col("prompts_in_session")),
+            "avg_session_rating": F.when(F.col("session_ratings") > 0, F.col("session_rating") / F.col("session_ratings")),
+        })
+    else:
+        out = out.drop("user_prompts")
+    return out.drop(*[c for c in out.columns if c in _WORKING])
 
 
 def neighbour_gaps(df: DataFrame, *, user: str = "user_id", ts: str = "timestamp",
@@ -247,9 +257,14 @@ def summarise_sessions(rows: DataFrame, gap_minutes: float = SESSION_GAP_MINUTES
              .groupBy("user_id", "session_number")
              .agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"), *merged))
     before = timed.groupBy("user_id").agg(F.max("session_number").alias("_before"))
-    place = F.row_number().over(Window.partitionBy("user_id").orderBy(F.col("prompt_id").asc_nulls_last()))
+    single_rows = known.where("_t IS NULL").withColumn("_ids", _id_group("prompt_id"))
+    earlier = Window.partitionBy("user_id").orderBy("_ids").rowsBetween(Window.unboundedPreceding, -1)
+    groups = (single_rows.groupBy("user_id", "_ids").agg(F.count(F.lit(1)).alias("_n"))
+              .select("user_id", "_ids", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_earlier")))
+    place = F.col("_earlier") + F.row_number().over(
+        Window.partitionBy("user_id", "_ids").orderBy(F.col("prompt_id").asc_nulls_last()))
     single = flag(F.col("prompt_id").isNotNull()).cast("long")
-    untimed = (known.where("_t IS NULL").withColumn("_place", place).join(before, "user_id", "left")
+    untimed = (single_rows.join(groups, ["user_id", "_ids"]).withColumn("_place", place).join(before, "user_id", "left")
                .select("user_id", (F.coalesce("_before", F.lit(0)) + F.col("_place")).alias("session_number"),
                        F.col("_t").alias("session_start"), F.col("_t").alias("session_end"),
                        single.alias("prompts_in_session"), F.lit(1).cast("long").alias("rows_in_session"),
@@ -278,49 +293,6 @@ SESSION_FIELDS = ["prompts_in_session", "session_duration_minutes", "session_typ
                   "avg_session_rating"]
 
 
-def attach_session_fields(sessionized: DataFrame, sessions: DataFrame,
-                          users: DataFrame | None = None,
-                          rating: str = "feedback_rating") -> DataFrame:
-    """Give every row its session's size, duration, type and mean rating.
-
-    ``sessionized`` must carry ``_bucket`` (``sessionize(keep_bucket=True)``).
-    Instead of shuffling the rows again on (user_id, session_number), the
-    few sessions touching each (user_id, minute) bucket are gathered into a
-    small array and joined on (user_id, _bucket). With a gap of a minute or
-    more at most two sessions touch a bucket. Rows without a timestamp are singleton sessions, and rows without
-    a user get the defaults: 1 prompt, 0 minutes, 'Single Query', own rating.
-    Optionally ``users`` (user_id, user_type) rides along the same join.
-    """
-    timed = F.substring(_B, 1, 1) == F.lit("0")
-    touch = (sessionized.where(F.col("user_id").isNotNull() & timed)
-             .select("user_id", _B, "session_number").distinct())
-    touch = touch.join(sessions.select("user_id", "session_number", *SESSION_FIELDS),
-                       ["user_id", "session_number"])
-    per_bucket = (touch.groupBy("user_id", _B)
-                  .agg(F.collect_list(F.struct("session_number", *SESSION_FIELDS))
-                       .alias("_sessions")))
-    if users is not None:
-        ut = users.select("user_id", "user_type")
-        bucket_keys = sessionized.where(F.col("user_id").isNotNull()).select("user_id", _B).distinct()
-        per_bucket = (bucket_keys.join(ut, "user_id", "left")
-                      .join(per_bucket, ["user_id", _B], "left"))
-    out = sessionized.join(per_bucket, ["user_id", _B], "left")
-    mine = F.filter("_sessions", lambda s: s["session_number"] == F.col("session_number"))[0]
-    has_user = F.col("user_id").isNotNull()
-    singleton_prompts = F.when(F.col("prompt_id").isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("long")
-    out = out.withColumns({
-        "prompts_in_session": F.when(~has_user, F.lit(1).cast("long"))
-        .when(timed, mine["prompts_in_session"]).otherwise(singleton_prompts),
-        "session_duration_minutes": F.when(timed & has_user, mine["session_duration_minutes"])
-        .otherwise(F.lit(0.0)),
-        "avg_session_rating": F.when(timed & has_user, mine["avg_session_rating"])
-        .otherwise(F.col(rating)),
-    })
-    out = out.withColumn("session_type", F.when(timed & has_user, mine["session_type"])
-                         .otherwise(session_type(F.col("prompts_in_session"))))
-    return out.drop("_sessions")
-
-
 def session_view(sessions: DataFrame) -> DataFrame:
     return sessions.select(
         "session_id", "user_id", "session_number", "prompts_in_session", "session_start",

@@ -14,16 +14,13 @@ from promptlens.operators.metrics import is_successful
 from promptlens.operators.sessions import (
     SESSION_FIELDS,
     US_PER_MINUTE,
-    attach_session_fields,
     neighbour_gaps,
-    session_stats as session_table,
     session_view,
     sessionize,
     summarise_sessions,
 )
 from promptlens.plans import sql_parts as q
 from promptlens.schema import with_optional_columns
-from promptlens.session import cut_lineage
 from promptlens.sources.tables import prompt_logs
 
 SESSION_INPUT = ["prompt_id", "user_id", "timestamp", "received_at"]
@@ -54,15 +51,9 @@ def session_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each prompt row with its own session's size, duration, type and mean rating.
-
-    The session table, the per-bucket session lists and the output all read
-    the sessionized rows, so those narrow rows are checkpointed once (to the
-    shared checkpoint folder) rather than re-sessionized for every branch.
-    """
-    s = cut_lineage(sessionize(rated_rows(prompt_logs(spark, data_dir)), keep_bucket=True))
-    out = attach_session_fields(s, session_table(s))
-    return out.select("prompt_id", "user_id", "session_id", *SESSION_FIELDS)
+    """Each prompt row with its own session's size, duration, type and mean rating."""
+    s = sessionize(rated_rows(prompt_logs(spark, data_dir)), rating="feedback_rating")
+    return s.select("prompt_id", "user_id", "session_id", *SESSION_FIELDS)
 
 
 def session_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:

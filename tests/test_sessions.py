@@ -47,19 +47,36 @@ def test_neighbour_gaps_match_brute_force(spark):
     assert neighbour_gaps(df).count() == len(rows)
 
 
-def test_bucket_width_changes_nothing(spark, data_root):
+def test_rows_are_shuffled_once(spark, data_root):
+    """The log rows meet their sessions in one shuffle, by user and minute, without a stored copy."""
     import os
 
     from promptlens.operators.sessions import sessionize
 
-    for folder in ("sf0.01", "odd"):
-        logs = spark.read.parquet(os.path.join(data_root, folder, "prompt_logs.parquet")).select(
-            "prompt_id", "user_id", "timestamp", "received_at")
-        cols = ["prompt_id", "user_id", "timestamp", "received_at", "session_number",
-                "is_new_session", "time_diff_minutes"]
-        hours = sessionize(logs, unit="hour").select(*cols)
-        minutes = sessionize(logs, unit="minute").select(*cols)
-        assert hours.exceptAll(minutes).count() == 0 and minutes.exceptAll(hours).count() == 0
+    logs = spark.read.parquet(os.path.join(data_root, "sf0.01", "prompt_logs.parquet"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = sessionize(logs, rating="feedback_rating")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    lines = plan.splitlines()
+    wide = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line and any(
+        "prompt_text" in below for below in lines[i + 1:i + 2])]
+    assert len(wide) == 1 and "_minute" in lines[wide[0]]
+    assert "ExistingRDD" not in plan and "InMemoryTableScan" not in plan
+
+
+def test_rows_without_a_timestamp_are_numbered_by_id(spark):
+    from promptlens.operators.sessions import sessionize, summarise_sessions
+
+    t = dt.datetime(2024, 3, 1, 9, 50)
+    ids = ["b", "pr-0001", "pr-0001", "pr-00012", "pr-00", "\U0001f642", None, "", "pr-1"]
+    rows = [(p, "u", None, 3.0, 1) for p in ids] + [("x", "u", t, 3.0, 1), ("w", "u", t + dt.timedelta(hours=1), 3.0, 1)]
+    df = spark.createDataFrame(rows, "prompt_id string, user_id string, timestamp timestamp_ntz, feedback_rating double, is_successful int")
+    want = [("x", 1), ("w", 2)] + [(p, i + 3) for i, p in enumerate(sorted(ids, key=lambda p: (p is None, (p or "").encode())))]
+    assert sorted(((r.prompt_id, r.session_number) for r in sessionize(df).collect()), key=lambda r: r[1]) == want
+    assert sorted(r.session_number for r in summarise_sessions(df).collect()) == list(range(1, 12))
 
 
 @pytest.mark.parametrize("offset", [0, 1, 29 * 60_000_000, 30 * 60_000_000 - 1])

@@ -110,7 +110,8 @@ def sessionize(df: DataFrame, gap_minutes: float = SESSION_GAP_MINUTES, *, user:
                pid: str = "prompt_id", rating: str | None = None) -> DataFrame:
     """Add ``time_diff_minutes``, ``is_new_session``, ``session_number`` and ``session_id``.
 
-    Keeps every input row. With ``rating``, the name of a column, each row also gets its
+    Keeps every input row; rows of a user that share time and id follow in order of ``received_at``,
+    if there is one. With ``rating``, the name of a column, each row also gets its
     session's ``prompts_in_session``, ``session_duration_minutes``, ``session_type`` and
     ``avg_session_rating``, the sums behind the last one (``session_rating``, ``session_ratings``,
     ``session_rows``), and ``user_prompts``. A row without a user gets those of a session of one
@@ -118,7 +119,8 @@ def sessionize(df: DataFrame, gap_minutes: float = SESSION_GAP_MINUTES, *, user:
     """
     u, t = F.col(user), F.col(ts)
     placed = _in_sessions(df, gap_minutes, user, ts, pid, rating)
-    w = Window.partitionBy(user, *_PLACE).orderBy(t.asc_nulls_last(), F.col(pid).asc_nulls_last())
+    ties = [F.col("received_at")] if "received_at" in df.columns else []
+    w = Window.partitionBy(user, *_PLACE).orderBy(t.asc_nulls_last(), F.col(pid).asc_nulls_last(), *ties)
     first, has_user, timed = F.col("_rank") == 1, u.isNotNull(), t.isNotNull()
     number = F.when(timed, F.col("_number")).otherwise(F.col("_number") - F.col("_starts") + F.col("_rank"))
     since = F.when(first, epoch_micros(t) - F.col("_before")).otherwise(F.col("_since"))

@@ -77,6 +77,15 @@ def latest_snapshot(spark: SparkSession, path: str) -> int | None:
     return best
 
 
+def finished_parts(spark: SparkSession, path: str, key: str) -> list[str]:
+    """The values of all ``<key>=<value>`` folders under ``path`` that were written to the end, in order."""
+    fs, base = _hadoop_path(spark, path)
+    if not fs.exists(base):
+        return []
+    found = [st.getPath() for st in fs.listStatus(base) if st.isDirectory() and st.getPath().getName().startswith(f"{key}=")]
+    return sorted(p.getName()[len(key) + 1:] for p in found if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")))
+
+
 def _read_batches(spark: SparkSession, path: str, full: T.StructType) -> DataFrame:
     fs, folder = _hadoop_path(spark, path)
     if not fs.exists(folder):

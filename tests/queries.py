@@ -1,9 +1,9 @@
 """The library's queries paired with their reference SQL, found by naming convention."""
 
-from promptlens.plans import activity, experiments, features, followup, increment, kpis, pipeline, quality, sessions, users
+from promptlens.plans import activity, experiments, features, followup, increment, insights, kpis, pipeline, quality, sessions, users
 from promptlens.streaming import rated_prompts
 
-MODULES = [features, sessions, experiments, users, kpis, quality, pipeline, activity, followup, increment, rated_prompts]
+MODULES = [features, sessions, experiments, users, kpis, quality, pipeline, activity, followup, increment, insights, rated_prompts]
 
 
 def with_sql():

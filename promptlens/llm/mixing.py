@@ -25,9 +25,11 @@ from promptlens.llm.store import stored
 
 WEIGHTS = (5, 2, 1)
 MOST_REPEATS = 3
-#: Blocks of a source; what a source misses of its target is less than one of them.
-BLOCKS = 1024
+#: Blocks of a source at least, and blocks for as many words as an output shard holds.
+BLOCKS, BLOCKS_A_SHARD = 1024, 16
 SHARD_WORDS = 50_000_000
+#: Up to so many blocks with words, the best choice is found by trying all.
+FEW_BLOCKS = 8
 SEED = 11
 
 
@@ -47,16 +49,45 @@ def source_targets(sizes: Sequence[int], weights: Sequence[float], most: float =
     return targets
 
 
-def fill_quota(sizes: np.ndarray, target: float) -> list[int]:
-    """Positions of the blocks to take, in order, so that their sizes add up to nearly ``target``."""
+def _best_of_few(sizes: np.ndarray, target: float, most: int) -> list[int]:
+    """The same for a few blocks, by trying every number of repeats of each."""
+    repeats = np.indices((most + 1,) * len(sizes)).reshape(len(sizes), -1)
+    best = np.lexsort((np.ptp(repeats, axis=0), np.abs(sizes @ repeats - target)))[0]  # of equals, the most even
+    return np.repeat(np.arange(len(sizes)), repeats[:, best]).tolist()
+
+
+def fill_quota(sizes: np.ndarray, target: float, most: int = MOST_REPEATS) -> list[int]:
+    """Positions of the blocks to take, none more than ``most`` times, with a sum of sizes near ``target``.
+
+    Whole rounds of all blocks come first, then further blocks in order while they fit. At last
+    one block is added, left out or exchanged where that comes nearer to the target.
+    """
     total = int(sizes.sum())
-    rounds = int(target / total + 1e-9) if total else 0
+    rounds = min(most, int(target / total + 1e-9)) if total else 1
     taken, left = list(range(len(sizes))) * rounds, target - rounds * total
+    if rounds == most or not total:
+        return taken
+    filled = np.flatnonzero(sizes)
+    if len(filled) <= FEW_BLOCKS:
+        empty = np.flatnonzero(sizes == 0).tolist()
+        return filled[_best_of_few(sizes[filled], target, most)].tolist() + empty
+    more = np.zeros(len(sizes), bool)
     for i, size in enumerate(sizes):
         if size <= left:
-            taken.append(i)
+            more[i] = True
             left -= size
-    return taken
+    out, rest = np.append(np.flatnonzero(more), -1), np.append(np.flatnonzero(~more), -1)  # -1: none
+    rest = rest[np.argsort(np.append(sizes, 0)[rest], kind="stable")]
+    gain, cost = np.append(sizes, 0)[out], np.append(sizes, 0)[rest]
+    wish = left + gain  # what may come in where a block goes out
+    at = np.minimum(np.searchsorted(cost, wish), len(rest) - 1)
+    at = np.where((at > 0) & (np.abs(cost[at - 1] - wish) <= np.abs(cost[at] - wish)), at - 1, at)
+    error = np.abs(cost[at] - wish)
+    best = int(error.argmin())
+    if error[best] < left:
+        more[out[best:best + 1][out[best:best + 1] >= 0]] = False
+        more[rest[at[best:best + 1]][rest[at[best:best + 1]] >= 0]] = True
+    return taken + np.flatnonzero(more).tolist()
 
 
 def shard_quotas(quotas: np.ndarray, shard: int, shards: int, seed: int = SEED) -> tuple[np.ndarray, np.ndarray]:
@@ -84,14 +115,10 @@ def _order_hash(id_col: str, text_col: str, *more: Column | str) -> Column:
         F.xxhash64(F.col(text_col), *more, F.lit(SEED)))
 
 
-def _block(id_col: str, text_col: str, blocks: int) -> Column:
-    return F.pmod(_order_hash(id_col, text_col), F.lit(blocks)).cast("int")
-
-
 def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(word_counts(batch.column(2))), batch.column(3)],
-                                         ["id", "source", "size", "block"])
+                                         ["id", "source", "size", "hash"])
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, blocks: int = BLOCKS,
@@ -99,6 +126,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, blocks: int
                 source_col: str = "source") -> DataFrame:
     """How often the mix takes each document, and into which of its shards.
 
+    A source is dealt into ``blocks`` blocks, or more where it fills many shards.
     Sources in order of their code points, null last, weigh ``weights`` over and
     over and share the words of all documents; no document is taken more than
     three times. Returns the id, ``source``, ``size`` (words), ``source_size``,
@@ -112,7 +140,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, blocks: int
     empty result, and other columns are ignored.
     """
     sized, known, dealt = _deal(docs, weights, blocks, shard_words, id_col, text_col, source_col)
-    ranked = sized.join(known, sized["source"].eqNullSafe(known["source"])).drop(known["source"])
+    ranked = (sized.join(known, sized["source"].eqNullSafe(known["source"])).drop(known["source"])
+              .withColumn("block", F.pmod("hash", "blocks").cast("int")))
     return (ranked.join(dealt, ["rank", "block"], "left")
             .select(F.col("id").alias(id_col), "source", "size", "source_size", "target",
                     F.coalesce("shards", F.array().cast("array<int>")).alias("shards")))
@@ -120,20 +149,24 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, blocks: int
 
 def _deal(docs: DataFrame, weights: Sequence[float], blocks: int, shard_words: int, id_col: str, text_col: str,
           source_col: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The size and block of every row, the rank and target of every source, and the shards of every block taken."""
+    """The size and hash of every row, the rank, target and blocks of every source, and the shards of every block taken."""
     spark = docs.sparkSession
     sized = stored(docs.select(F.col(id_col).cast("long").alias("id"), F.col(source_col).cast("string").alias("source"),
-                               F.col(text_col).alias("text"), _block(id_col, text_col, blocks).alias("block"))
-                   .mapInArrow(_sizes, "id long, source string, size long, block int"), "mix_sizes")
-    cut = stored(sized.groupBy("source", "block").agg(F.sum("size").alias("size")), "mix_blocks")
-    found = sorted(((r["source"], r["size"]) for r in cut.groupBy("source").agg(F.sum("size").alias("size")).collect()),
+                               F.col(text_col).alias("text"), _order_hash(id_col, text_col).alias("hash"))
+                   .mapInArrow(_sizes, "id long, source string, size long, hash long"), "mix_sizes")
+    found = sorted(((r["source"], r["size"]) for r in sized.groupBy("source").agg(F.sum("size").alias("size")).collect()),
                    key=lambda r: (r[0] is None, r[0] or ""))
     targets = source_targets([n for _, n in found], [weights[i % len(weights)] for i in range(len(found))])
-    wanted = {name: (i, size, target) for i, ((name, size), target) in enumerate(zip(found, targets))}
+    wanted = {name: (i, size, target, max(blocks, -(-size * BLOCKS_A_SHARD // shard_words)))
+              for i, ((name, size), target) in enumerate(zip(found, targets))}
+    known = spark.createDataFrame([(name, *x) for name, x in wanted.items()],
+                                  "source string, rank int, source_size long, target double, blocks long")
+    cut = stored(sized.join(known.select(F.col("source").alias("name"), "blocks"), F.col("source").eqNullSafe(F.col("name")))
+                 .groupBy("source", F.pmod("hash", "blocks").cast("int").alias("block")).agg(F.sum("size").alias("size")), "mix_blocks")
 
     def take(group: pd.DataFrame) -> pd.DataFrame:
         name = group["source"].iloc[0]
-        rank, size, target = wanted[None if pd.isna(name) else name]
+        rank, _, target, _ = wanted[None if pd.isna(name) else name]
         group = group.sort_values("block")
         taken = fill_quota(group["size"].to_numpy(), target)
         return pd.DataFrame({"rank": rank, "block": group["block"].to_numpy()[taken], "place": range(len(taken))})
@@ -154,8 +187,6 @@ def _deal(docs: DataFrame, weights: Sequence[float], blocks: int, shard_words: i
               .select("rank", "shard", F.explode(F.expr("sequence(first, first + n - 1)")).alias("place")))
     dealt = stored(drawn.join(places, ["rank", "place"]).groupBy("rank", "block")
                    .agg(F.sort_array(F.collect_list("shard")).alias("shards")), "mix_dealt")
-    known = spark.createDataFrame([(name, *x) for name, x in wanted.items()],
-                                  "source string, rank int, source_size long, target double")
     return sized, known, dealt
 
 
@@ -172,8 +203,10 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, blocks:
     _, known, dealt = _deal(docs, weights, blocks, shard_words, id_col, text_col, source_col)
     taken = stored(dealt.join(known, "rank").select(F.col("source").alias("__source"), F.col("block").alias("__block"),
                                                     F.col("shards").alias("__shards")), "mix_taken")
-    return (docs.join(taken, F.col(source_col).cast("string").eqNullSafe(F.col("__source"))
-                      & (_block(id_col, text_col, blocks) == F.col("__block")))
+    sources = known.select(F.col("source").alias("__name"), F.col("blocks").alias("__blocks"))
+    return (docs.join(sources, F.col(source_col).cast("string").eqNullSafe(F.col("__name")))
+            .join(taken, F.col("__name").eqNullSafe(F.col("__source"))
+                  & (F.pmod(_order_hash(id_col, text_col), F.col("__blocks")).cast("int") == F.col("__block")))
             .select(docs["*"], F.posexplode("__shards").alias("__copy", "__shard"))
             .withColumn("__order", _order_hash(id_col, text_col, "__copy"))
             .repartition("__shard", F.shiftright("__order", 58))

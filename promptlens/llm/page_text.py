@@ -1,19 +1,22 @@
 """Main text of web pages by two passes over their blocks.
 
-The markup is cut into blocks. Blocks inside menus, footers, forms, adverts and
-the like are dropped, blocks inside an article are kept. What only a class, id or
-role marks as such stays if it holds an article or most of the page's running
-text, since names are often those of a layout. The first pass labels
-the others by length, link density and share of stop words, measured by what is
-usual on the page, as languages differ in it. Where the page's language has no
-known stop words, length and link density decide alone. Short blocks stay
-undecided, and the second pass gives them the label of the nearest decided
-neighbours.
+The markup is cut into blocks, and both passes label all of them. The first goes
+by length, link density and share of stop words, measured by what is usual on
+the page, as languages differ in it; where the page's language has no known stop
+words, length and link density decide alone. Short blocks stay undecided, and the
+second pass gives them the label of the nearest decided neighbours.
+
+Elements and names speak for or against a block, but do not decide alone. In an
+article, only short blocks are in doubt, and only blocks of the article are their neighbours.
+Menus, footers, forms, adverts and what classes, ids and roles call so speak against their text, unless they
+hold an article or all elements of that name together hold most of the page's running text: names and forms often
+belong to a layout.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -47,10 +50,11 @@ BLOCKS = frozenset(
     "address article aside blockquote body br caption center dd details dialog div dl dt fieldset figcaption figure "
     "footer form h1 h2 h3 h4 h5 h6 header hr legend li main nav ol p pre section summary table tbody td tfoot th "
     "thead tr ul".split())
-#: Elements whose text is never main text.
-DROPPED = frozenset("aside button canvas datalist dialog footer form head iframe menu nav noscript object script "
-                    "select style svg template textarea title".split())
-#: Whole names in a class, id or role that mark such an element.
+#: Elements whose text is never shown as text of the page.
+DROPPED = frozenset("button canvas datalist head iframe noscript object script select style svg template textarea title".split())
+#: Elements that seldom hold main text.
+ASIDE = frozenset("aside dialog footer form menu nav".split())
+#: Whole names in a class, id or role that mark such an element too.
 DROPPED_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary contentinfo "
     "cookie cookies consent disqus footer gdpr menu modal nav navbar navigation newsletter notice notices popup promo "
@@ -58,8 +62,11 @@ DROPPED_NAMES = frozenset(
     "ad-banner ad-container breadcrumb-nav comment-list comments-area cookie-banner cookie-bar cookie-consent cookie-notice "
     "footer-menu main-menu main-nav main-navigation nav-menu newsletter-signup related-posts share-buttons site-footer "
     "site-navigation social-links social-share widget-area".split())
+#: Parts of longer names that do so, as in ``ad-slot`` or ``sidebar-left``.
+DROPPED_PARTS = frozenset("ad ads advert advertisement adverts breadcrumb breadcrumbs comment comments cookie cookies disqus footer "
+                          "navbar newsletter promo replies sidebar sponsor sponsored subscribe".split())
 #: Those of them that hold what readers say, which may be longer than the text itself.
-COMMENTS = frozenset("comment comments comment-list comments-area disqus replies".split())
+COMMENTS = frozenset("comment comments disqus replies".split())
 #: Dropped only outside an article, where they head the page and not the text.
 HEADERS = frozenset(["header", "masthead", "site-header"])
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -76,20 +83,21 @@ _DENSE_SCRIPT = re.compile("[\u2e80-\ud7ff\uf900-\ufaff\U00020000-\U0003ffff]")
 
 @dataclass
 class Named:
-    """An element that its name marks as no main text, and what speaks against that."""
+    """Elements of one name that marks them as no main text, and what speaks against that."""
 
     comments: bool
-    article: bool = False
+    inside: bool  # an article
+    article: bool = False  # holds one
     chars: int = 0
 
 
 @dataclass
 class Block:
-    """The text pieces of a block, how many characters are linked, its label if it has one, and the named elements around it."""
+    """The text pieces of a block, how many characters are linked, the article it is in (0: none), and the names around it."""
 
     parts: list[str] = field(default_factory=list)
     linked: int = 0
-    good: bool | None = None
+    article: int = 0
     named: tuple[Named, ...] = ()
 
     def text(self) -> str:
@@ -97,16 +105,19 @@ class Block:
 
 
 class _Blocks(HTMLParser):
-    """Collects the blocks that are not dropped; those in an article are good from the start."""
+    """Collects the blocks of text that the page shows."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks = [Block()]
         self.open: list[tuple[str, bool, bool, bool]] = []  # element, whether it drops, is an article, is named
         self.named: tuple[Named, ...] = ()  # those open
+        self.names: dict[str, Named] = {}
         self.drops = self.articles = self.links = 0  # how many are open
+        self.article = 0  # number of the latest article
 
     def _cut(self) -> None:
+        self.links = 0  # a link that is left open ends with its block
         if self.blocks[-1].parts:
             self.blocks.append(Block())
 
@@ -120,16 +131,20 @@ class _Blocks(HTMLParser):
         if tag == "body":  # ends a head that was left open
             self._close("head")
         if tag == "a":
-            self.links = 1
+            self.links = int(any(k == "href" for k, _ in attrs))
             return
         names = {n for k, v in attrs if k in ("class", "id", "role") and v for n in v.lower().replace("_", "-").split()}
         hidden = any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
-        drops = tag in DROPPED or hidden or not self.articles and tag in HEADERS
-        named = not drops and bool(names & DROPPED_NAMES or not self.articles and names & HEADERS)
+        drops = tag in DROPPED or hidden
+        marks = {tag} & ASIDE | {n for n in names if n in DROPPED_NAMES or DROPPED_PARTS & set(n.split("-"))}
+        if not self.articles:
+            marks |= ({tag} | names) & HEADERS
+        named = bool(marks) and not drops
         article = tag in ("article", "main") or "main" in names
         if tag in ("html", "body"):
             drops = article = named = False
         if article and not self.drops:
+            self.article += not self.articles
             for around in self.named:
                 around.article = True
         if drops or named or tag != "p":
@@ -138,7 +153,15 @@ class _Blocks(HTMLParser):
             self.articles += article
         if named:
             self._cut()
-            self.named += (Named(bool(names & COMMENTS), article),)
+            # an element that holds an article speaks for itself, not for others of its name
+            inside = self.articles > article
+            key = " ".join([*sorted(marks), "inside"[:6 * inside]])
+            around = self.names.get(key)
+            if around is None or around.article:
+                comments = any(COMMENTS & set(m.split("-")) for m in marks)
+                around = self.names[key] = Named(comments, inside)
+            around.article |= article
+            self.named += (around,)
 
     def _close(self, tag: str) -> None:
         if any(x[0] == tag for x in self.open):
@@ -166,13 +189,12 @@ class _Blocks(HTMLParser):
             block.parts.append(data)
             block.named = self.named
             block.linked += len(data.strip()) if self.links else 0
-            if self.articles:
-                block.good = True
+            block.article = self.article if self.articles else 0
 
 
 def _without_named(found: list[tuple[Block, str]]) -> list[tuple[Block, str]]:
     """Drop the blocks in elements named as menus, adverts and the like that hold no article and no main share of the text."""
-    total = 0
+    total, articles = 0, any(b.article for b, _ in found)
     for block, text in found:
         chars = len(text) - block.linked if block.linked <= MOST_LINKED * len(text) else 0
         total += chars
@@ -181,7 +203,7 @@ def _without_named(found: list[tuple[Block, str]]) -> list[tuple[Block, str]]:
 
     def drops(x: Named) -> bool:
         most = x.chars >= SHORT_CHARS and 2 * x.chars > total and not (x.comments and total - x.chars >= LONG_CHARS)
-        return not x.article and not most
+        return not x.article and not (most and (x.inside or not articles))
 
     return [(b, t) for b, t in found if not any(map(drops, b.named))]
 
@@ -204,8 +226,8 @@ def _labels(found: list[tuple[Block, str]]) -> list[bool | None]:
     labels: list[bool | None] = []
     shares: dict[int, float] = {}
     for i, (block, text) in enumerate(found):
-        if block.good:
-            labels.append(True)
+        if block.article:
+            labels.append(True if _length(text) >= SHORT_CHARS else None)
         elif block.linked > MOST_LINKED * len(text):
             labels.append(False)
         elif _length(text) < SHORT_CHARS:
@@ -220,7 +242,7 @@ def _labels(found: list[tuple[Block, str]]) -> list[bool | None]:
     # what is usual is the share that half of the text, articles included, does not exceed
     known = [(stops, len(found[i][1])) for i, stops in shares.items()]
     known += [(stops, len(text)) for block, text in found
-              if block.good and len(text) >= SHORT_CHARS and (stops := _stop_words(text)) is not None]
+              if block.article and len(text) >= SHORT_CHARS and (stops := _stop_words(text)) is not None]
     usual, left = 0.0, sum(n for _, n in known) / 2
     for usual, n in sorted(known):
         left -= n
@@ -243,16 +265,22 @@ def main_text(html: str | None) -> str:
     parser.close()
     found = _without_named([(b, t) for b in parser.blocks if (t := b.text())])
     labels = _labels(found)
-    decided = [i for i, x in enumerate(labels) if x is not None]
-    if not decided:
-        return " ".join(t for _, t in found)
-    keep, after = [], 0
-    for i, (_, text) in enumerate(found):
-        while after < len(decided) - 1 and decided[after] < i:
-            after += 1
-        before = decided[after - 1] if after and decided[after] >= i else decided[after]
-        nearest = min((before, decided[after]), key=lambda j: (abs(i - j), not labels[j]))
-        if labels[i] if labels[i] is not None else labels[nearest]:
+    places: dict[int, list[int]] = {}  # decided blocks of each article, and of the page as a whole
+    for i, label in enumerate(labels):
+        if label is not None:
+            for place in {0, found[i][0].article}:
+                places.setdefault(place, []).append(i)
+    keep = []
+    for i, (block, text) in enumerate(found):
+        label = labels[i]
+        if label is None:
+            decided = places.get(block.article)
+            if decided:
+                at = bisect(decided, i)
+                label = labels[min(decided[max(at - 1, 0):at + 1], key=lambda j: (abs(i - j), not labels[j]))]
+            else:
+                label = bool(block.article) or not places
+        if label:
             keep.append(text)
     return " ".join(keep)
 

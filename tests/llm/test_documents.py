@@ -1,14 +1,17 @@
 """Near-duplicates, languages, tokens, pieces, licenses and mixing over small made-up texts."""
 
+import itertools
 import os
 import random
 import re
+from collections import Counter
 
+import numpy as np
 import pytest
 
 from promptlens.llm.language import UNKNOWN, identify_languages, in_known_language, train_language_model
 from promptlens.llm.licenses import find_licenses, notice_table
-from promptlens.llm.mixing import mix_sources, mixed_documents, shard_quotas, source_targets
+from promptlens.llm.mixing import fill_quota, mix_sources, mixed_documents, shard_quotas, source_targets
 from promptlens.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from promptlens.llm.sentence_pieces import PieceCodec, decode_pieces, encode_pieces
 from promptlens.llm.token_counts import TokenCounter, count_tokens
@@ -199,3 +202,35 @@ def test_mix_reaches_its_targets_and_repeats(spark):
     mixed = mixed_documents(docs, shard_words=500)
     assert mixed.columns == docs.columns and mixed.count() == sum(len(r.shards) for r in rows)
     assert mix_sources(frame(spark, [])).collect() == []
+
+
+def test_quotas_of_small_sources_come_near_the_best_choice():
+    rng = random.Random(8)
+    assert [sum(1 for _ in fill_quota(np.array([1000]), t)) for t in (1875, 750, 375)] == [2, 1, 0]
+    assert fill_quota(np.array([0, 5, 0]), 15) == [0, 1, 2] * 3
+    for _ in range(300):
+        sizes = np.array([rng.choice([0, rng.randint(1, 50), 400]) for _ in range(rng.randint(1, 5))])
+        if not sizes.sum():
+            continue
+        target = rng.random() * 3 * sizes.sum()
+        taken = fill_quota(sizes, target)
+        assert max(map(taken.count, range(len(sizes)))) <= 3
+        missed = abs(sizes[taken].sum() - target)
+        best = min(abs(sum(s * n for s, n in zip(sizes, ns)) - target) for ns in itertools.product(range(4), repeat=len(sizes)))
+        assert abs(best - missed) < 1e-6
+    for _ in range(50):
+        sizes = np.array([rng.randint(1, 1000) for _ in range(rng.randint(9, 300))])
+        target = rng.random() * 2.9 * sizes.sum()
+        taken = fill_quota(sizes, target)
+        assert max(map(taken.count, range(len(sizes)))) <= 3 and abs(sizes[taken].sum() - target) <= 500
+
+
+def test_shards_keep_their_size_as_sources_grow(spark):
+    rng = random.Random(9)
+    texts = [words(rng, 20) for _ in range(3000)]
+    mix = mix_sources(frame(spark, texts, sources={i: "abc"[i % 3] for i in range(3000)}), blocks=4, shard_words=2000)
+    shards = Counter()
+    for r in mix.collect():
+        for shard in r.shards:
+            shards[shard] += r["size"]
+    assert len(shards) == 30 and max(shards.values()) < 1.7 * 2000

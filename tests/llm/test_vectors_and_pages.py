@@ -7,6 +7,7 @@ import io
 import os
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from promptlens.llm.components import connected_components
@@ -108,6 +109,32 @@ def test_main_text_in_other_languages():
     assert main_text(f"<article>{english}</article><div>{tags}</div>") == english.strip()
 
 
+LONG = " ".join(["This is the text of the page and it has all that you are looking for in it."] * 4)
+
+
+@pytest.mark.parametrize("page", [
+    f"<form id=aspnet><div><a href=/>Home</a></div><article><h1>Head</h1><p>{LONG}</p></article></form>",
+    f"<form action=/><div><h1>Head</h1></div><p>{LONG}</p></form>",
+    f'<a name="top"><h1>Head</h1><p>{LONG}</p>',
+    f'<nav><a href=/>Home</a><article><h1>Head</h1><p>{LONG}</p></article>',
+    *[f'<article><h1>Head</h1><p>{LONG}</p><div class="{name}"><p>I do not think that this is right, but it is what I have read on the page.</p></div></article>'
+      for name in ("comments-section", "comment-thread", "user-comments", "sidebar-left", "ad-slot", "ad-wrapper")],
+    f'<div class="content-sidebar-wrap"><article><h1>Head</h1><p>{LONG}</p></article><div class="sidebar-left">{LONG[:90]}</div></div>',
+])
+def test_elements_and_names_are_evidence(page):
+    """Made-up pages: layouts around an article, and what is not part of it inside."""
+    assert main_text(page) == f"Head {LONG}"
+
+
+def test_text_in_many_elements_of_a_layout_name_stays():
+    page = "".join(f'<div class="promo-widget"><p>{LONG}</p></div>' for _ in range(4))
+    assert main_text(page) == " ".join([LONG] * 4)
+
+
+def test_a_very_long_page():
+    assert main_text(f"<article>{f'<p>{LONG}</p>' * 20_000}</article>").count("This is") == 80_000
+
+
 def test_pages_of_a_table(spark):
     pages = spark.createDataFrame([(1, "u", PAGE, "x"), (2, None, None, "x"), (2, None, None, "x")], "page_id long, url string, html string, text string")
     got = sorted((r.page_id, r.url or "", r.n_chars) for r in extract_main_text(pages).collect())

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from promptlens.functions.expr import from_epoch_micros, instant_to_wall, micros_between, nan_to_null
+from promptlens.functions.expr import epoch_micros, flag, from_epoch_micros, instant_to_wall, micros_between, nan_to_null
 from promptlens.operators.metrics import is_successful
 from promptlens.schema import STORED_LOG_SCHEMA
 from promptlens.session import new_work_dir
@@ -22,112 +22,63 @@ from promptlens.streaming.common import (
     write_batch,
 )
 
-GAP_US = 30 * 60_000_000
+US_PER_MINUTE = 60_000_000
 
 # ---------------------------------------------------------------- sessions
 
-SESSION_OUT = T.StructType([
+ACTIVE_MINUTES = T.StructType([
     T.StructField("user_id", T.StringType()),
-    T.StructField("kind", T.StringType()),          # closed | open | none
-    T.StructField("start_us", T.LongType()),
+    T.StructField("minute", T.LongType()),
+    T.StructField("first_us", T.LongType()),
     T.StructField("last_us", T.LongType()),
     T.StructField("events", T.LongType()),
 ])
-SESSION_STATE = T.StructType([
-    T.StructField("starts", T.ArrayType(T.LongType())),
-    T.StructField("lasts", T.ArrayType(T.LongType())),
-    T.StructField("counts", T.ArrayType(T.LongType())),
-])
 
 
-def merge_intervals(starts, lasts, counts, gap_us):
-    """Merge [start, last] runs whose gap is at most ``gap_us`` (sorted by start)."""
-    order = sorted(range(len(starts)), key=lambda i: (starts[i], lasts[i]))
-    out = []
-    for i in order:
-        s, e, c = starts[i], lasts[i], counts[i]
-        if out and s - out[-1][1] <= gap_us:
-            out[-1][1] = max(out[-1][1], e)
-            out[-1][2] += c
-        else:
-            out.append([s, e, c])
-    return out
-
-
-def _sessions_fn(gap_us: int):
-    def fn(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        user = key[0]
-        starts, lasts, counts = [], [], []
-        if state.exists:
-            st = state.get
-            starts, lasts, counts = list(st[0]), list(st[1]), list(st[2])
-        if not state.hasTimedOut:
-            for pdf in pdfs:
-                t = pdf["event_us"].astype("int64").tolist()
-                starts += t
-                lasts += t
-                counts += [1] * len(t)
-        merged = merge_intervals(starts, lasts, counts, gap_us)
-        wm = state.getCurrentWatermarkMs() * 1000
-        closed = [m for m in merged if m[1] + gap_us < wm]
-        still = [m for m in merged if m[1] + gap_us >= wm]
-        rows = [(user, "closed", s, e, c) for s, e, c in closed]
-        rows += [(user, "open", s, e, c) for s, e, c in still] or [(user, "none", None, None, 0)]
-        if still:
-            state.update(([m[0] for m in still], [m[1] for m in still], [m[2] for m in still]))
-            state.setTimeoutTimestamp(max(m[1] for m in still) // 1000 + gap_us // 1000 + 1)
-        else:
-            state.remove()
-        yield pd.DataFrame(rows, columns=["user_id", "kind", "start_us", "last_us", "events"])
-    return fn
-
-
-def session_changes(stream: DataFrame, gap_minutes: int = 30,
-                    delay: str = WATERMARK_DELAY) -> DataFrame:
-    """Per user and micro-batch: sessions that closed, and a snapshot of the open ones.
-
-    State per user is only the sessions still open (the last event within
-    the gap of the watermark), merged with each batch's rows; late rows up
-    to ``delay`` can still join or bridge open sessions. An event-time
-    timeout closes sessions once the watermark passes them.
-    """
-    rows = with_event_time(stream.where(F.col("user_id").isNotNull()
-                                        & F.col("timestamp").isNotNull()))
-    rows = rows.select("user_id", "event_time", "event_us").withWatermark("event_time", delay)
-    return rows.groupBy("user_id").applyInPandasWithState(
-        _sessions_fn(gap_minutes * 60_000_000), SESSION_OUT, SESSION_STATE, "append",
-        GroupStateTimeout.EventTimeTimeout)
-
-
-def sessions_view(changes: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Closed sessions plus each user's latest snapshot of open sessions."""
-    closed = changes.where(F.col("kind") == "closed").drop("batch_id").distinct()
-    snap = latest_by(changes.where(F.col("kind") != "closed"), ["user_id"])
-    opened = snap.where(F.col("kind") == "open").drop("batch_id").distinct()
-    s = closed.unionByName(opened)
+def active_minutes(rows: DataFrame) -> DataFrame:
+    """First and last time and number of prompts of every user and minute."""
+    us = epoch_micros("timestamp")
+    return (rows.where("user_id IS NOT NULL AND timestamp IS NOT NULL")
+            .groupBy("user_id", F.floor(us / US_PER_MINUTE).alias("minute"))
+            .agg(F.min(us).alias("first_us"), F.max(us).alias("last_us"), F.count(F.lit(1)).alias("events")))
+
+
+def merge_minutes(log: DataFrame) -> DataFrame:
+    """One row per user and minute from those of several batches."""
+    return log.groupBy("user_id", "minute").agg(
+        F.min("first_us").alias("first_us"), F.max("last_us").alias("last_us"), F.sum("events").alias("events"),
+        F.max("batch_id").alias("batch_id"))
+
+
+def sessions_view(minutes: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Sessions of merged minutes; with a gap of a minute or more, none starts inside a minute."""
+    gap = gap_minutes * US_PER_MINUTE
+    w = Window.partitionBy("user_id").orderBy("minute")
+    since = F.col("first_us") - F.lag("last_us").over(w)
+    numbered = minutes.withColumn("_n", F.sum(flag(since.isNull() | (since > gap))).over(w))
+    s = numbered.groupBy("user_id", "_n").agg(F.min("first_us").alias("start_us"), F.max("last_us").alias("last_us"),
+                                              F.sum("events").alias("events"))
     return s.select(
         "user_id", from_epoch_micros(F.col("start_us")).alias("session_start"),
         from_epoch_micros(F.col("last_us")).alias("last_event_at"),
-        from_epoch_micros(F.col("last_us") + F.lit(gap_minutes * 60_000_000)).alias("window_end"),
-        "events")
-
-
-def compact_session_changes(log: DataFrame) -> DataFrame:
-    """Every closed session, plus each user's newest snapshot of open sessions."""
-    closed = log.where(F.col("kind") == "closed")
-    return closed.unionByName(latest_by(log.where(F.col("kind") != "closed"), ["user_id"]))
+        from_epoch_micros(F.col("last_us") + F.lit(gap)).alias("window_end"), "events")
 
 
 def run_stream_sessions(spark: SparkSession, source: str, work: str,
                         max_files_per_trigger: int | None = None,
                         compact_every: int = COMPACT_EVERY) -> DataFrame:
-    out = os.path.join(work, "session_changes")
-    changes = session_changes(table_stream(spark, source, STORED_LOG_SCHEMA, max_files_per_trigger))
-    run_to_end(changes.writeStream.foreachBatch(
-        lambda df, b: write_batch_compacting(df, out, b, SESSION_OUT, compact_session_changes,
-                                             compact_every)),
+    """Sessions of all prompts that have arrived, however late.
+
+    What is kept between batches and runs is a table of active minutes. Each batch is
+    summed up before anything is stored, so that a user with most of the rows costs no
+    task more than others, and no row goes through Python.
+    """
+    out = os.path.join(work, "active_minutes")
+    stream = table_stream(spark, source, STORED_LOG_SCHEMA, max_files_per_trigger)
+    run_to_end(stream.writeStream.foreachBatch(
+        lambda df, b: write_batch_compacting(active_minutes(df), out, b, ACTIVE_MINUTES, merge_minutes, compact_every)),
         os.path.join(work, "checkpoint"))
-    return sessions_view(read_changelog(spark, out, SESSION_OUT))
+    return sessions_view(merge_minutes(read_changelog(spark, out, ACTIVE_MINUTES)))
 
 
 def stream_sessions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -189,8 +140,8 @@ def run_stream_hourly_kpis(spark: SparkSession, source: str, work: str,
         batch.persist()  # read twice, but the state behind it runs once
         write_batch_compacting(batch, pairs_path, batch_id, PAIR_SCHEMA, newest, compact_every)
         touched = batch.select("window_start").distinct()
-        current = latest_by(read_changelog(spark, pairs_path, PAIR_SCHEMA),
-                            ["window_start", "user_id"]).join(touched, "window_start", "left_semi")
+        current = latest_by(read_changelog(spark, pairs_path, PAIR_SCHEMA).join(touched, "window_start", "left_semi"),
+                            ["window_start", "user_id"])
         write_batch(hourly_from_pairs(current), results_path, batch_id)
         batch.unpersist()
 

@@ -80,7 +80,7 @@ def test_sessions_survive_restart(spark, sf, tmp_path, every):
     logs = spark.read.parquet(os.path.join(sf, "prompt_logs.parquet"))
     got = run_in_two_phases(spark, tmp_path, logs, "received_at",
                             functools.partial(sp.run_stream_sessions, compact_every=every))
-    compacted(tmp_path, "session_changes", every)
+    compacted(tmp_path, "active_minutes", every)
     want = duck(sf).execute("""
         WITH r AS (SELECT user_id, timestamp FROM prompt_logs
                    WHERE user_id IS NOT NULL AND timestamp IS NOT NULL),

@@ -159,8 +159,9 @@ def _deal(docs: DataFrame, weights: Sequence[float], blocks: int, shard_words: i
     targets = source_targets([n for _, n in found], [weights[i % len(weights)] for i in range(len(found))])
     wanted = {name: (i, size, target, max(blocks, -(-size * BLOCKS_A_SHARD // shard_words)))
               for i, ((name, size), target) in enumerate(zip(found, targets))}
-    known = spark.createDataFrame([(name, *x) for name, x in wanted.items()],
-                                  "source string, rank int, source_size long, target double, blocks long")
+    # one row for each source, which the driver has just made: small enough to send to all tasks
+    known = F.broadcast(spark.createDataFrame([(name, *x) for name, x in wanted.items()],
+                                              "source string, rank int, source_size long, target double, blocks long"))
     cut = stored(sized.join(known.select(F.col("source").alias("name"), "blocks"), F.col("source").eqNullSafe(F.col("name")))
                  .groupBy("source", F.pmod("hash", "blocks").cast("int").alias("block")).agg(F.sum("size").alias("size")), "mix_blocks")
 

@@ -149,7 +149,7 @@ def keyword_mix_by_prompt_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shares of code, help, creative and question prompts and mean length per category."""
     from promptlens.operators.text import add_text_features
     f = add_text_features(prompt_logs(spark, data_dir))
-    share = lambda c: F.avg(F.col(c).cast("int"))
+    share = lambda c: F.avg(F.col(c).cast("int"))
     return f.groupBy(export_string("prompt_type").alias("prompt_type")).agg(
         F.count(F.lit(1)).alias("events"),
         share("has_code_keywords").alias("code_share"),

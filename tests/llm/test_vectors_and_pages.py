@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from promptlens.llm import vector_duplicates
 from promptlens.llm.components import connected_components
 from promptlens.llm.nearest_vectors import nearest_vectors
 from promptlens.llm.page_text import main_text, extract_main_text
@@ -49,6 +50,26 @@ def test_similar_vectors_match_all_pairs(spark):
     assert similar_vector_groups(frame(spark, [])).collect() == []
 
 
+def test_repeated_rows_and_equal_vectors(spark):
+    rows = [(1, [1.0, 0.0], 1, "x"), (1, [1.0, 0.0], 1, "x"), (2, [1.0, -0.0], 1, "x"), (3, [1.0, 0.1], 1, "x"),
+            (4, [0.0, 1.0], 1, "x"), (5, [1.0, 0.0], 2, "x")]
+    got = sorted((r.vec_id, r.n_links, r.component_id, r.kept) for r in similar_vector_groups(frame(spark, rows)).collect())
+    assert got == [(1, 2, 1, True)] * 2 + [(2, 2, 1, False), (3, 2, 1, False), (4, 0, 4, True), (5, 0, 5, True)]
+
+
+def test_links_across_tiles(spark, monkeypatch):
+    """One label with thousands of near copies, cut into many tiles."""
+    monkeypatch.setattr(vector_duplicates, "TILE_VALUES", 2048)
+    rng = np.random.default_rng(4)
+    centres = rng.normal(size=(30, 8))
+    rows = [(i, [float(x) for x in centres[int(i ** 0.5) % 30] + rng.normal(size=8) * 0.15], 0, "x") for i in range(1500)]
+    units = np.array([r[1] for r in rows])
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    want = (units @ units.T >= 0.98).sum(axis=1) - 1
+    got = {r.vec_id: r.n_links for r in similar_vector_groups(frame(spark, rows)).collect()}
+    assert got == dict(enumerate(want.tolist())) and want.max() > 5
+
+
 def test_nearest_vectors_match_all_pairs(spark):
     rows = vectors()
     want = {}

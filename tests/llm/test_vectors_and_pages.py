@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from promptlens.llm import nearest_vectors as nearest_module
 from promptlens.llm import vector_duplicates
 from promptlens.llm.components import connected_components
 from promptlens.llm.nearest_vectors import nearest_vectors
@@ -83,6 +84,17 @@ def test_nearest_vectors_match_all_pairs(spark):
     assert nearest_vectors(frame(spark, []), F.lit(True)).collect() == []
 
 
+def test_nearest_of_repeated_rows_in_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(nearest_module, "BLOCK_VALUES", 1000)
+    rows = [r for r in vectors() if r[0] < 300]
+    search = lambda r: sorted(map(tuple, nearest_vectors(frame(spark, r), F.col("vec_id") % 7 == 0, k=3).collect()))
+    once = search(rows)
+    twice = search(rows + rows[:150])
+    assert [r[:3] for r in twice] == [r[:3] for r in once] and len(once) == 3 * 43
+    same = [(i, [1.0, 2.0], 0, "x") for i in range(60)]  # ties go to the smallest ids
+    assert [r[2] for r in search(same) if r[0] in (0, 14)] == [1, 2, 3, 0, 1, 2]
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (101, 100), (7, 7)], "a long, b long")
     got = {r.node: r.component for r in connected_components(links).collect()}

@@ -121,7 +121,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
     """The id, ``lang_pred``, ``score`` (0 to 1) and ``ambiguous`` for every row, from whole texts alone.
 
     A text that is null, empty or without any letter gets ``und`` with score 0
-    and is ambiguous. Repeated rows are answered each; other columns are ignored.
+    and is ambiguous. Repeated rows are answered each, an empty table gives an empty
+    result, and other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

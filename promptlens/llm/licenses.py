@@ -132,7 +132,8 @@ def find_licenses(docs: DataFrame, notices: DataFrame, id_col: str = "doc_id", t
     a curated list that must fit the driver. Notices of fewer than five words must
     stand in the text as they are. Nulls and empty texts match nothing. Rows that
     share an id count as one document; rows without an id are left out, since the
-    result names documents. Other columns are ignored.
+    result names documents. An empty table gives an empty result, and other columns are
+    ignored.
     """
     whole = F.array_distinct(F.slice(_shingles(F.col("words")), 1, F.greatest(F.lit(0), F.size("words") - WORDS + 1)))
     rows = (notices.where("license IS NOT NULL").select("license", _words("text").alias("words")).where("words[0] != ''")

@@ -157,8 +157,8 @@ def encode_pieces(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_co
 
     ``restored`` tells whether decoding the pieces gives the text back exactly; a
     text that itself holds the mark character does not come back. A null or
-    empty text has no pieces. Repeated rows are answered each; other columns are
-    ignored. ``model`` is the content of the model file.
+    empty text has no pieces. Repeated rows are answered each, an empty table gives an
+    empty result, and other columns are ignored. ``model`` is the content of the model file.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -109,7 +109,8 @@ def count_tokens(docs: DataFrame, definition: str, limit: int = 1024, id_col: st
 
     ``definition`` is the JSON text of the tokenizer file. No begin or end token
     is counted, and nothing is cut off. A null or empty text has no bytes and no
-    tokens. Repeated rows are answered each; other columns are ignored.
+    tokens. Repeated rows are answered each, an empty table gives an empty result, and
+    other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 

@@ -139,6 +139,25 @@ def test_pieces_equal_the_sentencepiece_library_and_decode(spark):
     assert PieceCodec(model).decode([]) == ""
 
 
+def test_repeated_rows_and_empty_tables(spark):
+    """Each row of a table is answered alike, however often it is there; licenses are listed once per document."""
+    rng = random.Random(9)
+    learnt = frame(spark, [words(rng, 30, "abcdef" if i % 2 else "uvwxyz") for i in range(40)], {i: "ab"[i % 2] for i in range(40)})
+    model = train_language_model(learnt)
+    with open(tokenizer_path("byte_bpe_50k.json")) as f:
+        vocabulary = f.read()
+    with open(tokenizer_path("piece_bpe_32k.model"), "rb") as f:
+        pieces = f.read()
+    docs = frame(spark, [*ODD_TEXTS, "Released under the MIT License. " + words(rng, 9), words(rng, 30_000)])
+    for answer in (lambda d: identify_languages(d, model), lambda d: count_tokens(d, vocabulary), lambda d: encode_pieces(d, pieces)):
+        once = sorted(map(str, answer(docs).collect()))
+        assert len(once) == len(ODD_TEXTS) + 2
+        assert sorted(map(str, answer(docs.union(docs)).collect())) == sorted(once * 2)
+        assert answer(docs.limit(0)).collect() == []
+    licenses = lambda d: find_licenses(d, notice_table(spark)).collect()
+    assert len(licenses(docs)) == 1 and licenses(docs.union(docs)) == licenses(docs) and licenses(docs.limit(0)) == []
+
+
 def test_license_notices(spark):
     rng = random.Random(6)
     notice = "This work is licensed under the GNU General Public License, version 3."

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from promptlens.functions.expr import epoch_micros, flag
 from promptlens.operators.cleaning import impute_rating
 from promptlens.operators.metrics import is_successful
 from promptlens.operators.sessions import (
@@ -129,31 +130,30 @@ def session_gap_sensitivity(spark: SparkSession, data_dir: str,
                             gaps: list[int] = SENSITIVITY_GAPS) -> DataFrame:
     """Session count, mean rows and single-row sessions for several gap thresholds.
 
-    One pass for all thresholds: every row learns its gaps to the previous
-    and next prompt of its user; under threshold g a row starts a session
-    when its previous gap is missing or exceeds g, and is a session by
-    itself when its next gap does too. All thresholds are then conditional
-    counts of one global aggregate (partial per task, one tiny merge).
+    One pass for all thresholds. No gap inside a span as long as the smallest
+    threshold can end a session, so the scan is summed up per user and span, and
+    only the gaps between those sums are compared. Each row without a
+    timestamp is a session by itself.
     """
-    logs = prompt_logs(spark, data_dir).where(F.col("user_id").isNotNull()).select(*SESSION_INPUT)
-    g = neighbour_gaps(logs)
-    prev_, next_ = F.col("gap_prev_us"), F.col("gap_next_us")
-    aggs = [F.count(F.lit(1)).alias("rows")]
+    us = epoch_micros("timestamp")
+    span = F.floor(us / F.lit(int(min(gaps) * US_PER_MINUTE)))
+    spans = (prompt_logs(spark, data_dir).where(F.col("user_id").isNotNull()).groupBy("user_id", span.alias("span"))
+             .agg(F.count(F.lit(1)).alias("rows"), F.min(us).alias("first"), F.max(us).alias("last")))
+    in_order = Window.partitionBy("user_id").orderBy("span")
+    spans = spans.withColumns({"before": F.col("first") - F.lag("last").over(in_order),
+                               "after": F.lead("first").over(in_order) - F.col("last")})
+    aggs = [F.sum("rows").alias("rows")]
     for i, gap in enumerate(gaps):
-        thr = F.lit(int(round(gap * US_PER_MINUTE)))
-        start = prev_.isNull() | (prev_ > thr)
-        alone = start & (next_.isNull() | (next_ > thr))
-        aggs += [F.count(F.when(start, 1)).alias(f"s{i}"), F.count(F.when(alone, 1)).alias(f"a{i}")]
-    totals = g.agg(*aggs)
+        limit = int(round(gap * US_PER_MINUTE))
+        start = F.col("before").isNull() | (F.col("before") > limit)
+        alone = start & (F.col("rows") == 1) & (F.col("after").isNull() | (F.col("after") > limit))
+        aggs += [F.sum(F.when(F.col("span").isNull(), F.col("rows")).otherwise(flag(c))).alias(f"{name}{i}")
+                 for name, c in (("sessions", start), ("alone", alone))]
     per_gap = F.explode(F.array(*[
-        F.struct(F.lit(gap).alias("gap_minutes"), F.col(f"s{i}").alias("sessions"),
-                 F.col(f"a{i}").alias("single_row_sessions"))
-        for i, gap in enumerate(gaps)])).alias("r")
-    out = totals.select("rows", per_gap)
-    return out.select(
-        "r.gap_minutes", "r.sessions",
-        (F.col("rows") / F.col("r.sessions")).alias("avg_rows"),
-        "r.single_row_sessions")
+        F.struct(F.lit(gap).alias("gap_minutes"), F.coalesce(f"sessions{i}", F.lit(0)).alias("sessions"),
+                 F.coalesce(f"alone{i}", F.lit(0)).alias("single_row_sessions")) for i, gap in enumerate(gaps)])).alias("r")
+    return spans.agg(*aggs).select("rows", per_gap).select(
+        "r.gap_minutes", "r.sessions", F.try_divide("rows", "r.sessions").alias("avg_rows"), "r.single_row_sessions")
 
 
 def prompt_type_transitions(logs: DataFrame, gap_minutes: float = 30) -> DataFrame:

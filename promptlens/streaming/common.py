@@ -86,6 +86,20 @@ def finished_parts(spark: SparkSession, path: str, key: str) -> list[str]:
     return sorted(p.getName()[len(key) + 1:] for p in found if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")))
 
 
+def not_seen_before(df: DataFrame, path: str, batch_id: int, keys: list[str]) -> DataFrame:
+    """The rows of ``df`` whose ``keys`` are in no batch before ``batch_id`` of the table at ``path``.
+
+    Stored keys that do not arrive again are left out first, so that a small batch does not
+    shuffle the whole table. Batches from ``batch_id`` on don't count: a repeated batch finds what it found before.
+    """
+    full = T.StructType([df.schema[k] for k in keys] + [T.StructField("batch_id", T.IntegerType())])
+    if not finished_parts(df.sparkSession, path, "batch_id"):
+        return df
+    stored = _read_batches(df.sparkSession, path, full).where(F.col("batch_id") < batch_id).select(*keys)
+    again = stored.join(df.select(*keys), keys, "left_semi")
+    return df.join(again, keys, "left_anti")
+
+
 def _read_batches(spark: SparkSession, path: str, full: T.StructType) -> DataFrame:
     fs, folder = _hadoop_path(spark, path)
     if not fs.exists(folder):
@@ -115,11 +129,13 @@ def compact_changelog(spark: SparkSession, path: str, schema: T.StructType, upto
 
     ``merge`` keeps what later reads need (for a keyed table, the newest row
     of each key with its ``batch_id``), so merge-on-read of snapshot plus
-    newer batches equals merge-on-read of the full history. Rerunning the
-    same compaction overwrites the same folder with the same rows, so a
-    replayed micro-batch is harmless; readers only use snapshots whose
-    write committed (``_SUCCESS``).
+    newer batches equals merge-on-read of the full history. A snapshot that is
+    already complete is kept, so a replayed micro-batch is harmless; readers
+    only use snapshots whose write committed (``_SUCCESS``).
     """
+    done = latest_snapshot(spark, path)
+    if done is not None and done >= upto:
+        return
     log = read_changelog(spark, path, schema).where(F.col("batch_id") <= F.lit(upto))
     merge(log).write.mode("overwrite").parquet(os.path.join(path, SNAPSHOTS, f"upto={upto}"))
 

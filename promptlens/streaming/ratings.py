@@ -3,19 +3,16 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from promptlens.functions.expr import epoch_micros, from_epoch_micros
 from promptlens.session import new_work_dir
 from promptlens.sources.tables import table_path
 from promptlens.streaming.common import (
-    COMPACT_EVERY, latest_by, read_changelog, run_to_end, table_stream, write_batch_compacting,
+    COMPACT_EVERY, batch_partition, not_seen_before, read_changelog, run_to_end, table_stream, write_batch,
+    write_batch_compacting,
 )
 
 UPDATE_SCHEMA = T.StructType([
@@ -25,81 +22,43 @@ UPDATE_SCHEMA = T.StructType([
     T.StructField("feedback_rating", T.DoubleType()),
     T.StructField("source", T.StringType()),
 ])
-CURRENT = T.StructType([
-    T.StructField("prompt_id", T.StringType()),
-    T.StructField("update_id", T.LongType()),
-    T.StructField("rated_us", T.LongType()),
-    T.StructField("feedback_rating", T.StringType()),
-    T.StructField("source", T.StringType()),
-    T.StructField("updates", T.LongType()),
-])
-STATE = T.StructType([
-    T.StructField("update_id", T.LongType()),
-    T.StructField("rated_us", T.LongType()),
-    T.StructField("feedback_rating", T.StringType()),
-    T.StructField("source", T.StringType()),
-    T.StructField("seen", T.ArrayType(T.LongType())),
-])
+CURRENT = T.StructType([*[UPDATE_SCHEMA[c] for c in ("prompt_id", "rated_at", "update_id", "feedback_rating", "source")],
+                        T.StructField("updates", T.LongType())])
 
 
-def _upsert(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Fold new updates into the prompt's winner; repeats of a seen update_id are ignored."""
-    best, seen = None, set()
-    if state.exists:
-        s = state.get
-        best = (s[1], s[0], s[2], s[3])
-        seen = set(s[4])
-    changed = False
-    for pdf in pdfs:
-        for u, r_us, rating, src in zip(pdf["update_id"], pdf["rated_us"], pdf["feedback_rating"],
-                                        pdf["source"]):
-            u, r_us = int(u), int(r_us)
-            if u in seen:
-                continue
-            seen.add(u)
-            changed = True
-            cand = (r_us, u, None if rating is None or pd.isna(rating) else rating, src)
-            if best is None or cand[:2] > best[:2]:
-                best = cand
-    if not changed:
-        return
-    state.update((best[1], best[0], best[2], best[3], sorted(seen)))
-    yield pd.DataFrame([(key[0], best[1], best[0], best[2], best[3], len(seen))],
-                       columns=[f.name for f in CURRENT.fields])
-
-
-def rating_upserts(stream: DataFrame) -> DataFrame:
-    """Per micro-batch, the new current row of every prompt that received updates.
-
-    The rating crosses into Python as text (pandas would turn NaN into NULL).
-    """
-    rows = stream.select("prompt_id", "update_id", epoch_micros("rated_at").alias("rated_us"),
-                         F.col("feedback_rating").cast("string").alias("feedback_rating"), "source")
-    return rows.groupBy("prompt_id").applyInPandasWithState(
-        _upsert, CURRENT, STATE, "append", GroupStateTimeout.NoTimeout)
+def current_ratings(log: DataFrame, updates: Column) -> DataFrame:
+    """One row per prompt: its latest rating, ties to the largest ``update_id``, and ``updates`` of its rows."""
+    kept = [F.max("batch_id").alias("batch_id")] if "batch_id" in log.columns else []
+    latest = F.max(F.struct("rated_at", "update_id", "feedback_rating", "source")).alias("w")
+    return (log.groupBy("prompt_id").agg(latest, updates.alias("updates"), *kept)
+            .select("prompt_id", "w.*", "updates", *[F.col("batch_id") for _ in kept]))
 
 
-def current_ratings(changelog: DataFrame) -> DataFrame:
-    """Merge-on-read: the newest row of each prompt."""
-    cur = latest_by(changelog, ["prompt_id"]).drop("batch_id").distinct()
-    return cur.select("prompt_id", "update_id", from_epoch_micros(F.col("rated_us")).alias("rated_at"),
-                      F.col("feedback_rating").cast("double").alias("feedback_rating"), "source",
-                      "updates")
+def merge_batches(log: DataFrame) -> DataFrame:
+    """The current ratings of several batches, none of which repeats an update of another."""
+    return current_ratings(log, F.sum("updates"))
 
 
 def run_stream_rating_upserts(spark: SparkSession, source: str, work: str,
                               max_files_per_trigger: int | None = None,
                               compact_every: int = COMPACT_EVERY) -> DataFrame:
-    out = os.path.join(work, "current_ratings")
-    ups = rating_upserts(table_stream(spark, source, UPDATE_SCHEMA, max_files_per_trigger))
+    """Current ratings of all updates that have arrived.
 
-    def newest(log: DataFrame) -> DataFrame:
-        return latest_by(log, ["prompt_id"])
-
-    run_to_end(ups.writeStream.foreachBatch(
-        lambda df, b: write_batch_compacting(df, out, b, CURRENT, newest, compact_every)),
-        os.path.join(work, "checkpoint"))
-    return current_ratings(read_changelog(spark, out, CURRENT))
+    Each batch stores the updates that no earlier one has brought, and then what they
+    change: the latest rating and number of updates of each prompt in the batch.
+    """
+    out, seen = os.path.join(work, "current_ratings"), os.path.join(work, "updates")
+
+    def upsert(df: DataFrame, batch: int) -> None:
+        ids = ["prompt_id", "update_id"]
+        write_batch(not_seen_before(df, seen, batch, ids).dropDuplicates(ids), seen, batch)
+        new = spark.read.schema(UPDATE_SCHEMA).parquet(batch_partition(seen, batch))
+        write_batch_compacting(current_ratings(new, F.count(F.lit(1))), out, batch, CURRENT, merge_batches, compact_every)
+
+    run_to_end(table_stream(spark, source, UPDATE_SCHEMA, max_files_per_trigger).writeStream.foreachBatch(upsert),
+               os.path.join(work, "checkpoint"))
+    return merge_batches(read_changelog(spark, out, CURRENT)).select(
+        "prompt_id", "update_id", "rated_at", "feedback_rating", "source", "updates")
 
 
 def stream_rating_upserts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -222,3 +222,19 @@ def test_ratings_find_their_prompts_once_across_a_restart(spark, sf, tmp_path):
     found = run([0, 1, 3], [2, 3])
     assert diff(found, duck(sf), rated.STREAM_RATED_PROMPTS_SQL) is None
     assert diff(run([], []), duck(sf), rated.STREAM_RATED_PROMPTS_SQL) is None
+
+
+def test_stored_streams_keep_to_their_rows_when_a_batch_comes_twice(spark, tmp_path):
+    """A stop after the tables are written, but before the batch counts as done, repeats the batch."""
+    at = dt.datetime(2026, 3, 2, 8, 0)
+    src, work = str(tmp_path / "src"), str(tmp_path / "work")
+    # made-up ratings: the second file repeats an update of the first and brings a newer one
+    for i, found in enumerate([[(1, "a", at, 2.0, "stars")], [(1, "a", at, 2.0, "stars"), (2, "a", at, math.nan, "survey")]]):
+        spark.createDataFrame(found, sr.UPDATE_SCHEMA).coalesce(1).write.parquet(os.path.join(src, f"c{i}"))
+        time.sleep(0.05)
+        got = sr.run_stream_rating_upserts(spark, src, work, compact_every=1)
+    want = [("a", 2, at, None, "survey", 2)]
+    assert rows(got) == want
+    os.remove(os.path.join(work, "checkpoint", "commits", "1"))
+    os.remove(os.path.join(work, "checkpoint", "commits", ".1.crc"))
+    assert rows(sr.run_stream_rating_upserts(spark, src, work, compact_every=1)) == want

@@ -3,13 +3,10 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from promptlens.functions.expr import epoch_micros, flag, from_epoch_micros, instant_to_wall, micros_between, nan_to_null
 from promptlens.operators.metrics import is_successful
@@ -17,7 +14,7 @@ from promptlens.schema import STORED_LOG_SCHEMA
 from promptlens.session import new_work_dir
 from promptlens.sources.tables import table_path
 from promptlens.streaming.common import (
-    COMPACT_EVERY, WATERMARK_DELAY, latest_by, read_changelog, run_to_end, table_stream,
+    COMPACT_EVERY, WATERMARK_DELAY, latest_by, not_seen_before, read_changelog, run_to_end, table_stream,
     with_event_time, write_batch_compacting,
     write_batch,
 )
@@ -196,43 +193,22 @@ def stream_ab_running(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 # ---------------------------------------------------------------- de-duplication
 
-SEEN_STATE = T.StructType([T.StructField("first_received_us", T.LongType())])
-
-
-def _first_arrival(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        return
-    pdf = pd.concat(list(pdfs), ignore_index=True)
-    first = pdf.loc[[pdf["received_at"].idxmin()]]
-    state.update((int(pd.Timestamp(first["received_at"].iloc[0]).value // 1000),))
-    yield first
-
-
-_DOUBLES = [f.name for f in STORED_LOG_SCHEMA.fields if isinstance(f.dataType, T.DoubleType)]
-_AS_TEXT = T.StructType([T.StructField(f.name, T.StringType()) if f.name in _DOUBLES else f
-                         for f in STORED_LOG_SCHEMA.fields])
-
-
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each prompt id once: its earliest-received row (state: one marker per id).
-
-    Doubles cross into Python as text and are cast back, because the
-    pandas transfer would turn NaN into NULL; values leave unchanged.
-    """
-    keyed = stream.where(F.col("prompt_id").isNotNull())
-    keyed = keyed.withColumns({c: F.col(c).cast("string") for c in _DOUBLES})
-    firsts = keyed.groupBy("prompt_id").applyInPandasWithState(
-        _first_arrival, _AS_TEXT, SEEN_STATE, "append", GroupStateTimeout.NoTimeout)
-    return firsts.withColumns({c: F.col(c).cast("double") for c in _DOUBLES})
+def first_arrivals(rows: DataFrame) -> DataFrame:
+    """The earliest-received row of each prompt id; rows without one are dropped."""
+    arrival = Window.partitionBy("prompt_id").orderBy("received_at")
+    return (rows.where(F.col("prompt_id").isNotNull()).withColumn("_arrival", F.row_number().over(arrival))
+            .where("_arrival = 1").drop("_arrival"))
 
 
 def run_stream_dedupe(spark: SparkSession, source: str, work: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """First arrivals of all prompt ids; the stored table itself tells which ids earlier batches have seen."""
     out = os.path.join(work, "first_arrivals")
-    firsts = first_arrivals(table_stream(spark, source, STORED_LOG_SCHEMA, max_files_per_trigger))
-    run_to_end(firsts.writeStream.format("parquet").option("path", out),
-               os.path.join(work, "checkpoint"))
-    return spark.read.schema(STORED_LOG_SCHEMA).parquet(out)
+    stream = table_stream(spark, source, STORED_LOG_SCHEMA, max_files_per_trigger)
+    run_to_end(stream.writeStream.foreachBatch(
+        lambda df, b: write_batch(first_arrivals(not_seen_before(df, out, b, ["prompt_id"])), out, b)),
+        os.path.join(work, "checkpoint"))
+    return read_changelog(spark, out, STORED_LOG_SCHEMA).drop("batch_id")
 
 
 def stream_dedupe_prompts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

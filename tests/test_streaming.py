@@ -238,3 +238,14 @@ def test_stored_streams_keep_to_their_rows_when_a_batch_comes_twice(spark, tmp_p
     os.remove(os.path.join(work, "checkpoint", "commits", "1"))
     os.remove(os.path.join(work, "checkpoint", "commits", ".1.crc"))
     assert rows(sr.run_stream_rating_upserts(spark, src, work, compact_every=1)) == want
+
+
+def test_streams_run_no_python_per_prompt(spark, tmp_path):
+    """Prompts are far too many for a Python call and a piece of state for each."""
+    src = str(tmp_path / "src")
+    spark.createDataFrame([], sp.STORED_LOG_SCHEMA).write.parquet(os.path.join(src, "prompt_logs.parquet"))
+    spark.createDataFrame([], sr.UPDATE_SCHEMA).write.parquet(os.path.join(src, "rating_updates.parquet"))
+    for run in (sp.stream_dedupe_prompts, sr.stream_rating_upserts):
+        work = str(tmp_path / run.__name__)
+        assert run(spark, src, work).count() == 0
+        assert not os.path.exists(os.path.join(work, "checkpoint", "state"))

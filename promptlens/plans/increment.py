@@ -20,7 +20,7 @@ from promptlens.functions.expr import nan_to_null
 from promptlens.operators.calendar import add_calendar
 from promptlens.operators.cleaning import fill_missing, impute_rating, rating_median
 from promptlens.operators.experiments import ab_variant_stats, attach_ab
-from promptlens.operators.export import select_export, sort_by_time, tidy
+from promptlens.operators.export import tidy_in_order
 from promptlens.operators.metrics import add_business_flags, add_engagement
 from promptlens.operators.sessions import sessionize
 from promptlens.operators.spread import spread_left_join
@@ -77,7 +77,7 @@ def add_batch(spark: SparkSession, new: DataFrame, work: str, batch: str) -> Non
 
 
 def dataset_of(rows: DataFrame) -> DataFrame:
-    """The 53-column BI dataset of stored rows: all that depends on the log as a whole, and cheap columns."""
+    """The 53-column BI dataset of stored rows in time order: all that depends on the log as a whole, and cheap columns."""
     df = rows.withColumn("_median", rating_median(rows))
     missing = F.col("session_rows") - F.col("session_ratings")
     total = F.coalesce("session_rating", F.lit(0.0)) + F.coalesce(missing * F.col("_median"), F.lit(0.0))
@@ -85,7 +85,7 @@ def dataset_of(rows: DataFrame) -> DataFrame:
     df = df.withColumn("avg_session_rating", total / counted)
     df = add_engagement(add_business_flags(add_calendar(impute_rating(df, F.col("_median"))))).drop("_median")
     df = add_user_flags(df.withColumn("user_type", F.when(F.col("user_id").isNotNull(), user_type(F.col("user_prompts")))))
-    return tidy(select_export(attach_ab(df, ab_variant_stats(df))))
+    return tidy_in_order(attach_ab(df, ab_variant_stats(df)))
 
 
 def update_export(spark: SparkSession, new: DataFrame, work: str, batch: str) -> DataFrame:
@@ -97,7 +97,7 @@ def update_export(spark: SparkSession, new: DataFrame, work: str, batch: str) ->
     add_batch(spark, new, work, batch)
     dataset = dataset_of(stored_rows(spark, work, finished_parts(spark, os.path.join(work, "rows"), "batch")))
     path = os.path.join(work, "bi_dataset")
-    write_export(sort_by_time(dataset), path)
+    write_export(dataset, path)
     return read_export(spark, path, dataset.schema)
 
 

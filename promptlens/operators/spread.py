@@ -1,4 +1,4 @@
-"""Left joins that no single key can hold up."""
+"""Left joins that no single key can hold up, and the number of tasks for a table."""
 
 from __future__ import annotations
 
@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 ROW_MARKS = ("prompt_id", "timestamp", "received_at")
 
 
+def tasks_for(rows: DataFrame, each: int = 100_000) -> int:
+    """So many partitions that none holds much more than ``each`` rows, but no fewer than the session's shuffles have."""
+    return max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), rows.count() // each + 1)
+
+
 def spread_left_join(rows: DataFrame, table: DataFrame, key: str, parts: int = 16) -> DataFrame:
     """Left join of ``rows`` to ``table``, which has one row per ``key``.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from promptlens.functions.expr import epoch_micros, export_string, flag, from_epoch_micros, nan_to_null, normalize_text
 from promptlens.operators.metrics import is_successful
+from promptlens.operators.spread import tasks_for
 from promptlens.plans import sql_parts as q
 from promptlens.plans.features import engagement_frame
 from promptlens.plans.kpis import rated
@@ -21,19 +22,26 @@ US_PER_MINUTE, US_PER_HOUR = 60_000_000, 3_600_000_000
 def dashboard_kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """KPIs for every combination of the dashboard's slicers; null stands for all values.
 
-    The log is first reduced to one row per user and combination, so that the
-    32-fold expansion for the subtotals starts from those rows.
+    The log is first reduced to one row per user and combination. All rows of a user
+    then lie together, so that the 32-fold expansion for the subtotals, in which each user counts
+    once, is never shuffled.
     """
     r = F.col("feedback_rating")
-    per_user = (rated(prompt_logs(spark, data_dir))
+    logs = prompt_logs(spark, data_dir)
+    sums = ["n", "ok", "rating", "ratings", "high"]
+    per_user = (rated(logs)
                 .groupBy(*[export_string(c).alias(c) for c in SLICERS], "user_id")
                 .agg(F.count(F.lit(1)).alias("n"), F.sum("is_successful").alias("ok"), F.sum(r).alias("rating"),
                      F.count(r).alias("ratings"), F.sum(flag(r >= 4)).alias("high")))
-    return per_user.cube(*SLICERS).agg(
-        F.sum("n").alias("events"), F.count_distinct("user_id").alias("users"),
+    subsets = F.explode(F.sequence(F.lit(0), F.lit(2 ** len(SLICERS) - 1)))
+    once = (per_user.repartition(tasks_for(logs), "user_id").withColumn("_subset", subsets)
+            .withColumns({c: F.when(F.col("_subset").bitwiseAND(1 << i) == 0, F.col(c)) for i, c in enumerate(SLICERS)})
+            .groupBy("_subset", *SLICERS, "user_id").agg(*[F.sum(c).alias(c) for c in sums]))
+    return once.groupBy("_subset", *SLICERS).agg(
+        F.sum("n").alias("events"), F.count("user_id").alias("users"),
         (F.sum("ok") / F.sum("n")).alias("success_rate"),
         F.try_divide(F.sum("rating"), F.sum("ratings")).alias("avg_rating"),
-        (F.sum("high") / F.sum("n")).alias("high_rating_share"))
+        (F.sum("high") / F.sum("n")).alias("high_rating_share")).drop("_subset")
 
 
 def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import re
 
 from promptlens.functions.expr import WS_CHARS, strip_ws
 from promptlens.operators.export import tidy_in_order
+from promptlens.plans import activity
 from promptlens.plans.pipeline import enrich
 
 
@@ -24,3 +25,8 @@ def test_white_space_is_stripped_at_both_ends_only(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string").select("t", strip_ws("t").alias("s"))
     assert all(r.s == (None if r.t is None else r.t.strip()) for r in df.collect())
     assert "regexp_replace" not in plan_of(df)
+
+
+def test_cube_does_not_shuffle_its_expansion_by_user(spark, data_root):
+    found = activity.dashboard_kpi_cube(spark, os.path.join(data_root, "sf0.001"))
+    assert not re.search(r"hashpartitioning\((?=[^\n]*prompt_version)(?=[^\n]*spark_grouping_id|[^\n]*_subset)[^\n]*user_id", plan_of(found))

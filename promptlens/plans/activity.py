@@ -17,6 +17,7 @@ from promptlens.sources.tables import prompt_logs
 
 SLICERS = ["prompt_version", "user_segment", "prompt_type", "device_type", "location"]
 US_PER_MINUTE, US_PER_HOUR = 60_000_000, 3_600_000_000
+BUSY_USER_ROWS = 20_000
 
 
 def dashboard_kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,16 +151,28 @@ def ab_within_user_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prompt_word_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Success and rating of the prompts that hold a word, against all other prompts."""
+    """Success and rating of the prompts that hold a word, against all other prompts.
+
+    The prompts of a user lie together before they are split into words, so that pairs of word and
+    user are counted where they arise, a bounded number in each task. Only the pairs of busy
+    users, whose prompts are shared by several tasks, are shuffled.
+    """
     sums = ["events", "ok", "rating", "ratings"]
     rows = prompt_logs(spark, data_dir).select(
         "user_id", "prompt_text", F.lit(1).alias("events"), is_successful(F.col("completion_status")).alias("ok"),
         nan_to_null("feedback_rating").alias("rating")).withColumn("ratings", flag(F.col("rating").isNotNull()))
     total = rows.agg(F.struct(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in sums]).alias("t")).scalar()
     words = F.array_distinct(F.split(normalize_text(F.coalesce("prompt_text", F.lit(""))), " "))
-    per_user = (rows.withColumn("word", F.explode(words)).where("word != ''")
-                .groupBy("word", "user_id").agg(*[F.sum(c).alias(c) for c in sums]))
-    found = per_user.groupBy("word").agg(F.count("user_id").alias("users"), *[F.sum(c).alias(c) for c in sums])
+    tasks = tasks_for(rows)
+    busy = (rows.where("user_id IS NOT NULL").groupBy(F.col("user_id").alias("_busy")).agg(F.count(F.lit(1)).alias("_n"))
+            .where(F.col("_n") > BUSY_USER_ROWS).select("_busy"))
+    # at most one busy user per BUSY_USER_ROWS rows
+    rows = rows.join(F.broadcast(busy), F.col("user_id") == F.col("_busy"), "left")
+    alone = F.col("user_id").isNotNull() & F.col("_busy").isNull()
+    parts = [rows.where(alone).repartition(tasks, "user_id"), rows.where(~alone).repartition(tasks, "user_id", "prompt_text")]
+    per_user = [part.withColumn("word", F.explode(words)).where("word != ''")
+                .groupBy("word", "user_id").agg(*[F.sum(c).alias(c) for c in sums]) for part in parts]
+    found = per_user[0].unionByName(per_user[1]).groupBy("word").agg(F.count("user_id").alias("users"), *[F.sum(c).alias(c) for c in sums])
     mean = lambda value, n: F.try_divide(F.col(value), F.col(n))
     others = lambda value, n: F.try_divide(F.col(f"t.{value}") - F.coalesce(value, F.lit(0)), F.col(f"t.{n}") - F.col(n))
     return found.withColumn("t", total).select(

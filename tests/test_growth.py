@@ -3,6 +3,7 @@
 import os
 import re
 
+from compare import diff, duck
 from promptlens.functions.expr import WS_CHARS, strip_ws
 from promptlens.operators.export import tidy_in_order
 from promptlens.plans import activity
@@ -30,3 +31,9 @@ def test_white_space_is_stripped_at_both_ends_only(spark):
 def test_cube_does_not_shuffle_its_expansion_by_user(spark, data_root):
     found = activity.dashboard_kpi_cube(spark, os.path.join(data_root, "sf0.001"))
     assert not re.search(r"hashpartitioning\((?=[^\n]*prompt_version)(?=[^\n]*spark_grouping_id|[^\n]*_subset)[^\n]*user_id", plan_of(found))
+
+
+def test_word_outcomes_of_busy_and_other_users(spark, data_root, monkeypatch):
+    data = os.path.join(data_root, "sf0.001")
+    monkeypatch.setattr(activity, "BUSY_USER_ROWS", 50)
+    assert diff(activity.prompt_word_outcomes(spark, data), duck(data), activity.PROMPT_WORD_OUTCOMES_SQL) is None

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from promptlens.functions.expr import epoch_micros, export_string, normalize_text
 from promptlens.operators.sessions import SESSION_GAP_MINUTES, US_PER_MINUTE
-from promptlens.session import cut_lineage
+from promptlens.session import new_work_dir
 
 
 def word_set(text: str | Column) -> Column:
@@ -37,18 +37,23 @@ def asked_again(logs: DataFrame, share: tuple[int, int] = (1, 3)) -> DataFrame:
     Two texts are similar if their common words are at least ``share`` (a
     fraction) of all their words. Prompts without a user are left out; those without
     a timestamp count, but nothing follows them. ``successful_asked_again`` counts
-    those that had been answered with success.
+    those that had been answered with success. The words of all prompts are stored, since
+    later steps read them more than once, and travel as one text, which is much smaller than an array.
     """
     part, whole = share
-    rows = cut_lineage(logs.where("user_id IS NOT NULL").select(
+    stored = new_work_dir(logs.sparkSession, "asked_again")
+    (logs.where("user_id IS NOT NULL").select(
         "user_id", export_string("prompt_version").alias("prompt_version"), epoch_micros("timestamp").alias("us"),
-        F.col("completion_status").eqNullSafe("Success").alias("ok"), word_set("prompt_text").alias("words")))
-    texts = rows.where("us IS NOT NULL AND size(words) > 0")
+        F.col("completion_status").eqNullSafe("Success").alias("ok"), F.array_join(word_set("prompt_text"), " ").alias("words"))
+     .write.parquet(stored))
+    rows = logs.sparkSession.read.parquet(stored)
+    texts = rows.where("us IS NOT NULL AND words != ''")
     after = texts.select(F.col("user_id").alias("_user"), F.col("us").alias("_us"), F.col("words").alias("_words")).distinct()
     # only prompts that something follows have a time to join on
-    asked = next_prompt_times(rows.where("us IS NOT NULL")).where("next_us IS NOT NULL AND size(words) > 0")
-    common = F.size(F.array_intersect("words", "_words"))
-    similar = whole * common >= part * (F.size("words") + F.size("_words") - common)
+    asked = next_prompt_times(rows.where("us IS NOT NULL")).where("next_us IS NOT NULL AND words != ''")
+    one, other = F.split("words", " "), F.split("_words", " ")
+    common = F.size(F.array_intersect(one, other))
+    similar = whole * common >= part * (F.size(one) + F.size(other) - common)
     again = (asked.join(after, (F.col("user_id") == F.col("_user")) & (F.col("next_us") == F.col("_us")) & similar, "left_semi")
              .groupBy(F.col("prompt_version").alias("_version"))
              .agg(F.count(F.lit(1)).alias("_again"), F.count_if("ok").alias("_ok")))

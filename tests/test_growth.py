@@ -5,6 +5,7 @@ import re
 
 from compare import diff, duck
 from promptlens.functions.expr import WS_CHARS, strip_ws
+from promptlens.operators import repeats
 from promptlens.operators.export import tidy_in_order
 from promptlens.plans import activity
 from promptlens.plans.pipeline import enrich
@@ -37,3 +38,11 @@ def test_word_outcomes_of_busy_and_other_users(spark, data_root, monkeypatch):
     data = os.path.join(data_root, "sf0.001")
     monkeypatch.setattr(activity, "BUSY_USER_ROWS", 50)
     assert diff(activity.prompt_word_outcomes(spark, data), duck(data), activity.PROMPT_WORD_OUTCOMES_SQL) is None
+
+
+def test_words_of_repeated_prompts_travel_as_text(spark, data_root, tmp_path, monkeypatch):
+    """A shuffled array takes 16 bytes or more for each short word."""
+    monkeypatch.setattr(repeats, "new_work_dir", lambda *_: str(tmp_path / "words"))
+    repeats.asked_again(spark.read.parquet(os.path.join(data_root, "sf0.001", "prompt_logs.parquet")))
+    stored = spark.read.parquet(str(tmp_path / "words"))
+    assert stored.schema["words"].dataType.simpleString() == "string"

@@ -7,10 +7,11 @@ the texts themselves are never shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from promptlens.functions.expr import micros_between
+from promptlens.operators.spread import SPREAD, spread_by_id
 
 # The statuses a well-formed row may carry.
 KNOWN_STATUSES = ["Success", "Error", "Timeout", "Cancelled"]
@@ -29,18 +30,15 @@ def bad_response_time(t: Column) -> Column:
 def dedupe_logs(logs: DataFrame) -> DataFrame:
     """Drop exact repeats, then keep only the latest ``received_at`` of each prompt id.
 
-    Rows with a NULL prompt id survive the first step only. The latest
-    arrival per id comes from two narrow columns. Whole rows are shuffled once,
-    by prompt id (those without one by a hash of the row), and equal rows then
-    already lie together.
+    Rows with a NULL prompt id survive the first step only. Whole rows are shuffled
+    once, by prompt id (those without one by a hash of the row), and equal rows then
+    already lie together. Rows of ``spread_by_id`` stay where this puts them.
     """
-    pid = F.col("prompt_id")
-    latest = (logs.where(pid.isNotNull()).groupBy("prompt_id").agg(F.max("received_at").alias("_latest"))
-              .withColumn("_spread", F.xxhash64("prompt_id")))
-    spread = F.when(pid.isNull(), F.xxhash64(*logs.columns)).otherwise(F.xxhash64("prompt_id"))
-    return (logs.withColumn("_spread", spread).join(latest, ["prompt_id", "_spread"], "left")
-            .where(pid.isNull() | (F.col("received_at") == F.col("_latest")))
-            .select(*logs.columns, "_spread").distinct().drop("_spread"))
+    rows = logs if SPREAD in logs.columns else spread_by_id(logs)
+    latest = F.max("received_at").over(Window.partitionBy("prompt_id", SPREAD))
+    return (rows.withColumn("_latest", latest)
+            .where(F.col("prompt_id").isNull() | (F.col("received_at") == F.col("_latest")))
+            .drop("_latest").distinct().select(*logs.columns))
 
 
 def digested(logs: DataFrame) -> DataFrame:

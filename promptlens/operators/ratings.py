@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from promptlens.operators.spread import spread_left_join
+from promptlens.operators.spread import SPREAD, spread_left_join
 
 
 def winning_updates(updates: DataFrame) -> DataFrame:
@@ -27,11 +27,15 @@ def merge_ratings(logs: DataFrame, updates: DataFrame) -> DataFrame:
     """Every log row; where its prompt id has a winning update, that update's rating.
 
     A withdrawn rating (NULL) also replaces the logged one. ``rating_updated``
-    marks the rows that had a winner.
+    marks the rows that had a winner. Rows of ``spread_by_id`` that already lie together by prompt id
+    are not shuffled again.
     """
     w = winning_updates(updates).select(
         "prompt_id", F.col("feedback_rating").alias("_new_rating"), F.lit(True).alias("_hit"))
-    j = spread_left_join(logs, w, "prompt_id", parts=4)
+    if SPREAD in logs.columns:
+        j = logs.join(w.withColumn(SPREAD, F.xxhash64("prompt_id")), ["prompt_id", SPREAD], "left")
+    else:
+        j = spread_left_join(logs, w, "prompt_id", parts=4)
     hit = F.coalesce(F.col("_hit"), F.lit(False))
     out = j.withColumns({
         "feedback_rating": F.when(hit, F.col("_new_rating")).otherwise(F.col("feedback_rating")),

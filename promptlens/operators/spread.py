@@ -14,6 +14,16 @@ def tasks_for(rows: DataFrame, each: int = 100_000) -> int:
     return max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), rows.count() // each + 1)
 
 
+#: Where rows of one prompt id lie together, but those without one do not.
+SPREAD = "_spread"
+
+
+def spread_by_id(rows: DataFrame) -> DataFrame:
+    """Add ``_spread``, by which and by ``prompt_id`` steps can share one shuffle of the rows: a hash of the id, or of a row without one."""
+    other = F.xxhash64(*[F.col(c) for c in rows.columns])
+    return rows.withColumn(SPREAD, F.when(F.col("prompt_id").isNull(), other).otherwise(F.xxhash64("prompt_id")))
+
+
 def spread_left_join(rows: DataFrame, table: DataFrame, key: str, parts: int = 16) -> DataFrame:
     """Left join of ``rows`` to ``table``, which has one row per ``key``.
 

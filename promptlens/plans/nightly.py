@@ -5,10 +5,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from promptlens.operators.quality import dedupe_logs
 from promptlens.operators.ratings import merge_ratings
-from promptlens.plans.pipeline import build_bi_export
+from promptlens.operators.spread import spread_by_id
+from promptlens.operators.text import add_text_features
+from promptlens.plans.pipeline import TEXTS, export_counted
 from promptlens.session import new_work_dir
 from promptlens.sources.csv_logs import first_deliveries, parse_records, type_records
 from promptlens.sources.tables import log_files, prompt_logs, rating_updates
@@ -28,7 +31,8 @@ def refresh_all(logs: DataFrame, files: DataFrame, updates: DataFrame, work_dir:
     are resolved over all sources together, and the latest rating of a prompt counts
     wherever its row came from. Each step replaces its own output with the same
     result, so that a run can stop anywhere and start again. The parsed records and
-    the clean log are stored, since later steps read them more than once.
+    the clean log are stored, since later steps read them more than once. The clean log holds
+    the features of texts in place of the texts, and repeated prompts are told by their digests.
     """
     spark = logs.sparkSession
     at = {name: os.path.join(work_dir, name) for name in ("records", "quarantine", "clean_log", "export")}
@@ -36,8 +40,11 @@ def refresh_all(logs: DataFrame, files: DataFrame, updates: DataFrame, work_dir:
     good.write.mode("overwrite").parquet(at["records"])
     bad.write.mode("overwrite").parquet(at["quarantine"])
     every = logs.unionByName(spark.read.parquet(at["records"]).select(logs.columns))
-    merge_ratings(dedupe_logs(every), updates).drop("rating_updated").write.mode("overwrite").parquet(at["clean_log"])
-    return build_bi_export(spark.read.parquet(at["clean_log"]), at["export"])
+    digest = F.unhex(F.sha2(F.col("prompt_text").cast("binary"), 256))
+    counted = spread_by_id(add_text_features(every).withColumn("prompt_text", digest).drop("prompt_text_clean"))
+    clean = merge_ratings(dedupe_logs(counted), updates).drop("rating_updated", "_spread", *TEXTS)
+    clean.write.mode("overwrite").parquet(at["clean_log"])
+    return export_counted(spark.read.parquet(at["clean_log"]), at["export"])
 
 
 def nightly_refresh_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

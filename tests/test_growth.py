@@ -9,6 +9,9 @@ from compare import diff, duck
 from promptlens.functions.expr import WS_CHARS, strip_ws
 from promptlens.operators import repeats
 from promptlens.operators.export import tidy_in_order
+from promptlens.operators.quality import dedupe_logs
+from promptlens.operators.ratings import merge_ratings
+from promptlens.operators.spread import spread_by_id
 from promptlens.plans import activity, increment, pipeline
 from promptlens.plans.pipeline import enrich
 
@@ -66,6 +69,21 @@ def test_columns_that_follow_from_others_are_not_sorted(spark, data_root, tmp_pa
         assert label in above and label not in below
 
 
+def test_repeats_and_ratings_share_one_shuffle_of_the_rows(spark, data_root):
+    data = os.path.join(data_root, "sf0.001")
+    logs, updates = (spark.read.parquet(os.path.join(data, f"{t}.parquet")) for t in ("prompt_logs", "rating_updates"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        together = merge_ratings(dedupe_logs(spread_by_id(logs)), updates).drop("_spread")
+        lines = plan_of(together).splitlines()
+        apart = merge_ratings(dedupe_logs(logs), updates)
+        assert together.exceptAll(apart).isEmpty() and apart.exceptAll(together).isEmpty()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sum("Exchange hashpartitioning" in line and "device_type" in below for line, below in zip(lines, lines[1:])) == 1
+
+
 def test_stored_rows_of_an_export_are_not_shuffled_to_find_their_latest_version(spark, data_root, tmp_path):
     logs = spark.read.parquet(os.path.join(data_root, "sf0.001", "prompt_logs.parquet"))
     increment.add_batch(spark, logs.where("day(received_at) <= 15"), str(tmp_path), "a")

@@ -48,7 +48,7 @@ class PieceCodec:
             self.raw[i] = bytes([byte])
         if any(MARK in name.lstrip(MARK) for name in self.ids):
             raise ValueError("the model has pieces that cross words")
-        self.longest = max(map(len, self.ids))
+        self.openings = {name[:end] for name in self.ids for end in range(1, len(name) + 1)}
         # characters outside every longer piece never merge, and so end a word too; so does a
         # change between letters and other characters, unless a piece of this model spans one
         bare = [name.lstrip(MARK) for name in self.ids if len(name) > 1]
@@ -58,7 +58,9 @@ class PieceCodec:
         runs = "|".join(f"{MARK}*[{re.escape(''.join(kind))}]+" for kind in kinds if kind)
         self.words = re.compile(f"{runs}|{MARK}+|.", re.DOTALL)
         self.follows: dict[tuple[str, str], bool] = {}
+        # words met lately, and those met before them: frequent words move on, rare ones are forgotten
         self.known: dict[str, list[int]] = {}
+        self.older: dict[str, list[int]] = {}
 
     def merged(self, text: str) -> list[str]:
         """The pieces that merging the best-scored pair, leftmost first, leaves of a text."""
@@ -90,8 +92,9 @@ class PieceCodec:
     def split_words(self, words: list[str]) -> Iterator[tuple[str, list[str]]]:
         """Each of the sorted, distinct words with its pieces."""
         last: list[str] = [""]  # of each prefix of the word before: the piece it ends in
+        open_at: list[list[int]] = [[]]  # and where text starts with which a piece may go on
         before = ""
-        ids, known, longest = self.ids, self.follows.get, self.longest
+        ids, known, openings = self.ids, self.follows.get, self.openings
         for word in words:
             if word.startswith(MARK * 2):  # runs of marks have tied scores, which only merging settles
                 yield word, self.merged(word)
@@ -101,9 +104,12 @@ class PieceCodec:
                 if a != b:
                     break
                 shared += 1
-            del last[shared + 1:]
+            del last[shared + 1:], open_at[shared + 1:]
             for end in range(len(last), len(word) + 1):
-                for start in range(max(0, end - longest), end):
+                starts = [start for start in open_at[-1] if word[start:end] in openings]
+                starts.append(end - 1)
+                open_at.append(starts)
+                for start in starts:
                     piece = word[start:end]
                     if piece in ids or end - start == 1:
                         follows = known((last[start], piece))
@@ -127,17 +133,18 @@ class PieceCodec:
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Piece ids of whole texts, without begin or end; null is empty."""
         cut = [self.words.findall(self.model.normalize(text)) if text else [] for text in texts]
-        known = self.known
-        new = sorted(set().union(*cut).difference(known))
+        known, older = self.known, self.older
+        unknown = set().union(*cut).difference(known)
+        known.update((word, older[word]) for word in unknown.intersection(older))
+        new = sorted(unknown.difference(older))
         for word, pieces in self.split_words(new):
             known[word] = [n for p in pieces for n in self._numbers(p)]
         found = [np.fromiter(chain.from_iterable(map(known.__getitem__, words)), np.int32) for words in cut]
-        if len(known) > REMEMBERED:
-            known.clear()
-        else:
-            for word in new:
-                if len(word) > REMEMBERED_CHARS:
-                    del known[word]
+        for word in new:
+            if len(word) > REMEMBERED_CHARS:
+                del known[word]
+        if len(known) > REMEMBERED // 2:
+            self.known, self.older = {}, known if len(known) <= REMEMBERED else {}
         return found
 
     def decode(self, ids: np.ndarray | list[int]) -> str:

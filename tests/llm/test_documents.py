@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from promptlens.llm import sentence_pieces
 from promptlens.llm.language import UNKNOWN, identify_languages, in_known_language, train_language_model
 from promptlens.llm.licenses import find_licenses, notice_table
 from promptlens.llm.mixing import fill_quota, mix_sources, mixed_documents, shard_quotas, source_targets
@@ -253,3 +254,16 @@ def test_shards_keep_their_size_as_sources_grow(spark):
         for shard in r.shards:
             shards[shard] += r["size"]
     assert len(shards) == 30 and max(shards.values()) < 1.7 * 2000
+
+
+def test_frequent_words_are_split_once_however_many_rare_ones_pass(monkeypatch):
+    monkeypatch.setattr(sentence_pieces, "REMEMBERED", 40)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        codec = PieceCodec(f.read())
+    split, rng, plain = [], random.Random(5), codec.split_words
+    monkeypatch.setattr(codec, "split_words", lambda new: split.extend(new) or plain(new))
+    for _ in range(30):
+        text = "often " + words(rng, 15)
+        assert codec.encode([text])[0].tolist() == codec.model.encode(text)
+        assert len(codec.known) + len(codec.older) <= 80
+    assert split.count("\u2581often") == 1
